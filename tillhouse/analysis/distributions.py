@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import is_missing
 from tillhouse.model import MEASURES
 from tillhouse.operators.ordering import cumulative_counts
+from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.table import local_rows
 
 PERCENTILES = (5, 25, 50, 75, 95, 99)
 
@@ -16,7 +18,7 @@ _DISTINCT_SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 2000
 
 
-def summarize_measures(sales: DataFrame, group: str) -> DataFrame:
+def summarize_measures(sales: DataFrame, group: str, scratch: Scratch) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles per group and measure.
 
     Quartiles are values that occur. They come from ranked counts of each value, so no group is
@@ -29,7 +31,7 @@ def summarize_measures(sales: DataFrame, group: str) -> DataFrame:
     cents = sales.selectExpr(group, *(f"bigint({name} * 100L) AS {name}" for name in MEASURES))
     values = cents.unpivot(group, list(MEASURES), "measure", "cents")
     quarters = {"min_value": 0, "q1": 1, "median": 2, "q3": 3, "max_value": 4}
-    ranked = cumulative_counts(values, [group, "measure"], "cents")
+    ranked = cumulative_counts(values, [group, "measure"], "cents", scratch)
     return (
         ranked.unionByName(moments, allowMissingColumns=True)
         .groupBy(group, "measure")
@@ -92,7 +94,11 @@ def frequent_invoices(feed: DataFrame, share: float = 0.002) -> DataFrame:
     """
     ids = feed.where(f"NOT {is_missing('invoice_id')}").select("invoice_id")
     suspects = ids.freqItems(["invoice_id"], share / 2).first()[0]
-    suspect = F.when(F.col("invoice_id").isin(suspects), F.col("invoice_id"))
-    counts = ids.groupBy(suspect.alias("invoice_id")).agg(F.count("*").alias("row_estimate"))
-    all_rows = counts.agg(F.sum("row_estimate")).scalar()
-    return counts.where(F.col("invoice_id").isNotNull() & (F.col("row_estimate") >= all_rows * share))
+    spark = feed.sparkSession
+    listed = local_rows(spark, [(suspect,) for suspect in suspects], "suspect string")
+    matched = ids.join(F.broadcast(listed), F.col("invoice_id") == F.col("suspect"), "left")
+    counts = dict(matched.groupBy("suspect").count().collect())
+    # The margin keeps rounding from dropping an id that holds exactly the share.
+    least = sum(counts.values()) * share * (1 - 1e-12)
+    frequent = [(suspect, counts[suspect]) for suspect in suspects if counts[suspect] >= least]
+    return local_rows(spark, frequent, "invoice_id string, row_estimate bigint")

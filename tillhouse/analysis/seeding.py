@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.model import FEATURES
 
-# Cells per e-fold of the two features from which the other amounts follow. The scale is
-# logarithmic, so outliers get cells of their own, and stored amounts, being below 1e8, can fill
-# at most 4,717 x 75 cells. Ordinary sales fill a few thousand.
-_RESOLUTION = {"total": 128, "unit_price": 2}
+# Most features rise and fall together, so the length of their vector nearly fixes a sale.
+_SIZE = f"if(total < 0, -1, 1) * sqrt({' + '.join(f'pow({name}, 2)' for name in FEATURES)})"
+
+# The grid's two axes and their cells per e-fold. The scale is logarithmic: outliers get cells of
+# their own, and values that can be stored fill at most 11,100 x 39 cells, ordinary ones a few
+# thousand.
+_RESOLUTION = {_SIZE: 256, "double(unit_price)": 1}
 _RANDOM_STARTS = 4
 _MOST_STEPS = 300
 
@@ -24,8 +27,8 @@ class Grid:
 
     def __init__(self, sales: DataFrame):
         cell = [
-            F.expr(f"signum({name}) * ceil(log1p(abs({name})) * {cells}) AS {name}_cell")
-            for name, cells in _RESOLUTION.items()
+            F.expr(f"signum({axis}) * ceil(log1p(abs({axis})) * {cells})")
+            for axis, cells in _RESOLUTION.items()
         ]
         means = (F.expr(f"avg(double({name}))") for name in FEATURES)
         occupied = sorted(sales.groupBy(*cell).agg(F.count("*"), *means).collect())
@@ -33,7 +36,7 @@ class Grid:
         self.weights, self.points = table[:, len(cell)], table[:, len(cell) + 1 :]
 
     def best_centres(self, k: int, seed: int) -> np.ndarray:
-        """The cheapest outcome of a start from bands by total and of some k-means++ starts."""
+        """The cheapest outcome of a start from equally full bands and of some k-means++ starts."""
         random = np.random.default_rng(seed)
         starts = [self._band_means(k), *(self._spread_out(k, random) for _ in range(_RANDOM_STARTS))]
         return min(map(self._settle, starts), key=lambda c: self.weights @ self._gaps(c).min(axis=0))

@@ -5,10 +5,11 @@ MLlib's estimator isn't used because it takes no starting centres and fits one k
 scans.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from tillhouse.analysis.seeding import Grid
 from tillhouse.model import FEATURES
 from tillhouse.operators.ordering import cumulative_counts, number_rows
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.table import local_rows, publish, published
+from tillhouse.sources.table import ddl, local_rows, publish, published
 
 SEED = 42
 MOST_STEPS = 300
@@ -56,12 +57,24 @@ class Segments:
         Segments fitted on no sales have no centres, and assign no sale.
         """
         centres = self.centres if len(self.centres) else np.zeros((1, len(FEATURES)))
-        nearest = _with_nearest(sales.where(F.lit(len(self.centres) > 0)), [centres])
-        return nearest.selectExpr(
-            *sales.columns,
-            "segment",
-            f"slice(coordinates, segment * {len(FEATURES)} + 1, {len(FEATURES)}) AS centre",
-            "sqrt(gap) AS distance",
+        listed = ", ".join(f"array({', '.join(f'{x}D' for x in centre)})" for centre in centres)
+        gaps = {
+            f"gap_{segment}": " + ".join(f"pow(x_{at} - {x}D, 2)" for at, x in enumerate(centre))
+            for segment, centre in enumerate(centres)
+        }
+        choices = " ".join(f"WHEN {name} THEN {segment}" for segment, name in enumerate(gaps))
+        return (
+            sales.where(F.lit(len(self.centres) > 0))
+            .selectExpr("*", *(f"double({name}) AS x_{at}" for at, name in enumerate(FEATURES)))
+            .selectExpr("*", *(f"{sql} AS {name}" for name, sql in gaps.items()))
+            .selectExpr("*", f"least({', '.join(gaps)}, double('inf')) AS gap")
+            .selectExpr("*", f"CASE gap {choices} END AS segment")
+            .selectExpr(
+                *sales.columns,
+                "segment",
+                f"array({listed})[segment] AS centre",
+                "sqrt(gap) AS distance",
+            )
         )
 
 
@@ -69,17 +82,17 @@ NO_SEGMENTS = Segments(np.empty((0, len(FEATURES))), np.empty(0, int), np.empty(
 
 
 def fit_segments(sales: DataFrame, k: int = 3, seed: int = SEED) -> Segments:
-    """Fit k segments, numbered by their centre's rising total."""
-    return fit_segment_counts(sales, [k], seed)[k]
+    """Fit k segments, numbered by their centre's rising total, closely enough to label sales."""
+    return fit_segment_counts(sales, [k], seed, TOLERANCE / 5)[k]
 
 
 def fit_segment_counts(
-    sales: DataFrame, counts: Sequence[int], seed: int = SEED
+    sales: DataFrame, counts: Sequence[int], seed: int = SEED, tolerance: float = TOLERANCE
 ) -> dict[int, Segments]:
     """Fit one model per number of segments; all share the same scans.
 
-    A model is done when its centres would move by a negligible share of its mean cost. It has
-    fewer segments than asked only if the sales have fewer distinct points.
+    A model is done when another step would save less than `tolerance` of its cost. It has fewer
+    segments than asked only if the sales have fewer distinct points.
     """
     grid = Grid(sales)
     if not len(grid.weights):
@@ -93,11 +106,10 @@ def fit_segment_counts(
         for k, (model, means) in zip(by_total, _step(points, list(by_total.values())), strict=True):
             used = model.sizes > 0
             fitted[k] = Segments(model.centres[used], model.sizes[used], model.costs[used])
-            mean_cost = model.costs.sum() / model.sizes.sum()
-            if not used.all() and (outlier := _farthest(points, model.centres)):
+            if not used.all() and (outlier := _farthest(points, model)):
                 means[np.argmin(used)] = outlier
                 unsettled[k] = means
-            elif ((means - model.centres) ** 2).sum() > max(TOLERANCE * mean_cost, _NOISE):
+            elif not _is_settled(model, means, tolerance):
                 unsettled[k] = means
         if not unsettled:
             break
@@ -146,54 +158,49 @@ def profile_segments(assigned: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def _with_nearest(points: DataFrame, models: Sequence[np.ndarray]) -> DataFrame:
-    """One row per point and `model`, with the nearest `segment` and the squared `gap` to it.
+def _step(points: DataFrame, models: Sequence[np.ndarray]) -> list[tuple[Segments, np.ndarray]]:
+    """Measure each model on weighted points, and find the means that its centres would move to.
 
-    The centres enter as data rather than as constants, so every step reuses the compiled code.
+    The distances are taken per Arrow batch: as SQL they would be compiled anew for every step.
     """
-    k = max(map(len, models))
-    unreachable = ["double('inf')"] * (k * len(FEATURES))
-    padded = ([f"{x}D" for x in centres.ravel()] + unreachable[centres.size :] for centres in models)
-    coordinates = ", ".join(f"array({', '.join(values)})" for values in padded)
-    gaps = {
-        f"gap_{segment}": " + ".join(
-            f"pow(x_{at} - coordinates[{segment * len(FEATURES) + at}], 2)"
-            for at in range(len(FEATURES))
-        )
-        for segment in range(k)
-    }
-    choices = " ".join(f"WHEN {name} THEN {segment}" for segment, name in enumerate(gaps))
-    return (
-        points.selectExpr("*", *(f"double({name}) AS x_{at}" for at, name in enumerate(FEATURES)))
-        .selectExpr("*", f"posexplode(array({coordinates})) AS (model, coordinates)")
-        .selectExpr("*", *(f"{sql} AS {name}" for name, sql in gaps.items()))
-        .selectExpr("*", f"least({', '.join(gaps)}, double('inf')) AS gap")
-        .selectExpr("*", f"CASE gap {choices} END AS segment")
-    )
+    sums = ["size", "cost", *FEATURES]
 
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            weights, *features = (column.to_numpy() for column in batch.columns)
+            for model, centres in enumerate(models):
+                gaps = sum((x - centres[:, [at]]) ** 2 for at, x in enumerate(features))
+                nearest, k = gaps.argmin(axis=0), len(centres)
+                totals = [np.bincount(nearest, weights * x, k) for x in (1, gaps.min(0), *features)]
+                yield pa.record_batch([[model] * k, range(k), *totals], ["model", "segment", *sums])
 
-def _step(points: DataFrame, models: Sequence[np.ndarray]) -> list[tuple[Segments, np.ndarray]]:
-    """Measure each model on weighted points, and find the means that its centres would move to."""
-    sums = (F.expr(f"sum(weight * x_{at})") for at in range(len(FEATURES)))
     tallies = (
-        _with_nearest(points, models)
+        points.selectExpr(*(f"double({name}) AS {name}" for name in ("weight", *FEATURES)))
+        .mapInArrow(tally, f"model bigint, segment bigint, {ddl(dict.fromkeys(sums, 'double'))}")
         .groupBy("model", "segment")
-        .agg(F.sum("weight"), F.expr("sum(weight * gap)"), *sums)
+        .sum(*sums)
     )
     results = [(Segments(c, np.zeros(len(c), int), np.zeros(len(c))), c.copy()) for c in models]
     for model, segment, size, cost, *totals in tallies.collect():
         measured, means = results[model]
         measured.sizes[segment], measured.costs[segment] = size, cost
-        means[segment] = np.array(totals) / size
+        if size:
+            means[segment] = np.array(totals) / size
     return results
 
 
-def _farthest(points: DataFrame, centres: np.ndarray) -> list[float] | None:
-    """The point that the centres serve worst; None if every point lies on a centre."""
-    features = ", ".join(f"x_{at}" for at in range(len(FEATURES)))
-    worst = _with_nearest(points, [centres]).selectExpr(f"max(struct(gap, {features}))").first()
-    gap, *point = worst[0]
-    return point if gap > _NOISE else None
+def _is_settled(model: Segments, means: np.ndarray, tolerance: float) -> bool:
+    """Whether moving to the means would hardly lower the cost, and move no single centre far."""
+    moves = ((means - model.centres) ** 2).sum(axis=1)
+    allowed = max(tolerance * model.costs.sum() / model.sizes.sum(), _NOISE)
+    return np.average(moves, weights=model.sizes) <= allowed and moves.max() <= 10 * allowed
+
+
+def _farthest(points: DataFrame, model: Segments) -> list[float] | None:
+    """The point that the model serves worst; None if every point lies on a centre."""
+    worst = model.assign(points).agg(F.max(F.struct("distance", *FEATURES)))
+    distance, *point = map(float, worst.first()[0])
+    return point if distance**2 > _NOISE else None
 
 
 def _points_at_ranks(cents: DataFrame, ranks: Sequence[int], scratch: Scratch) -> np.ndarray:
@@ -201,8 +208,9 @@ def _points_at_ranks(cents: DataFrame, ranks: Sequence[int], scratch: Scratch) -
 
     Counting finds the total at each position, so only the sales that tie on it are sorted.
     """
+    totals = cents.selectExpr("0 AS everything", "total")
     spots = (
-        cumulative_counts(cents.selectExpr("0 AS everything", "total"), ["everything"], "total")
+        cumulative_counts(totals, ["everything"], "total", scratch)
         .withColumn("rank", F.explode(F.lit(list(ranks))))
         .where("last_rank - repeats < rank AND rank <= last_rank")
         .selectExpr("total", "rank - last_rank + repeats AS place")

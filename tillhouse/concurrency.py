@@ -14,7 +14,7 @@ def together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
     A load touches a dozen small tables; one after the other they would leave the cluster idle.
     If an action fails, its error is raised once all the others have ended.
     """
-    in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=16) as pool:
-        running = [pool.submit(in_callers_job_group(action)) for action in actions]
+        # Each thread needs a copy of its own of the caller's job group and other properties.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

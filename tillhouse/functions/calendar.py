@@ -41,8 +41,8 @@ def hour_start(date: str, time: str) -> str:
 
 
 def seconds_between(start: str, end: str) -> str:
-    """Seconds from one zoneless timestamp to another, fractions included."""
-    return f"CAST(CAST({end} - {start} AS decimal(20,6)) AS double)"
+    """The exact seconds, as a decimal, from one zoneless timestamp to another."""
+    return f"CAST({end} - {start} AS decimal(20,6))"
 
 
 def feed_date(date: str) -> str:

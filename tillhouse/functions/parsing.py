@@ -58,6 +58,11 @@ def spelled(text: str, *patterns: str) -> str:
     return rf"({text} RLIKE r'\A *+(?:{'|'.join(patterns)}) *+\z')"
 
 
+def is_number(text: str) -> str:
+    """Whether the text is ASCII digits with an optional sign, decimal point and exponent."""
+    return spelled(text, NUMBER)
+
+
 def to_measure(number: str, stored_type: str) -> str:
     """Round a number below 1e12 once, halves away from zero; null if it doesn't fit the type."""
     # Reading '1e-999999999' as a decimal would write out every zero and stall the task.
@@ -108,7 +113,7 @@ def fault(field: str, text: str) -> str:
     if field == "sale_time":
         return f"if({spelled(text, TIME_24_HOURS, TIME_12_HOURS)}, NULL, 'unreadable')"
     return f"""CASE
-        WHEN NOT {spelled(text, NUMBER)} THEN 'unreadable'
+        WHEN NOT {is_number(text)} THEN 'unreadable'
         WHEN abs(try_cast({text} AS double)) >= 1e12
             OR {to_measure(text, MEASURE_TYPES[field])} IS NULL THEN 'overflow' END"""
 
@@ -152,11 +157,6 @@ def to_stored(field: str) -> str:
     return field
 
 
-def to_unrounded(text: str) -> str:
-    """A number's text as a double; null if the text is no number."""
-    return f"if({spelled(text, NUMBER)}, try_cast({text} AS double), NULL)"
-
-
 def beyond_double(text: str, unrounded: str) -> str:
     """What must be compared besides `unrounded` to tell whether two measures are equal.
 

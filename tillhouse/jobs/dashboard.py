@@ -9,7 +9,7 @@ from tillhouse.model import BRANCH, CITY, CUSTOMER, DATE, PAYMENT, PRODUCT_LINE,
 from tillhouse.operators.members import Members, only
 from tillhouse.reports import sales
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.table import Table, publish
+from tillhouse.sources.table import Table, publish, publish_all
 
 # The data sets, under the grain of the figures that they share.
 DATA_SETS = {
@@ -33,8 +33,7 @@ def refresh_dashboard(facts: DataFrame, dimensions: Members, folder: str) -> dic
         figures = sales.figures(facts, only(dimensions, *grain))
         if len(reports) > 1:
             figures = scratch.stage(figures)
-        writes = (partial(publish, report(figures), f"{folder}/{n}") for n, report in reports.items())
-        return dict(zip(reports, together(spark, writes), strict=True))
+        return publish_all({name: report(figures) for name, report in reports.items()}, folder)
 
     with Scratch(spark) as scratch:
         groups = together(spark, (partial(refresh, grain, scratch) for grain in DATA_SETS))

@@ -13,7 +13,7 @@ from tillhouse.functions.parsing import to_stored
 from tillhouse.model import ARRIVAL, CATEGORIES, FEATURES, FIELDS, MEASURES
 from tillhouse.operators.cleaning import valid_rows
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.table import Table, publish
+from tillhouse.sources.table import Table, publish, publish_all
 
 COUNTED_FIELDS = ("branch", "city", "product_line")
 
@@ -44,9 +44,7 @@ def explore(feed: DataFrame, folder: str) -> dict[str, Table]:
             results[f"count_by_{field}"] = entries.where(f"field_name = '{field}'").selectExpr(
                 f"category AS {field}", "row_count AS sale_count"
             )
-        writes = (partial(publish, rows, f"{folder}/{name}") for name, rows in results.items())
-        tables = dict(zip(results, together(spark, writes), strict=True))
-    return tables | {"dictionaries": dictionaries}
+        return {"dictionaries": dictionaries} | publish_all(results, folder)
 
 
 def encode_feed(feed: DataFrame, folder: str) -> dict[str, Table]:

@@ -3,7 +3,7 @@
 A *delivery* is the answer to one request: `delivery_id`, `file_name`, `http_status` and `body`.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ class FetchResult:
     load_id: int
     records_saved: int
     failed_deliveries: int
-    outcomes: DataFrame
+    outcomes: DataFrame = field(repr=False)
 
 
 def fetch(deliveries: DataFrame, landing_folder: str, warehouse: Warehouse) -> FetchResult:
@@ -47,17 +47,23 @@ def fetch(deliveries: DataFrame, landing_folder: str, warehouse: Warehouse) -> F
         )
         outcomes = ledger.read_folders(write.folders)
         with audit.requests(outcomes):
-            kept = deliveries.join(outcomes.where("kept"), "delivery_id", "left_semi")
-            LandingFolder(warehouse.spark, landing_folder).save(kept)
+            land(deliveries, landing_folder)
             ledger.commit(write)
         run.row_count = write.measured["records"]
     return FetchResult(run.load_id, run.row_count, write.measured["failures"], outcomes)
 
 
 def land(deliveries: DataFrame, landing_folder: str) -> LandingFolder:
-    """Lay out a landing folder as `fetch` does, without a warehouse or an audit trail."""
+    """Save the latest good delivery of each file name, without an audit trail.
+
+    Few deliveries are failed or replaced. Naming those, and not the others, nearly always lets
+    Spark broadcast the list, so that no body is shuffled.
+    """
     landing = LandingFolder(deliveries.sparkSession, landing_folder)
-    landing.save(deliveries.join(latest_good(deliveries), "delivery_id", "left_semi"))
+    unwanted = deliveries.join(latest_good(deliveries), "delivery_id", "left_anti")
+    with Scratch(landing.spark) as scratch:
+        skipped = scratch.stage(unwanted.select("delivery_id"))
+        landing.save(deliveries.join(skipped, "delivery_id", "left_anti"))
     return landing
 
 

@@ -178,7 +178,7 @@ class Batch:
         return inserted
 
     def _count_per_file(self, warehouse: Warehouse, run: Run) -> Write:
-        originals = cleaning.group_copies(self._rows, "verdict")
+        originals = cleaning.count_copies(self._rows)
         if self.file_names is not None:
             originals = originals.unionByName(self.file_names, allowMissingColumns=True)
         counts = originals.groupBy("file_name").agg(

@@ -65,7 +65,7 @@ def rebuild_star(warehouse: Warehouse) -> None:
     with Scratch(warehouse.spark) as scratch:
         facts = number_rows(sales, "sale_id", ["invoice_id"], scratch)
         members = number_rows(
-            used_members(facts, DIMENSIONS),
+            used_members(facts, DIMENSIONS).distinct(),
             "member_id",
             ["member_value", "gender"],
             scratch,

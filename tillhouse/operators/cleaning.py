@@ -4,11 +4,14 @@ A feed row is *incomplete* if a field is missing, else *faulty* if a field can't
 *valid*. A *copy* repeats an earlier row of its file: numbers compare by value, all else as text.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import parsing
 from tillhouse.model import ARRIVAL, FIELDS, MEASURES
+from tillhouse.operators.keys import first_per_key
 
 # A column that sources of CSV records add: 'incomplete' or 'long_record' where a record doesn't
 # fit its header, otherwise null.
@@ -44,32 +47,20 @@ def stored_form(valid: DataFrame) -> DataFrame:
     return valid.selectExpr(*(f"{parsing.to_stored(name)} AS {name}" for name in valid.columns))
 
 
-def group_copies(rows: DataFrame, *carried: str) -> DataFrame:
-    """One row per original: its `file_name`, `line_no`, and `repeats` counting it and its copies.
-
-    `carried` are further columns to keep; they must be equal among copies.
-    """
-    values = {f"{name}_value": parsing.to_unrounded(name) for name in MEASURES}
-    rests = {f"{name}_rest": parsing.beyond_double(name, f"{name}_value") for name in MEASURES}
-    texts = [field for field in FIELDS if field not in (*MEASURES, *carried)]
-    return (
-        rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in values.items()))
-        .selectExpr("*", *(f"{sql} AS {name}" for name, sql in rests.items()))
-        .groupBy("file_name", *carried, *texts, *values, *rests)
-        .agg(F.min("line_no").alias("line_no"), F.count("*").alias("repeats"))
-        .selectExpr(*ARRIVAL, "repeats", *carried)
-    )
+def count_copies(judged: DataFrame) -> DataFrame:
+    """Each original's `file_name`, `invoice_id` and `verdict`; `repeats` counts it and its copies."""
+    rows, identity = _with_identity(judged, is_valid="verdict = 'valid'")
+    counts = rows.groupBy(*identity, "verdict").agg(F.count("*").alias("repeats"))
+    return counts.select("file_name", "invoice_id", "verdict", "repeats")
 
 
 def clean(rows: DataFrame) -> DataFrame:
     """The valid rows that aren't copies, in stored form."""
-    stored = {f"{field}_stored": field for field in FIELDS}
-    converted = valid_rows(rows).selectExpr(
-        "*", *(f"{parsing.to_stored(field)} AS {name}" for name, field in stored.items())
-    )
-    return group_copies(converted, *stored).selectExpr(
-        *ARRIVAL, *(f"{name} AS {field}" for name, field in stored.items())
-    )
+    valid, identity = _with_identity(valid_rows(rows), is_valid="true")
+    # A leading hash lets the sort behind the aggregation tell most rows apart by one number.
+    hashed = valid.withColumn("_hash", F.xxhash64("file_name", "invoice_id", "total_value"))
+    originals = first_per_key(hashed, ["_hash", *identity], ["line_no"])
+    return stored_form(originals.selectExpr(*ARRIVAL, *FIELDS))
 
 
 def with_reasons(rejected: DataFrame) -> DataFrame:
@@ -84,7 +75,19 @@ def with_reasons(rejected: DataFrame) -> DataFrame:
     )
 
 
-def _any_fault(fields) -> str:
+def _with_identity(rows: DataFrame, is_valid: str) -> tuple[DataFrame, list[str]]:
+    """Add the measures' values, and name the columns in which a copy equals its original."""
+    values = {
+        f"{name}_value": f"if({is_valid} OR {parsing.is_number(name)}, double({name}), NULL)"
+        for name in MEASURES
+    }
+    rests = {f"{name}_rest": parsing.beyond_double(name, f"{name}_value") for name in MEASURES}
+    for added in (values, rests):
+        rows = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in added.items()))
+    return rows, ["file_name", *(f for f in FIELDS if f not in MEASURES), *values, *rests]
+
+
+def _any_fault(fields: Iterable[str]) -> str:
     return " OR ".join(f"{parsing.fault(field, field)} IS NOT NULL" for field in fields)
 
 

@@ -62,9 +62,9 @@ def unstack(stacked: DataFrame, dimensions: Iterable[Dimension]) -> Members:
 
 
 def used_members(sales: DataFrame, dimensions: Iterable[Dimension]) -> DataFrame:
-    """The distinct members that the sales name, stacked and without ids."""
+    """The members that the sales name, stacked, without ids and with repeats."""
     members = ", ".join(f"struct({', '.join(_as_member(dimension))})" for dimension in dimensions)
-    return sales.selectExpr(f"inline(array({members}))").distinct()
+    return sales.selectExpr(f"inline(array({members}))")
 
 
 def lowest_ids(stacked: DataFrame) -> DataFrame:

@@ -4,3 +4,22 @@ A query that writes does so in a sandbox under the session's shared folder, and
 reads back from there, so any job can be tried on a snapshot without touching it. The `.sql` files
 beside the queries state their results a second time, for DuckDB; see `cross_check`.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = ("loads", "steps", "feed", "checks", "load_log", "analysis", "reports", "streams")
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name, area by area."""
+    modules = [import_module(f"{__name__}.{area}.queries") for area in AREAS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and inspect.getmodule(member) is module and name[0] != "_"
+    }

@@ -55,7 +55,7 @@ def branch_measure_summary(spark: SparkSession, snapshot_folder: str) -> DataFra
     """Mean, spread, extremes and exact quartiles of each measure per branch."""
     snapshot = Snapshot(spark, snapshot_folder)
     sales = with_names(snapshot["nds_sales"], snapshot.lookups(BRANCH))
-    return distributions.summarize_measures(sales, "branch")
+    return distributions.summarize_measures(sales, "branch", Scratch(spark))
 
 
 def approx_distinct_invoices(spark: SparkSession, snapshot_folder: str) -> DataFrame:

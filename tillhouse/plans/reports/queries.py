@@ -55,7 +55,9 @@ def weekday_hour_traffic(spark: SparkSession, snapshot_folder: str) -> DataFrame
 
 def customer_class_product_mix(spark: SparkSession, snapshot_folder: str) -> DataFrame:
     """What each customer class buys, compared with what all customers buy."""
-    return sales.product_mix(_figures(spark, snapshot_folder, CUSTOMER, PRODUCT_LINE))
+    figures = _figures(spark, snapshot_folder, CUSTOMER, PRODUCT_LINE)
+    used = figures.select(*CUSTOMER.fields, "product_line", "sale_count", "total_sum")
+    return sales.product_mix(Scratch(spark).stage(used))
 
 
 def top_product_lines_per_branch(spark: SparkSession, snapshot_folder: str) -> DataFrame:

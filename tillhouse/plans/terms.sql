@@ -80,7 +80,7 @@ cells AS (
             '', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND',
             '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'
         ) AS missing,
-        kind = 'number' AND bare ~ '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?' AS is_number,
+        kind = 'number' AND regexp_full_match(bare, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AS is_number,
         CASE
             WHEN kind = 'text' AND length(rtrim(raw_value, ' ')) <= max_length THEN raw_value
             WHEN is_number THEN CASE field_name
@@ -89,9 +89,9 @@ cells AS (
                 WHEN 'rating' THEN try(bare::DECIMAL(3, 1))::VARCHAR
                 ELSE try(bare::DECIMAL(10, 2))::VARCHAR END
             WHEN kind = 'date' AND bare LIKE '%0000%' THEN NULL
-            WHEN kind = 'date' AND bare ~ '\d\d?/\d\d?/\d{4}|\d{4}-\d\d-\d\d'
+            WHEN kind = 'date' AND regexp_full_match(bare, '\d\d?/\d\d?/\d{4}|\d{4}-\d\d-\d\d')
                 THEN try_strptime(bare, ['%m/%d/%Y', '%Y-%m-%d'])::DATE::VARCHAR
-            WHEN kind = 'time' AND bare ~ '\d\d?:\d\d(:\d\d)?|(0?[1-9]|1\d):\d\d [AaPp][Mm]'
+            WHEN kind = 'time' AND regexp_full_match(bare, '\d\d?:\d\d(:\d\d)?|(0?[1-9]|1\d):\d\d [AaPp][Mm]')
                 THEN try_strptime(upper(bare), ['%H:%M', '%H:%M:%S', '%I:%M %p'])::TIME::VARCHAR
         END AS stored,
         CASE

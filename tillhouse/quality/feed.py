@@ -9,7 +9,7 @@ from tillhouse.functions import parsing
 from tillhouse.functions.labels import differing_fields
 from tillhouse.model import ARRIVAL, FIELDS
 from tillhouse.operators.cleaning import (
-    group_copies,
+    count_copies,
     stored_form,
     valid_rows,
     with_reasons,
@@ -75,7 +75,7 @@ def column_profile(feed: DataFrame) -> DataFrame:
 def file_row_counts(feed: DataFrame, stored_sales: DataFrame, scratch: Scratch) -> DataFrame:
     """Per file, how many rows a load would drop, reject, skip and insert."""
     per_invoice = scratch.stage(
-        group_copies(with_verdict(feed), "verdict", "invoice_id")
+        count_copies(with_verdict(feed))
         .groupBy("file_name", "invoice_id")
         .agg(
             F.expr("sum(repeats) AS rows_read"),
@@ -109,14 +109,21 @@ def file_row_counts(feed: DataFrame, stored_sales: DataFrame, scratch: Scratch)
 
 def repeated_invoices(feed: DataFrame) -> DataFrame:
     """Invoices with several valid rows: in how many files and versions, and where they began."""
+    first = "struct(file_name AS first_file, line_no AS first_line)"
     return (
         stored_form(valid_rows(feed))
+        .selectExpr(*ARRIVAL, "invoice_id", f"{_VERSION} AS version")
+        .groupingSets(
+            [("invoice_id", "file_name"), ("invoice_id", "version")],
+            *("invoice_id", "file_name", "version"),
+        )
+        .agg(F.count("*").alias("size"), F.min("line_no").alias("line_no"))
         .groupBy("invoice_id")
         .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("count(DISTINCT file_name) AS file_count"),
-            F.expr(f"count(DISTINCT {', '.join(FIELDS[1:])}) AS version_count"),
-            F.expr("min(struct(file_name AS first_file, line_no AS first_line)) AS first"),
+            F.expr("sum(size) FILTER (WHERE file_name IS NOT NULL) AS row_count"),
+            F.expr("count(file_name) AS file_count"),
+            F.expr("count_if(file_name IS NULL) AS version_count"),
+            F.expr(f"min({first}) FILTER (WHERE file_name IS NOT NULL) AS first"),
         )
         .where("row_count > 1")
         .selectExpr("* EXCEPT (first)", "first.*")

@@ -68,8 +68,8 @@ def daily_health(history: DataFrame) -> DataFrame:
         F.expr("count_if(status NOT IN ('success', 'failed')) AS open_count"),
         F.expr("count_if(status = 'success' AND row_count = 0) AS empty_count"),
         F.expr("coalesce(sum(row_count) FILTER (WHERE status = 'success'), 0) AS rows_handled"),
-        F.expr(f"avg({seconds}) AS mean_seconds"),
-        F.expr(f"max({seconds}) AS max_seconds"),
+        F.expr(f"try_divide(double(sum({seconds})), count(end_time)) AS mean_seconds"),
+        F.expr(f"double(max({seconds})) AS max_seconds"),
     )
 
 
@@ -80,6 +80,7 @@ def retry_chains(history: DataFrame, scratch: Scratch) -> DataFrame:
     """
     task, order = ["dag_id", "task_id"], ["start_time", "load_id"]
     success = "if(status = 'success', struct(load_id, end_time), NULL)"
+    seconds = seconds_between("first.start_time", "recovery.end_time")
     return (
         with_next_value(history.drop("row_count"), "recovery", success, task, order, scratch)
         .where("status != 'success'")
@@ -96,7 +97,7 @@ def retry_chains(history: DataFrame, scratch: Scratch) -> DataFrame:
             "attempts",
             "last.error_message AS last_error",
             "recovery.load_id AS recovered_by",
-            f"{seconds_between('first.start_time', 'recovery.end_time')} AS recovery_seconds",
+            f"double({seconds}) AS recovery_seconds",
         )
     )
 
@@ -112,7 +113,7 @@ def overdue_runs(history: DataFrame, limit_seconds: float = STAGE_LIMIT_SECONDS)
             "start_time",
             "status",
             "end_time IS NULL AS is_open",
-            f"{seconds_between('start_time', 'until')} AS elapsed_seconds",
+            f"double({seconds_between('start_time', 'until')}) AS elapsed_seconds",
         )
         .where(F.col("elapsed_seconds") > limit_seconds)
     )

@@ -2,11 +2,13 @@
 
 from pyspark.sql import SparkSession
 
-# No result depends on these; they keep large runs balanced and streaming state off the heap.
+# No result depends on these. They keep large runs balanced, compiled code around from one batch
+# to the next, and streaming state off the heap.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -23,5 +25,5 @@ def get_session() -> SparkSession:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -73,7 +73,7 @@ class FeedFiles:
                 "file_name",
                 "position + shift AS line_no",
                 f"{split_fields('line')} AS cells",
-                "size(header) AS width",
+                "width",
                 "places",
                 "extra_places",
             )
@@ -126,7 +126,8 @@ def _summarize_blocks(lines: DataFrame) -> DataFrame:
         .selectExpr(
             "*", f"transform({KNOWN_HEADERS}, name -> int(array_position(header, name))) AS places"
         )
-        .selectExpr("*", "array_except(sequence(1, size(header)), places) AS extra_places")
+        .selectExpr("*", "size(header) AS width")
+        .selectExpr("*", "array_except(sequence(1, width), places) AS extra_places")
     )
 
 

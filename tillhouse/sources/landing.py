@@ -127,10 +127,11 @@ class LandingFolder:
 
         def archive_file(store: fs.FileSystem, folder: str, name: str, new_name: str) -> None:
             source, target = f"{folder}/{name}", f"{archive}/{new_name}"
+            aside = f"{archive}/before-load-{load_id}/{new_name}"
             if not files.exists(store, source):
                 return  # An earlier attempt of this task has moved it.
-            if files.exists(store, target):
-                files.move(store, target, f"{archive}/before-load-{load_id}/{new_name}")
+            if files.exists(store, target) and not files.exists(store, aside):
+                files.move(store, target, aside)
             files.move(store, source, target)
 
         renamed = names.selectExpr("file_name", f"{archive_name('file_name')} AS archive_name")

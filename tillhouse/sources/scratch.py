@@ -43,7 +43,9 @@ class Scratch:
     def stage(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute the rows once, write them, and return the written table."""
         folder = self.folder("stage")
-        rows.write.parquet(folder, partitionBy=partition_by)
+        # Dictionaries would double the cost of a write that is read only a few times.
+        writer = rows.write.option("parquet.enable.dictionary", False)
+        writer.parquet(folder, partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(files.verbatim(folder))
 
     def stage_measured(self, rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:

@@ -15,6 +15,7 @@ import json
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.concurrency import together
 from tillhouse.sources import files
 
 
@@ -31,7 +33,7 @@ class Version:
     """What a table consists of after a commit."""
 
     number: int = 0
-    columns: dict[str, str] = field(default_factory=dict)
+    layout: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     linked: list[str] = field(default_factory=list)
     highest_ids: dict[str, int] = field(default_factory=dict)
@@ -67,6 +69,9 @@ class Table:
         self._options = dict(options or {})
         self._ids = [name for name in columns if name.endswith("_id") and columns[name] == "bigint"]
 
+    def __str__(self) -> str:
+        return ", ".join(self.locations()) or f"{self.uri} (no rows)"
+
     def exists(self) -> bool:
         return self.version().number > 0
 
@@ -84,6 +89,17 @@ class Table:
         content = files.read_bytes(*files.locate(f"{self.uri}/_versions/{latest}"))
         return Version(**json.loads(content))
 
+    def locations(self) -> list[str]:
+        """Where the current rows lie, for tools that read plain files."""
+        version = self.version()
+        return [*version.linked, *(f"{self.uri}/{folder}" for folder in version.folders)]
+
+    def unused_folders(self) -> list[str]:
+        """The writes that were replaced or never committed, for a retention job to remove."""
+        used = {folder.split("/")[0] for folder in self.version().folders}
+        names = {entry.base_name for entry in files.list_folder(self.uri)} - used
+        return sorted(f"{self.uri}/{name}" for name in names if name.startswith("write="))
+
     def highest_id(self, *columns: str) -> int:
         """The highest value ever written to these id columns, at least 0. No data is read."""
         highest = self.version().highest_ids
@@ -161,8 +177,8 @@ class Table:
 
         The label is recorded in the same step, so that a job can tell what it has applied.
         """
-        if write.folders or write.replaces or label:
-            version = self.version()
+        version = self.version()
+        if write.folders or write.replaces or label or not version.number:
             version.folders = [f for f in version.folders if f not in write.replaces]
             version.folders += write.folders
             version.linked = [uri for uri in version.linked if uri not in write.replaces]
@@ -175,7 +191,12 @@ class Table:
             written = measured.get(name) or 0
             version.highest_ids[name] = max(version.highest_ids.get(name, 0), written)
         version.number += 1
-        version.columns = self.columns
+        version.layout = {
+            "columns": self.columns,
+            "partition_by": self.partition_by,
+            "file_format": self._format,
+            "options": self._options,
+        }
         target = files.locate(f"{self.uri}/_versions/{version.number:09d}.json")
         files.write_bytes(*target, json.dumps(asdict(version), indent=1).encode())
 
@@ -203,13 +224,20 @@ def publish(rows: DataFrame, folder: str, **layout) -> Table:
     return table
 
 
-def published(spark: SparkSession, folder: str, **layout) -> Table:
-    """Open an existing table with the columns that it was written with."""
+def publish_all(results: Mapping[str, DataFrame], folder: str) -> dict[str, Table]:
+    """Publish several results at the same time, each in a subfolder of its name."""
+    spark = next(iter(results.values())).sparkSession
+    writes = (partial(publish, rows, f"{folder}/{name}") for name, rows in results.items())
+    return dict(zip(results, together(spark, writes), strict=True))
+
+
+def published(spark: SparkSession, folder: str) -> Table:
+    """Open an existing table with the columns and layout that it was written with."""
     uri = files.qualified(spark, folder)
     version = Table(spark, uri, {}).version()
     if not version.number:
         raise FileNotFoundError(f"no table in {folder}")
-    return Table(spark, uri, version.columns, **layout)
+    return Table(spark, uri, **version.layout)
 
 
 def ddl(columns: Mapping[str, str]) -> str:
