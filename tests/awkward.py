@@ -1,4 +1,4 @@
-"""A small snapshot of awkward rows. All of it is made up, and the broken text is broken on purpose."""
+"""A small snapshot of awkward rows. All of it, broken text included, is made up for the tests."""
 
 import csv
 from datetime import date, datetime, timedelta
@@ -18,9 +18,9 @@ _SPELLINGS = {
     "rating": ["99.94", "99.95", "10", "3.95", "none", "None"],
     "gross_margin_percentage": ["999.994", "-999.995", "4.76%"],
     "sale_date": [
-        *("02/29/2024", "2/29/2023", "2/30/2024", "4/31/2024", "31/12/2024", "2024-03-10", "1/1/24"),
+        *("02/29/2024", "2/29/2023", "2/30/2024", "4/31/2024", "31/12/2024", "1/1/24"),
         *(" 1/2/2025 ", " 2024-03-01 ", "2024-3-1", "2024-03-01T00", "1/1/0000", "10/10/1582"),
-        *("12/31/9999", "3/1/2024\n"),
+        *("2024-03-10", "12/31/9999", "3/1/2024\n"),
     ],
     "sale_time": [
         *("0:00", "2:30", "23:59:59", "24:00", "9:60", "9:5", "12:00 AM", "12:30 pm", " 1:05 Pm "),
@@ -52,7 +52,7 @@ _REPEATS = [
     sale("200-10-1003", city=None, rating="bad"),
     sale("200-10-1003", city=None, rating="bad"),
     sale("200-10-1004", unit_price=None, quantity="1;2"),
-    *(sale(invoice) for invoice in ("stored-1", "stored-2 ", "stored-5", "only-fact", "000-09-0999")),
+    *map(sale, ["stored-1", "stored-2 ", "stored-5", "only-fact", "000-09-0999"]),
     sale("stored-2", total="1.5"),
 ]
 
@@ -66,24 +66,25 @@ FEED_ROWS = [
 
 _ONE_LINE_EACH = [row for row in _ONE_ODDITY_EACH if not any("\n" in str(v) for v in row.values())]
 _HEADER, _RECORD = csv_text([sale("shaped")]).splitlines()
+_MISSHAPEN = ["shaped,North", f"{_RECORD},more", f"{_RECORD},", '""', "," * 16]
 
 _BODIES = [
     ("oddities.csv", csv_text(_ONE_LINE_EACH)),
     ("repeats (1) +%20[x].csv", csv_text(_REPEATS, quoting=csv.QUOTE_ALL, lineterminator="\r\n")),
-    ("real mark.csv", "﻿" + csv_text([sale("real")], quoting=csv.QUOTE_ALL)),
+    ("real mark.csv", "\ufeff" + csv_text([sale("real")], quoting=csv.QUOTE_ALL)),
     ("garbled mark.csv", "ï»¿" + csv_text([sale("garbled")], quoting=csv.QUOTE_ALL)),
     ("mark then blank.csv", "ï»¿ \r\n\n" + csv_text([sale("after blank")]).replace("\n", "\n \n")),
-    ("only a mark.csv", "﻿"),
+    ("only a mark.csv", "\ufeff"),
     ("only blanks.csv", "  \n\r\n \n"),
     ("reordered.csv", csv_text([sale("reordered", city=" a,b ")], FIELDS[::-1]).rstrip("\n")),
-    ("extra.csv", csv_text([sale("x1", Lane="4"), sale("x2", Lane="NA")], ("Lane", *FIELDS, "city"))),
+    ("extra.csv", csv_text([sale(f"x{n}", Lane=n) for n in (4, "NA")], ("Lane", *FIELDS, "city"))),
     ("unnamed.csv", f"{_HEADER},\n{_RECORD},1\n"),
     ("absent.csv", csv_text([sale("absent")], FIELDS[:-2])),
-    ("shapes.csv", f'{_HEADER}\nshaped,North\n{_RECORD},more\n{_RECORD},\n""\n{"," * 16}\n{_RECORD}'),
+    ("shapes.csv", "\n".join([_HEADER, *_MISSHAPEN, _RECORD])),
     ("stray quote.csv", csv_text([sale("stray")]).replace("Tea", 'Screens 24" up') + _HEADER),
     ("header only.csv", _HEADER),
     ("empty.csv", None),
-    ("_hidden.csv", "﻿" + csv_text([sale("hidden"), sale("real", total="1")])),
+    ("_hidden.csv", "\ufeff" + csv_text([sale("hidden"), sale("real", total="1")])),
     (".csv", csv_text([sale("dotted")], lineterminator="\r\n")),
     ("12:30.csv", csv_text([sale("colon")])),
     ("crème.csv.csv", csv_text([sale("accent")])),
@@ -133,13 +134,15 @@ TABLES = {
         "delivery_id file_name fetched_at http_status body",
         [(2 * number, *answer) for number, answer in enumerate(_ANSWERS)],
     ),
-    "nds_branch": _named("branch_id branch_name", [(1, "North"), (2, "North "), (3, ""), (4, "NA")]),
+    "nds_branch": _named("branch_id branch_name", enumerate(["North", "North ", "", "NA"], 1)),
     "nds_city": _named("city_id city_name", [(1, "Ashby"), (2, ' a,"b"\\ '), (3, "two\r\nlines")]),
     "nds_customer": _named(
         "customer_id customer_type gender",
         [(2, "Club", "Woman"), (4, "Club", "Woman"), (5, "club", "Woman"), (6, "Club", "Man")],
     ),
-    "nds_product_line": _named("product_line_id product_line_name", [(1, "Tea"), (2, "😀"), (3, "Ａ")]),
+    "nds_product_line": _named(
+        "product_line_id product_line_name", [(1, "Tea"), (2, "😀"), (3, "Ａ")]
+    ),
     "nds_payment": _named("payment_id payment_type", [(1, "Cash"), (2, "#Card")]),
     "nds_sales": [
         _stored(1, True),
@@ -156,7 +159,7 @@ TABLES = {
         _stored(12, True, **measures(unit_price="99999999.99", quantity="2147483647")),
         _stored(13, False, invoice_id="", sale_date=date(1900, 1, 1), sale_time="00:00:00"),
         # Unknown keys just above the known ones, where new members' ids would otherwise land.
-        *(_stored(20 + key, False, branch_id=key, city_id=key, customer_id=key) for key in range(7, 40)),
+        *(_stored(20 + n, False, branch_id=n, city_id=n, customer_id=n) for n in range(7, 40)),
     ],
     "dim_members": _named(
         "member_id dim_name member_value gender",

@@ -80,9 +80,10 @@ def test_facts_and_new_sales_go_to_the_nearest_of_good_centres(spark, folder, fa
 def test_profiles_describe_the_facts_of_each_segment_and_class(spark, folder, facts):
     profiles = queries.customer_segment_profiles(spark, folder).toPandas()
     members = pd.read_parquet(f"{folder}/dim_members.parquet").query("dim_name == 'customer'")
-    labelled = facts.assign(
-        segment=gaps(features(facts), np.stack(profiles.groupby("segment").centre.first())).argmin(1)
-    ).merge(members, how="left", left_on="customer_id", right_on="member_id")
+    centres = np.stack(profiles.groupby("segment").centre.first())
+    labelled = facts.assign(segment=gaps(features(facts), centres).argmin(axis=1)).merge(
+        members, how="left", left_on="customer_id", right_on="member_id"
+    )
     groups = labelled.fillna({"member_value": "", "gender": ""}).groupby(
         ["segment", "member_value", "gender"]
     )

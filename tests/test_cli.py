@@ -8,7 +8,7 @@ from tillhouse.sources.table import published
 
 
 def run(command, **options):
-    main([command, *(text for name, value in options.items() for text in (f"--{name}", str(value)))])
+    main([command, *(f"--{name}={value}" for name, value in options.items())])
 
 
 @pytest.mark.parametrize("command", COMMANDS)

@@ -46,7 +46,7 @@ def files_in(folder):
 
 
 def test_fetch_saves_bytes_audits_each_request_and_can_run_again(spark, warehouse, landing):
-    body = "﻿é,b\r\n\r\n1,2"
+    body = "\ufeffé,b\r\n\r\n1,2"
     answers = deliveries(
         spark,
         ("a.csv", 200, "old"),
@@ -60,7 +60,8 @@ def test_fetch_saves_bytes_audits_each_request_and_can_run_again(spark, warehous
     assert (result.records_saved, result.failed_deliveries) == (1, 2)
     history, events = warehouse["load_history"].read(), warehouse["load_status"].read()
     logged = result.outcomes.select("delivery_id", "load_id").join(events, "load_id")
-    assert [row[2:] for row in values(logged, "delivery_id", "load_status_id", "status", "message")] == [
+    in_order = values(logged, "delivery_id", "load_status_id", "status", "message")
+    assert [event[2:] for event in in_order] == [
         *[("fetching", None), ("completed", None)] * 2,
         *[("fetching", None), ("failed", "the source answered with status 503")],
         *[("fetching", None), ("completed", None)],
@@ -115,7 +116,7 @@ def test_files_are_archived_only_after_their_sales_are_written(warehouse, landin
     assert reasons.count((2, "long_record")) == 1
 
 
-def test_a_file_that_lands_during_a_load_waits_for_the_next(warehouse, landing, archive, monkeypatch):
+def test_a_file_that_lands_during_a_load_waits(warehouse, landing, archive, monkeypatch):
     (landing / "a.csv").write_text(csv_text([sale("1")]))
     list_files = LandingFolder.loadable
 
@@ -158,7 +159,7 @@ def test_requests_fail_together_if_nothing_can_be_saved(spark, warehouse, tmp_pa
 
 
 def test_requests_are_sent_by_tasks_and_their_bytes_are_kept(spark, scratch, warehouse, landing):
-    answers = {"https://feed.invalid/1": (200, b"\xff\n1\n"), "https://feed.invalid/2": (None, None)}
+    answers = {"http://a.invalid/1": (200, b"\xff\n1\n"), "http://a.invalid/2": (None, None)}
     requests = [(n, f"{n}.csv", url) for n, url in enumerate(answers, 1)]
     delivered = http.request_deliveries(
         local_rows(spark, requests, "delivery_id int, file_name string, url string"),

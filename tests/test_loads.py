@@ -1,4 +1,4 @@
-"""Ingest and transfer: what they write, and that stops, replays and batch borders change nothing."""
+"""Ingest and transfer: what they write, however they are stopped, replayed or batched."""
 
 from datetime import date, datetime
 from decimal import Decimal
@@ -88,7 +88,7 @@ def test_one_load_writes_every_table(undisturbed, expected):
 def test_batch_borders_and_replays_change_nothing(spark, warehouse, expected):
     ingest_rows(feed(spark, MONDAY), warehouse)
     transfer(warehouse)
-    early_ids = values(warehouse.dds.named_sales(), "invoice_id", "sale_id", "branch_id")
+    early_facts = values(warehouse["fact_sales"].read())
     ingest_rows(feed(spark, TUESDAY), warehouse)
     transfer(warehouse)
     versions = [warehouse[name].version() for name in (*NDS, *DDS, "quarantine")]
@@ -98,7 +98,7 @@ def test_batch_borders_and_replays_change_nothing(spark, warehouse, expected):
 
     assert [warehouse[name].version() for name in (*NDS, *DDS, "quarantine")] == versions
     assert content(warehouse) == expected
-    assert values(warehouse.dds.named_sales(), "invoice_id", "sale_id", "branch_id")[:2] == early_ids
+    assert values(warehouse["fact_sales"].read())[:2] == early_facts
 
 
 def test_loads_that_stop_after_every_step_end_like_undisturbed_ones(spark, warehouse, expected):

@@ -43,7 +43,8 @@ def play(spark, tmp_path, die_once):
     def play_batches(start, columns, *batches):
         inbox = tmp_path / "inbox"
         inbox.mkdir()
-        run = partial(start, runner.watch_parquet(spark, inbox, columns), checkpoint=tmp_path / "at")
+        stream = runner.watch_parquet(spark, inbox, columns)
+        run = partial(start, stream, checkpoint=tmp_path / "checkpoint")
         for number, rows in enumerate(batches):
             pq.write_table(arrow_table(rows, columns), inbox / f"{number}.parquet")
             if number == 0:
@@ -113,7 +114,7 @@ def test_a_late_event_does_not_reopen_a_run(spark, play, tmp_path):
 def test_a_finished_file_is_not_read_again(warehouse, tmp_path, die_once):
     landing = tmp_path / "landing"
     landing.mkdir()
-    drain = partial(loads.drain_landing_folder, landing, warehouse, tmp_path / "at")
+    drain = partial(loads.drain_landing_folder, landing, warehouse, tmp_path / "checkpoint")
     (landing / "a.csv").write_text(csv_text([sale("1")]))
     with pytest.raises(StreamingQueryException, match="PlannedStop"):
         drain()

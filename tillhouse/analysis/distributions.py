@@ -24,13 +24,16 @@ def summarize_measures(sales: DataFrame, group: str, scratch: Scratch) -> DataFr
     Quartiles are values that occur. They come from ranked counts of each value, so no group is
     ever held in one place, however many of the sales it has.
     """
-    statistics = ", ".join(f"'{name}', avg(double({name})), stddev_samp({name})" for name in MEASURES)
+    statistics = ", ".join(f"'{m}', avg(double({m})), stddev_samp({m})" for m in MEASURES)
     moments = sales.groupBy(group).agg(
         F.expr(f"stack({len(MEASURES)}, {statistics}) AS (measure, mean_value, sd_value)")
     )
     cents = sales.selectExpr(group, *(f"bigint({name} * 100L) AS {name}" for name in MEASURES))
     values = cents.unpivot(group, list(MEASURES), "measure", "cents")
-    quarters = {"min_value": 0, "q1": 1, "median": 2, "q3": 3, "max_value": 4}
+    order_statistics = (
+        F.expr(f"min(cents) FILTER (WHERE 4 * last_rank >= {quarter} * group_size) / 100 AS {name}")
+        for quarter, name in enumerate(["min_value", "q1", "median", "q3", "max_value"])
+    )
     ranked = cumulative_counts(values, [group, "measure"], "cents", scratch)
     return (
         ranked.unionByName(moments, allowMissingColumns=True)
@@ -39,10 +42,7 @@ def summarize_measures(sales: DataFrame, group: str, scratch: Scratch) -> DataFr
             F.expr("max(group_size) AS sale_count"),
             F.expr("max(mean_value) AS mean_value"),
             F.expr("max(sd_value) * int(min(cents) < max(cents)) AS sd_value"),
-            *(
-                F.expr(f"min(cents) FILTER (WHERE 4 * last_rank >= {n} * group_size) / 100 AS {name}")
-                for name, n in quarters.items()
-            ),
+            *order_statistics,
         )
     )
 

@@ -38,8 +38,9 @@ class Grid:
     def best_centres(self, k: int, seed: int) -> np.ndarray:
         """The cheapest outcome of a start from equally full bands and of some k-means++ starts."""
         random = np.random.default_rng(seed)
-        starts = [self._band_means(k), *(self._spread_out(k, random) for _ in range(_RANDOM_STARTS))]
-        return min(map(self._settle, starts), key=lambda c: self.weights @ self._gaps(c).min(axis=0))
+        starts = [self._spread_out(k, random) for _ in range(_RANDOM_STARTS)]
+        outcomes = map(self._settle, [self._band_means(k), *starts])
+        return min(outcomes, key=lambda centres: self.weights @ self._gaps(centres).min(axis=0))
 
     def _band_means(self, k: int) -> np.ndarray:
         middles = np.cumsum(self.weights) - self.weights / 2

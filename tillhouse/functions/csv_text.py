@@ -5,7 +5,7 @@ had. Feed files each bring their own layout, so their lines are split into array
 """
 
 # The byte-order mark, and what it becomes when its bytes are read as Latin-1 and saved again.
-REAL_MARK = "﻿"
+REAL_MARK = "\ufeff"
 GARBLED_MARK = "ï»¿"
 
 

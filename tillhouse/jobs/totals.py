@@ -43,7 +43,7 @@ class RunningTotals:
         return self.table.read().select(*self._shown)
 
     def merge(self, sales: DataFrame, increment: str) -> bool:
-        """Add named sales, however old, unless this increment is included; say whether it was new."""
+        """Add named sales, however old. Returns false, adding nothing, for a known increment."""
         if increment in self.table.version().labels:
             return False
         keys = (F.expr(f"{sql} AS {name}") for name, (_, sql) in self._keys.items())

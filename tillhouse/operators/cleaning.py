@@ -48,7 +48,7 @@ def stored_form(valid: DataFrame) -> DataFrame:
 
 
 def count_copies(judged: DataFrame) -> DataFrame:
-    """Each original's `file_name`, `invoice_id` and `verdict`; `repeats` counts it and its copies."""
+    """Each original's file, invoice and verdict; `repeats` counts it and its copies."""
     rows, identity = _with_identity(judged, is_valid="verdict = 'valid'")
     counts = rows.groupBy(*identity, "verdict").agg(F.count("*").alias("repeats"))
     return counts.select("file_name", "invoice_id", "verdict", "repeats")

@@ -51,12 +51,16 @@ def column_profile(feed: DataFrame) -> DataFrame:
     Texts are counted first, so each distinct one is judged only once.
     """
     faults = " ".join(f"WHEN '{field}' THEN {parsing.fault(field, 'text')}" for field in FIELDS)
+    all_fields_even_if_empty = feed.sparkSession.sql(f"SELECT explode(array{FIELDS}), NULL, 0")
     return (
         feed.unpivot([], list(FIELDS), "field_name", "text")
         .groupBy("field_name", "text")
         .agg(F.count("*").alias("size"))
+        .union(all_fields_even_if_empty)
         .selectExpr(
-            "*", f"{parsing.is_missing('text')} AS missing", f"CASE field_name {faults} END AS fault"
+            "*",
+            f"{parsing.is_missing('text')} AS missing",
+            f"CASE field_name {faults} END AS fault",
         )
         .groupBy("field_name")
         .agg(
@@ -67,8 +71,6 @@ def column_profile(feed: DataFrame) -> DataFrame:
             F.expr("count_if(NOT missing) AS distinct_count"),
             F.expr("max(if(missing, NULL, length(text))) AS max_length"),
         )
-        .join(feed.sparkSession.sql(f"SELECT explode(array{FIELDS}) field_name"), "field_name", "right")
-        .fillna(0, ["row_count", "null_count", "missing_count", "fault_count", "distinct_count"])
     )
 
 
