@@ -76,20 +76,26 @@ def test_first_per_key_keeps_whole_rows(spark, lopsided):
     assert values(firsts, "id", "kind", "value") == sorted(expected.values())
 
 
-def test_fresh_ids_are_distinct_nearly_dense_and_repeatable(spark):
-    first, second = (
-        dict(values(keys.with_fresh_ids(spark.range(0, 20_000, 1, parts), "new", ["id"], 2**40)))
-        for parts in (1, 5)
-    )
-    assert first == second
-    assert len(set(first.values())) == 20_000
-    assert 2**40 < min(first.values()) <= max(first.values()) < 2**40 + 24_000
+def test_fresh_ids_are_distinct_and_do_not_depend_on_the_order_of_the_input(spark, many_slices):
+    def ids(numbers):
+        grouped = numbers.selectExpr("id % 5000 AS key").distinct()
+        return dict(values(keys.with_fresh_ids(grouped, "new_id", ["key"], above=2**40)))
+
+    forwards, backwards = ids(spark.range(0, 9000, 1, 2)), ids(spark.range(9000, 0, -1, 5))
+    assert forwards == backwards
+    assert len(set(forwards.values())) == 5000
+    assert 2**40 < min(forwards.values()) <= max(forwards.values()) < 2**40 + 6000
+
+
+def test_fresh_ids_are_distinct_over_any_number_of_partitions(spark):
+    numbered = keys.with_fresh_ids(spark.range(0, 100, 1, 20), "new_id", ["id"], above=0)
+    assert len(set(values(numbered, "new_id"))) == 100
 
 
-@pytest.mark.parametrize("batch_size", [10, keys.BROADCAST_KEY_LIMIT + 1])
-def test_stored_keys_are_skipped_and_only_small_batches_are_broadcast(spark, batch_size):
-    batch = spark.range(10)
+@pytest.mark.parametrize("stated_size", [1, 1000, keys.FILTERED_BATCH_LIMIT + 1])
+def test_exactly_the_stored_keys_are_skipped_however_full_the_filter_is(spark, stated_size):
+    batch = spark.range(1000)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        unseen = keys.without_stored(batch, spark.range(3, 100), "id", batch, batch_size)
-        assert sorted(row.id for row in unseen.collect()) == [0, 1, 2]
-    assert ("Broadcast" in executed_plan(unseen)) == (batch_size == 10)
+        unseen = keys.without_stored(batch, spark.range(0, 50_000, 2), "id", batch, stated_size)
+        assert sorted(row.id for row in unseen.collect()) == list(range(1, 1000, 2))
+    assert ("Broadcast" in executed_plan(unseen)) == (stated_size <= keys.FILTERED_BATCH_LIMIT)

@@ -75,6 +75,14 @@ def test_a_hot_invoice_is_reduced_before_the_shuffle(placeholder_feed):
     assert "partial_min" in plan.split("Exchange hashpartitioning")[1]
 
 
+def test_a_load_shuffles_its_rows_once(spark, scratch, sample_snapshot, placeholder_feed):
+    store = sandbox(Snapshot(spark, sample_snapshot), "nds_sales").nds
+    with configured(spark, AS_IF_LARGE):
+        plan = executed_plan(store.unseen_sales(scratch.stage(placeholder_feed), 12_000, ARRIVAL))
+    batch, stored_keys, bloom_filter = re.findall(r"Exchange hashpartitioning\((\w+)", plan)
+    assert (batch, stored_keys, bloom_filter) == ("invoice_id", "invoice_id", "word")
+
+
 def test_a_hot_invoice_is_split_when_its_versions_cannot_be_broadcast(
     spark, scratch, placeholder_feed
 ):

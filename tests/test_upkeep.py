@@ -64,7 +64,7 @@ def test_compacting_keeps_the_rows_in_fewer_folders(warehouse):
         with warehouse.audit.run("ingest"):
             pass
     events = values(warehouse["load_status"].read())
-    assert upkeep.compact_tables(warehouse, most_folders=3) == ["load_status"]
+    assert warehouse.compact(most_small_writes=3) == ["load_status"]
     assert len(warehouse["load_status"].locations()) == 1
     assert values(warehouse["load_status"].read()) == events
 

@@ -140,22 +140,22 @@ def fit_from_fixed_start(sales: DataFrame, k: int = 3) -> tuple[Segments, int]:
     return Segments(final.centres / 100, final.sizes, final.costs / 100**2), steps
 
 
-def profile_segments(assigned: DataFrame, customers: DataFrame) -> DataFrame:
+def profile_segments(model: Segments, facts: DataFrame, customers: DataFrame) -> DataFrame:
     """Describe each segment by the customer classes that buy in it."""
-    per_key = assigned.groupBy("segment", "centre", "customer_id").agg(
-        F.count("*").alias("sales"),
-        F.sum("total").alias("revenue"),
-        F.expr("sum(CAST(rating AS decimal(8,1))) AS ratings"),
-    )
-    return (
-        per_key.join(customers, "customer_id", "left")
-        .groupBy("segment", "customer_type", "gender", "centre")
+    per_class = (
+        model.assign(facts)
+        .join(customers, "customer_id", "left")
+        .groupBy("segment", "customer_type", "gender")
         .agg(
-            F.expr("sum(sales) AS sale_count"),
-            F.expr("CAST(sum(revenue) AS decimal(20,2)) AS total_sum"),
-            F.expr("double(sum(ratings)) / sum(sales) AS mean_rating"),
+            F.count("*").alias("sale_count"),
+            F.sum("total").alias("total_sum"),
+            F.expr("avg(double(rating)) AS mean_rating"),
         )
     )
+    centres = model.describe(facts.sparkSession).select("segment", "centre")
+    return per_class.join(centres, "segment").select(
+        "segment", "customer_type", "gender", "centre", "sale_count", "total_sum", "mean_rating"
+    )
 
 
 def _step(points: DataFrame, models: Sequence[np.ndarray]) -> list[tuple[Segments, np.ndarray]]:

@@ -142,9 +142,9 @@ def _rebuild_star(warehouse: Warehouse):
 
 @command("compact")
 def _compact(warehouse: Warehouse):
-    """Merge repeated customer classes, and rewrite tables that many loads have scattered."""
+    """Merge repeated customer classes, and the small files that many loads have left."""
     upkeep.compact_customers(warehouse)
-    return upkeep.compact_tables(warehouse)
+    return warehouse.compact(most_small_writes=3)
 
 
 @command("unused-folders")

@@ -38,11 +38,8 @@ def fetch(deliveries: DataFrame, landing_folder: str, warehouse: Warehouse) -> F
     """
     audit, ledger = warehouse.audit, warehouse["deliveries"]
     with audit.run("fetch", task="land", first_event="fetching") as run:
-        numbered = with_fresh_ids(
-            _outcomes(deliveries), "load_id", ["delivery_id"], above=audit.last_load_id()
-        )
         write = ledger.prepare(
-            numbered,
+            with_fresh_ids(_outcomes(deliveries), "load_id", ["delivery_id"], above=run.load_id),
             records="coalesce(sum(if(kept, row_count, 0)), 0)",
             failures="count(error_message)",
         )

@@ -15,7 +15,6 @@ from tillhouse.concurrency import together
 from tillhouse.jobs import StepListener, ignore_step
 from tillhouse.model import ARRIVAL, FIELDS
 from tillhouse.operators import cleaning
-from tillhouse.operators.keys import first_per_key, with_fresh_ids, without_stored
 from tillhouse.operators.members import with_keys
 from tillhouse.sources.feed_csv import FeedFiles
 from tillhouse.sources.landing import LandingFolder
@@ -159,20 +158,15 @@ class Batch:
             raise self._bad_file
 
     def _insert_sales(self, warehouse: Warehouse, run: Run, after_step: StepListener) -> int:
-        store = warehouse.nds.sales
+        nds = warehouse.nds
         valid = self._rows.where("verdict = 'valid'").selectExpr(*ARRIVAL, *FIELDS)
-        lookups = warehouse.nds.add_members(valid, self._scratch)
+        lookups = nds.add_members(valid, self._scratch)
         after_step("lookups")
-        firsts = first_per_key(valid, ["invoice_id"], ARRIVAL)
-        unseen = without_stored(firsts, store.read(), "invoice_id", valid, self._size)
-        sales = with_fresh_ids(
-            with_keys(cleaning.stored_form(unseen), lookups),
-            "sale_id",
-            ["invoice_id"],
-            above=store.highest_id("sale_id"),
-        )
-        inserted = store.append(
-            sales.selectExpr("*", "false AS is_transferred", f"{run.load_id}L AS load_id")
+        unseen = nds.unseen_sales(valid, self._size, order=ARRIVAL)
+        inserted = nds.sales.append(
+            with_keys(cleaning.stored_form(unseen), lookups).selectExpr(
+                "*", "false AS is_transferred", f"{run.load_id}L AS load_id"
+            )
         )
         after_step("sales")
         return inserted

@@ -61,6 +61,7 @@ def run_nightly(
         ingested = ingest_folder(landing_folder, archive_folder, warehouse, strict)
     with stage("transfer"):
         transferred = transfer(warehouse)
+    warehouse.compact()
     return NightlyResult(fetched, ingested, transferred)
 
 

@@ -102,7 +102,7 @@ def append_customer_classes(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     scratch = Scratch(warehouse.spark)
     per_file = valid_rows(feed).select("file_name", *pair).distinct()
     added = scratch.stage(
-        with_fresh_ids(per_file, CUSTOMER.key, per_file.columns, table.highest_id(CUSTOMER.key))
+        with_fresh_ids(per_file, CUSTOMER.key, per_file.columns, warehouse.nds.highest_key())
     )
     table.append(added)
     debuts = (
@@ -129,11 +129,3 @@ def compact_customers(warehouse: Warehouse) -> None:
             moved = store.read().join(moves, "customer_id", "left")
             store.replace(moved.withColumn("customer_id", F.coalesce("kept_id", "customer_id")))
             table.replace(kept.withColumnRenamed("kept_id", "customer_id"))
-
-
-def compact_tables(warehouse: Warehouse, most_folders: int = 32) -> list[str]:
-    """Rewrite the tables that many small loads have scattered, and return their names."""
-    scattered = [n for n in schemas.TABLES if len(warehouse[n].version().folders) > most_folders]
-    for name in scattered:
-        warehouse[name].replace(warehouse[name].read())
-    return scattered

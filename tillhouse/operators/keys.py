@@ -1,12 +1,17 @@
-"""Unique keys and surrogate ids without a database to enforce or issue them."""
+"""Unique keys and surrogate ids without a database to enforce or issue them.
+
+Chained on one key, the three operators share a single shuffle of the batch.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most keys of a batch that are broadcast; at 20 characters each, about 100 MB as a hash table.
-BROADCAST_KEY_LIMIT = 1_000_000
+# The most 64-bit words in the Bloom filter of a batch's keys: about 200 MB once broadcast. At 4
+# keys per word it lets 0.5% of other keys pass, and at 16 about 17%; fuller, it doesn't pay.
+FILTER_WORDS = 2**22
+FILTERED_BATCH_LIMIT = 16 * FILTER_WORDS
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -24,23 +29,34 @@ def without_stored(
 ) -> DataFrame:
     """The rows whose key isn't stored. They come from `batch`, which has `batch_size` rows.
 
-    The store is far larger than a batch. If the batch's keys are few enough to broadcast, the
-    stored keys are only scanned and just the matching ones move; otherwise both sides shuffle.
+    The store is far larger than a batch. A Bloom filter of the batch's keys discards nearly all
+    stored keys while they are scanned, so that only the rest is shuffled for the exact join. For
+    a batch too large for the filter, all stored keys are.
     """
     taken = stored.select(key)
-    if batch_size <= BROADCAST_KEY_LIMIT:
-        taken = taken.join(F.broadcast(batch.select(key)), key, "left_semi")
+    if batch_size <= FILTERED_BATCH_LIMIT:
+        words = min(batch_size // 4 + 1, FILTER_WORDS)
+        bloom = _with_bits(batch, key, words).groupBy("word").agg(F.bit_or("bits").alias("seen"))
+        probed = _with_bits(taken, key, words).join(F.broadcast(bloom), "word")
+        taken = probed.where("bits & seen = bits").select(key)
     return rows.join(taken, key, "left_anti")
 
 
 def with_fresh_ids(rows: DataFrame, name: str, key: Sequence[str], above: int) -> DataFrame:
-    """Give rows with a unique key distinct ids greater than `above`, in a single pass.
+    """Give rows with a unique `key` distinct ids greater than `above`.
 
-    Rows are dealt by hash into n equally full lanes, and lane i takes every nth id from i on.
-    That leaves a few gaps but needs no count, and a retried task hands out the same ids again.
+    Of n partitions, the ith takes every nth id from i on, in key order. That leaves gaps but needs
+    neither a count nor a shuffle, and a retried task hands out the same ids again.
     """
-    lanes = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    columns = ", ".join(key)
-    lane = f"pmod(xxhash64({columns}), {lanes})"
-    turn = f"row_number() OVER (PARTITION BY {lane} ORDER BY {columns}) - 1"
-    return rows.withColumn(name, F.expr(f"{above + 1}L + {lane} + {lanes}L * ({turn})"))
+    stride = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    row_in_partition = f"monotonically_increasing_id() % {2**33}"
+    fresh_id = f"{above + 1}L + spark_partition_id() + {stride}L * ({row_in_partition})"
+    return rows.sortWithinPartitions(*key).coalesce(stride).withColumn(name, F.expr(fresh_id))
+
+
+def _with_bits(rows: DataFrame, key: str, words: int) -> DataFrame:
+    """Each key with the `word` of the filter that it falls in, and its four `bits` there."""
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {6 * n}) & 63))" for n in range(4))
+    return rows.selectExpr(key, f"xxhash64({key}) AS hash").selectExpr(
+        key, f"shiftrightunsigned(hash, 24) % {words} AS word", f"{bits} AS bits"
+    )

@@ -54,7 +54,7 @@ def correlation_matrix(spark: SparkSession, snapshot_folder: str) -> DataFrame:
 def branch_measure_summary(spark: SparkSession, snapshot_folder: str) -> DataFrame:
     """Mean, spread, extremes and exact quartiles of each measure per branch."""
     snapshot = Snapshot(spark, snapshot_folder)
-    sales = with_names(snapshot["nds_sales"], snapshot.lookups(BRANCH))
+    sales = with_names(snapshot.spread("nds_sales"), snapshot.lookups(BRANCH))
     return distributions.summarize_measures(sales, "branch", Scratch(spark))
 
 
@@ -88,7 +88,7 @@ def customer_segment_profiles(spark: SparkSession, snapshot_folder: str) -> Data
     """Three segments of the facts, described by the customer classes that buy in them."""
     snapshot = Snapshot(spark, snapshot_folder)
     facts, customers = snapshot["fact_sales"], snapshot.dimensions(CUSTOMER)[CUSTOMER]
-    return segments.profile_segments(segments.fit_segments(facts).assign(facts), customers)
+    return segments.profile_segments(segments.fit_segments(facts), facts, customers)
 
 
 def choose_segment_count(spark: SparkSession, snapshot_folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tillhouse.sources.snapshot import Snapshot
 def export_sales_as_feed_csv(spark: SparkSession, snapshot_folder: str) -> DataFrame:
     """Write the stored sales as feed files; their text as it reads back."""
     snapshot = Snapshot(spark, snapshot_folder)
-    named = with_names(snapshot["nds_sales"], snapshot.lookups(), "inner")
+    named = with_names(snapshot.spread("nds_sales"), snapshot.lookups(), "inner")
     return read_feed_csv(write_feed_csv(named, Scratch(spark).folder("export")))
 
 

@@ -37,6 +37,11 @@ def list_folder(folder: str) -> list[fs.FileInfo]:
     return store.get_file_info(fs.FileSelector(path, allow_not_found=True))
 
 
+def folder_size(folder: str) -> int:
+    """The bytes of the files directly in the folder."""
+    return sum(entry.size for entry in list_folder(folder) if entry.is_file)
+
+
 def make_folder(folder: str) -> None:
     store, path = locate(folder)
     store.create_dir(path)

@@ -7,7 +7,7 @@ feed's source (`feed_files`). A snapshot is only ever read.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.model import ARRIVAL, DIMENSIONS, FIELDS, LOOKUPS, Dimension
+from tillhouse.model import DIMENSIONS, FIELDS, LOOKUPS, Dimension
 from tillhouse.operators.members import Members, unstack
 from tillhouse.sources import files
 from tillhouse.sources.table import ddl
@@ -46,8 +46,8 @@ TABLES = {
     **schemas.LAYERS["audit"],
 }
 
-# Below this many bytes per core, a Parquet file has too few row groups to keep all cores busy.
-_BYTES_PER_CORE = 16 * 1024 * 1024
+# A Parquet file below this size may be one row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 class Snapshot:
@@ -63,17 +63,21 @@ class Snapshot:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(ddl(TABLES[name])).parquet(files.verbatim(self.uri(name)))
 
-    def feed(self) -> DataFrame:
-        """`feed_rows` for work that costs far more than the scan, spread over all cores.
+    def spread(self, name: str) -> DataFrame:
+        """A table for work that costs far more than the scan, spread over all cores.
 
         Only a single small file is shuffled for that; larger inputs split well by themselves.
         """
-        store, path = files.locate(self.uri("feed_rows"))
+        rows = self[name]
+        store, path = files.locate(self.uri(name))
         size = store.get_file_info(path).size
         cores = self.spark.sparkContext.defaultParallelism
-        if size is not None and size < cores * _BYTES_PER_CORE:
-            return self["feed_rows"].repartition(cores, *ARRIVAL)
-        return self["feed_rows"]
+        if size is not None and size < _ROW_GROUP_BYTES:
+            return rows.repartition(cores, *rows.columns[:2])
+        return rows
+
+    def feed(self) -> DataFrame:
+        return self.spread("feed_rows")
 
     def lookups(self, *wanted: Dimension) -> Members:
         """Some or all lookups of the normalized store."""

@@ -27,6 +27,8 @@ from pyspark.sql.types import StructType
 from tillhouse.concurrency import together
 from tillhouse.sources import files
 
+_SMALL_BYTES = 64 * 1024 * 1024
+
 
 @dataclass
 class Version:
@@ -124,6 +126,18 @@ class Table:
         """Make the rows the table's whole content. They may be computed from the table itself."""
         return self.commit(self.prepare_replacement(rows))
 
+    def compact(self, most_small_writes: int) -> bool:
+        """Merge the small writes into one if there are more than so many. Large ones stay."""
+        folders = self.version().folders
+        if len(folders) > most_small_writes:
+            folders = [f for f in folders if files.folder_size(f"{self.uri}/{f}") < _SMALL_BYTES]
+        if len(folders) <= most_small_writes:
+            return False
+        merged = self.prepare(self.read_folders(folders).hint("rebalance"))
+        merged.replaces = folders
+        self.commit(merged)
+        return True
+
     def link(self, uri: str) -> None:
         """Take over Parquet data where it lies. It is read from there and never changed."""
         measured = self._scan([uri]).select(*self._measurements()).first().asDict()

@@ -49,6 +49,7 @@ def stream_feed(
     def load(rows: DataFrame, batch_id: int) -> None:
         ingest_rows(rows, warehouse)
         transfer(warehouse)
+        warehouse.compact()
 
     return start(feed, load, checkpoint, every)
 
@@ -57,7 +58,12 @@ def stream_transfer(
     sales: DataFrame, warehouse: Warehouse, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Transfer the pending ones among each batch of a stream of the store's sales."""
-    return start(sales, lambda rows, batch_id: transfer(warehouse, rows), checkpoint, every)
+
+    def load(rows: DataFrame, batch_id: int) -> None:
+        transfer(warehouse, rows)
+        warehouse.compact()
+
+    return start(sales, load, checkpoint, every)
 
 
 def _overlooked(landing: LandingFolder, warehouse: Warehouse) -> list[str]:
@@ -74,3 +80,4 @@ def _load_files(
         all_lines = landing.with_hidden_lines(lines, overlooked)
         arrived = FeedFiles.from_lines(all_lines, landing.names(overlooked), scratch)
         Batch(arrived.records(), scratch, arrived.names).load(warehouse, run)
+    warehouse.compact()

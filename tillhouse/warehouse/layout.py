@@ -1,5 +1,6 @@
 """The tables of a warehouse under one folder."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.concurrency import together
 from tillhouse.functions.calendar import date_attributes, time_attributes
 from tillhouse.model import DATE, DIMENSIONS, LOOKUPS, TIME, Dimension
+from tillhouse.operators.keys import first_per_key, with_fresh_ids, without_stored
 from tillhouse.operators.members import Members, merge_members, unstack, with_names
 from tillhouse.sources import files
 from tillhouse.sources.scratch import Scratch
@@ -43,6 +45,13 @@ class Warehouse:
             for name in schemas.LAYERS[layer]:
                 self[name].create()
 
+    def compact(self, most_small_writes: int = 64) -> list[str]:
+        """Merge the small writes of tables that have gathered many, and name those tables.
+
+        Call it between runs, not inside one.
+        """
+        return [name for name, table in self._tables.items() if table.compact(most_small_writes)]
+
     def register_views(self) -> None:
         """Let `spark.sql` read every table, as it is now, under its name."""
         for name, table in self._tables.items():
@@ -76,6 +85,12 @@ class Layer:
         self.append_members(unstack(merged.where("is_new"), grown))
         return unstack(merged, self.member_tables)
 
+    def unseen_sales(self, batch: DataFrame, batch_size: int, order: Sequence[str]) -> DataFrame:
+        """The batch's first row of each invoice that isn't stored, with a new `sale_id`."""
+        firsts = first_per_key(batch, ["invoice_id"], order)
+        unseen = without_stored(firsts, self.sales.read(), "invoice_id", batch, batch_size)
+        return with_fresh_ids(unseen, "sale_id", ["invoice_id"], self.sales.highest_id("sale_id"))
+
     def append_members(self, members: Members) -> None:
         appends = (
             partial(self.member_tables[dimension].append, as_stored(dimension, rows))
