@@ -7,8 +7,11 @@ import urllib.error
 from functools import partial
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.support import configured, csv_text, frame, sale, values
+from tillhouse.functions.csv_text import split_fields
 from tillhouse.jobs.fetch import fetch
 from tillhouse.jobs.ingest import ingest_folder
 from tillhouse.jobs.nightly import StageFailed, run_nightly
@@ -93,6 +96,26 @@ def test_a_file_that_is_split_over_many_tasks_keeps_its_line_numbers(spark, scra
     assert values(records, "line_no", *FIELDS) == expected
 
 
+CELLS = st.lists(st.text('a é,"\\', max_size=5), min_size=1, max_size=4)
+
+
+@settings(max_examples=15, deadline=None, derandomize=True, database=None)
+@given(st.lists(CELLS, min_size=20), st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
+def test_splitting_a_line_undoes_csv_quoting(spark, records, quoting):
+    text = io.StringIO()
+    csv.writer(text, quoting=quoting).writerows(records)
+    lines = local_rows(spark, list(enumerate(text.getvalue().splitlines())), "n int, line string")
+    assert [cells for _, cells in values(lines, "n", split_fields("line"))] == records
+
+
+def test_archiving_again_after_a_lost_task_changes_nothing(spark, landing, archive):
+    (landing / "a.csv").write_text("content")
+    folder = LandingFolder(spark, landing)
+    for _ in range(2):
+        folder.archive(folder.names(["a.csv"]), archive, load_id=1)
+    assert (files_in(landing), files_in(archive)) == ({}, {"a_tar.csv": b"content"})
+
+
 def test_files_are_archived_only_after_their_sales_are_written(warehouse, landing, archive):
     first, second = csv_text([sale("1")]) + "x," * 17 + "x\n", csv_text([sale("2")])
     (landing / "a.csv").write_text(first)

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from tests.support import configured, executed_plan, values
+from tests.support import configured, values
 from tillhouse.operators import keys, ordering
 from tillhouse.sources.table import local_rows
 
@@ -92,10 +92,16 @@ def test_fresh_ids_are_distinct_over_any_number_of_partitions(spark):
     assert len(set(values(numbered, "new_id"))) == 100
 
 
-@pytest.mark.parametrize("stated_size", [1, 1000, keys.FILTERED_BATCH_LIMIT + 1])
-def test_exactly_the_stored_keys_are_skipped_however_full_the_filter_is(spark, stated_size):
-    batch = spark.range(1000)
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        unseen = keys.without_stored(batch, spark.range(0, 50_000, 2), "id", batch, stated_size)
-        assert sorted(row.id for row in unseen.collect()) == list(range(1, 1000, 2))
-    assert ("Broadcast" in executed_plan(unseen)) == (stated_size <= keys.FILTERED_BATCH_LIMIT)
+@pytest.mark.parametrize(
+    ("stated_size", "most_passing"), [(1000, 750), (250, 6000), (keys.FILTERED_BATCH_LIMIT, 510)]
+)
+def test_the_filter_keeps_every_match_and_few_other_rows(spark, stated_size, most_passing):
+    stored, batch = spark.range(0, 50_000, 2), spark.range(1000)
+    passing = values(keys.possible_matches(stored, "id", batch, stated_size), "id")
+    assert passing[:500] == list(range(0, 1000, 2))
+    assert len(passing) <= most_passing
+
+
+def test_a_batch_too_large_for_the_filter_is_not_broadcast(spark):
+    stored = spark.range(10)
+    assert keys.possible_matches(stored, "id", stored, keys.FILTERED_BATCH_LIMIT + 1) is stored

@@ -80,7 +80,7 @@ def test_a_load_shuffles_its_rows_once(spark, scratch, sample_snapshot, placehol
     with configured(spark, AS_IF_LARGE):
         plan = executed_plan(store.unseen_sales(scratch.stage(placeholder_feed), 12_000, ARRIVAL))
     batch, stored_keys, bloom_filter = re.findall(r"Exchange hashpartitioning\((\w+)", plan)
-    assert (batch, stored_keys, bloom_filter) == ("invoice_id", "invoice_id", "word")
+    assert (batch, stored_keys, bloom_filter) == ("invoice_id", "invoice_id", "_word")
 
 
 def test_a_hot_invoice_is_split_when_its_versions_cannot_be_broadcast(

@@ -14,9 +14,8 @@ COLUMNS = {"item_id": "bigint", "done": "boolean"}
 
 
 def items(spark, *ids, done="id % 2 = 0"):
-    return spark.range(max(ids) + 1).where(f"array_contains(array{(*ids, -1)}, id)").selectExpr(
-        "id AS item_id", f"{done} AS done"
-    )
+    numbers = spark.range(max(ids) + 1)
+    return numbers.where(numbers.id.isin(*ids)).selectExpr("id AS item_id", f"{done} AS done")
 
 
 @pytest.fixture
@@ -52,6 +51,15 @@ def test_a_table_can_be_replaced_from_itself_while_it_is_being_read(spark, table
     assert table.highest_id("item_id") == 2
 
 
+def test_a_replacement_of_rows_that_are_gone_is_refused(spark, table):
+    table.append(items(spark, 1))
+    overtaken = table.prepare_replacement(items(spark, 2))
+    table.replace(items(spark, 3))
+    with pytest.raises(RuntimeError, match="another job"):
+        table.commit(overtaken)
+    assert values(table.read(), "item_id") == [3]
+
+
 def test_replacing_a_partition_leaves_the_others_files_alone(spark, table):
     table.append(items(spark, 1, 2, 3))
     finished = {name for name in table.read().inputFiles() if "done=true" in name}

@@ -125,14 +125,17 @@ class Batch:
             cleaning.with_verdict(feed.selectExpr(*needed)),
             size="count(*)",
             first_fault="min(if(verdict = 'faulty', struct(file_name, line_no), NULL))",
+            last_faulty_file="max(if(verdict = 'faulty', file_name, NULL))",
         )
         self.file_names = file_names
         self._size = seen["size"]
-        self._has_faults = seen["first_fault"] is not None
-        self._bad_file = BadFeedFile(*seen["first_fault"]) if strict and self._has_faults else None
-        if self._bad_file:
+        self._bad_file = self._faulty_files = None
+        if seen["first_fault"] and not strict:
+            self._faulty_files = seen["first_fault"].file_name, seen["last_faulty_file"]
+        elif seen["first_fault"]:
+            self._bad_file = BadFeedFile(*seen["first_fault"])
             earlier = F.col("file_name") < self._bad_file.file_name
-            self._rows, self._has_faults = self._rows.where(earlier), False
+            self._rows = self._rows.where(earlier)
             self.file_names = None if file_names is None else file_names.where(earlier)
 
     def load(
@@ -184,13 +187,15 @@ class Batch:
         return warehouse["loaded_files"].prepare(counts, offered="coalesce(sum(rows_offered), 0)")
 
     def _quarantine_faults(self, warehouse: Warehouse, run: Run) -> None:
-        if not self._has_faults:
+        if not self._faulty_files:
             return
         quarantine = warehouse["quarantine"]
+        # The range lets Parquet's statistics skip the rows of other nights.
+        earlier = quarantine.read().where(F.col("file_name").between(*self._faulty_files))
         whole_row = f"struct({', '.join([*ARRIVAL, *FIELDS])}) AS whole_row"
         faulty = cleaning.with_reasons(self._rows.where("verdict = 'faulty'"))
         quarantine.append(
             faulty.selectExpr("*", whole_row, f"{run.load_id}L AS load_id")
-            .join(quarantine.read().selectExpr(whole_row), "whole_row", "left_anti")
+            .join(earlier.selectExpr(whole_row), "whole_row", "left_anti")
             .hint("rebalance")
         )

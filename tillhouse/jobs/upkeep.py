@@ -83,12 +83,23 @@ def rebuild_star(warehouse: Warehouse) -> None:
 
 
 def repair_flags(warehouse: Warehouse) -> None:
-    """Set each sale's flag to whether its invoice has a fact."""
+    """Set each sale's flag to whether its invoice has a fact.
+
+    Only ids are shuffled to find the wrong flags, and nothing is written if there are none.
+    """
     store = warehouse.nds.sales
-    in_star = warehouse.dds.sales.read().selectExpr("invoice_id", "true AS is_transferred")
-    unflagged = store.read().drop("is_transferred")
-    repaired = unflagged.join(in_star.distinct(), "invoice_id", "left")
-    store.replace(repaired.fillna({"is_transferred": False}))
+    sales = store.read()
+    in_star = warehouse.dds.sales.read().selectExpr("invoice_id", "true AS has_fact").distinct()
+    wrong = (
+        sales.join(in_star, "invoice_id", "left")
+        .fillna({"has_fact": False})
+        .where("NOT is_transferred <=> has_fact")
+    )
+    with Scratch(warehouse.spark) as scratch:
+        repairs, size = scratch.stage_counted(wrong.select("sale_id", "has_fact"))
+        if size:
+            flag = F.coalesce("has_fact", "is_transferred")
+            store.replace(sales.join(repairs, "sale_id", "left").withColumn("is_transferred", flag))
 
 
 def append_customer_classes(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -122,10 +133,10 @@ def compact_customers(warehouse: Warehouse) -> None:
     customers, pair = table.read(), list(CUSTOMER.fields)
     with Scratch(warehouse.spark) as scratch:
         kept = scratch.stage(customers.groupBy(*pair).agg(F.min("customer_id").alias("kept_id")))
-        moves, seen = scratch.stage_measured(
-            customers.join(kept, pair).where("customer_id != kept_id").drop(*pair), size="count(*)"
+        moves, size = scratch.stage_counted(
+            customers.join(kept, pair).where("customer_id != kept_id").drop(*pair)
         )
-        if seen["size"]:
+        if size:
             moved = store.read().join(moves, "customer_id", "left")
             store.replace(moved.withColumn("customer_id", F.coalesce("kept_id", "customer_id")))
             table.replace(kept.withColumnRenamed("kept_id", "customer_id"))

@@ -1,7 +1,4 @@
-"""Unique keys and surrogate ids without a database to enforce or issue them.
-
-Chained on one key, the three operators share a single shuffle of the batch.
-"""
+"""Unique keys and surrogate ids without a database to enforce or issue them."""
 
 from collections.abc import Sequence
 
@@ -24,22 +21,19 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*key).agg(first).selectExpr(*key, "first.*")
 
 
-def without_stored(
-    rows: DataFrame, stored: DataFrame, key: str, batch: DataFrame, batch_size: int
-) -> DataFrame:
-    """The rows whose key isn't stored. They come from `batch`, which has `batch_size` rows.
+def possible_matches(stored: DataFrame, key: str, batch: DataFrame, batch_size: int) -> DataFrame:
+    """All stored rows whose key is among the batch's `batch_size` rows, and a few others.
 
     The store is far larger than a batch. A Bloom filter of the batch's keys discards nearly all
-    stored keys while they are scanned, so that only the rest is shuffled for the exact join. For
-    a batch too large for the filter, all stored keys are.
+    stored rows while they are scanned, so that an exact join has only the rest to shuffle. A batch
+    too large for the filter gets every stored row.
     """
-    taken = stored.select(key)
-    if batch_size <= FILTERED_BATCH_LIMIT:
-        words = min(batch_size // 4 + 1, FILTER_WORDS)
-        bloom = _with_bits(batch, key, words).groupBy("word").agg(F.bit_or("bits").alias("seen"))
-        probed = _with_bits(taken, key, words).join(F.broadcast(bloom), "word")
-        taken = probed.where("bits & seen = bits").select(key)
-    return rows.join(taken, key, "left_anti")
+    if batch_size > FILTERED_BATCH_LIMIT:
+        return stored
+    words = min(batch_size // 4 + 1, FILTER_WORDS)
+    bloom = _with_bits(batch, key, words).groupBy("_word").agg(F.bit_or("_bits").alias("_seen"))
+    probed = _with_bits(stored, key, words).join(F.broadcast(bloom), "_word")
+    return probed.where("_bits & _seen = _bits").selectExpr(*stored.columns)
 
 
 def with_fresh_ids(rows: DataFrame, name: str, key: Sequence[str], above: int) -> DataFrame:
@@ -55,8 +49,8 @@ def with_fresh_ids(rows: DataFrame, name: str, key: Sequence[str], above: int) -
 
 
 def _with_bits(rows: DataFrame, key: str, words: int) -> DataFrame:
-    """Each key with the `word` of the filter that it falls in, and its four `bits` there."""
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {6 * n}) & 63))" for n in range(4))
-    return rows.selectExpr(key, f"xxhash64({key}) AS hash").selectExpr(
-        key, f"shiftrightunsigned(hash, 24) % {words} AS word", f"{bits} AS bits"
+    """Add the word of the filter that each key falls in, and its four bits there."""
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))" for n in range(4))
+    return rows.selectExpr("*", f"xxhash64({key}) AS _hash").selectExpr(
+        "*", f"shiftrightunsigned(_hash, 24) % {words} AS _word", f"{bits} AS _bits"
     )

@@ -15,7 +15,7 @@ from tillhouse.operators.cleaning import (
     with_reasons,
     with_verdict,
 )
-from tillhouse.operators.keys import first_per_key
+from tillhouse.operators.keys import first_per_key, possible_matches
 from tillhouse.sources.feed_csv import KNOWN_HEADERS, FeedFiles
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.scratch import Scratch
@@ -76,7 +76,7 @@ def column_profile(feed: DataFrame) -> DataFrame:
 
 def file_row_counts(feed: DataFrame, stored_sales: DataFrame, scratch: Scratch) -> DataFrame:
     """Per file, how many rows a load would drop, reject, skip and insert."""
-    per_invoice = scratch.stage(
+    per_invoice, size = scratch.stage_counted(
         count_copies(with_verdict(feed))
         .groupBy("file_name", "invoice_id")
         .agg(
@@ -88,9 +88,10 @@ def file_row_counts(feed: DataFrame, stored_sales: DataFrame, scratch: Scratch)
         )
     )
     offered = per_invoice.where("rows_offered > 0")
-    known = offered.join(stored_sales, "invoice_id", "left_semi")
+    stored = possible_matches(stored_sales, "invoice_id", offered, size)
+    known = offered.join(stored, "invoice_id", "left_semi")
     firsts = offered.groupBy("invoice_id").agg(F.min("file_name").alias("file_name"))
-    new = firsts.join(stored_sales, "invoice_id", "left_anti")
+    new = firsts.join(stored, "invoice_id", "left_anti")
     parts = [
         per_invoice.drop("invoice_id"),
         known.selectExpr("file_name", "rows_offered AS stored_rows"),
@@ -138,13 +139,14 @@ def ignored_corrections(feed: DataFrame, named_sales: DataFrame, scratch: Scratc
     Both sides of the last join are staged, which lets Spark broadcast the kept versions if they
     are few, and otherwise split a placeholder invoice's rows over many tasks.
     """
-    offered = scratch.stage(
+    offered, size = scratch.stage_counted(
         stored_form(valid_rows(feed)).selectExpr(*ARRIVAL, "invoice_id", f"{_VERSION} AS offered")
     )
+    stored = possible_matches(named_sales, "invoice_id", offered, size)
     kept = scratch.stage(
         offered.groupBy("invoice_id")
         .agg(F.count("*").alias("size"), F.min(F.struct(*ARRIVAL, "offered")).alias("first"))
-        .join(named_sales.selectExpr("invoice_id", f"{_VERSION} AS stored"), "invoice_id", "left")
+        .join(stored.selectExpr("invoice_id", f"{_VERSION} AS stored"), "invoice_id", "left")
         .where("size > 1 OR stored != first.offered")
         .selectExpr(
             "invoice_id",

@@ -55,6 +55,11 @@ class Scratch:
         staged = self.stage(rows.observe(seen, *metrics))
         return staged, seen.get
 
+    def stage_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Stage the rows and count them in the same pass."""
+        staged, seen = self.stage_measured(rows, size="count(*)")
+        return staged, seen["size"]
+
     def _remove(self) -> None:
         store, path = files.locate(self._root)
         if files.exists(store, path):

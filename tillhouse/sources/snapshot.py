@@ -77,6 +77,7 @@ class Snapshot:
         return rows
 
     def feed(self) -> DataFrame:
+        """The waiting feed's rows, ready to be parsed."""
         return self.spread("feed_rows")
 
     def lookups(self, *wanted: Dimension) -> Members:

@@ -192,6 +192,8 @@ class Table:
         The label is recorded in the same step, so that a job can tell what it has applied.
         """
         version = self.version()
+        if set(write.replaces) - {*version.folders, *version.linked}:
+            raise RuntimeError(f"another job has changed {self.uri} since this write was prepared")
         if write.folders or write.replaces or label or not version.number:
             version.folders = [f for f in version.folders if f not in write.replaces]
             version.folders += write.folders

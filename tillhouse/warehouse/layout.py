@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.concurrency import together
 from tillhouse.functions.calendar import date_attributes, time_attributes
 from tillhouse.model import DATE, DIMENSIONS, LOOKUPS, TIME, Dimension
-from tillhouse.operators.keys import first_per_key, with_fresh_ids, without_stored
+from tillhouse.operators.keys import first_per_key, possible_matches, with_fresh_ids
 from tillhouse.operators.members import Members, merge_members, unstack, with_names
 from tillhouse.sources import files
 from tillhouse.sources.scratch import Scratch
@@ -86,9 +86,13 @@ class Layer:
         return unstack(merged, self.member_tables)
 
     def unseen_sales(self, batch: DataFrame, batch_size: int, order: Sequence[str]) -> DataFrame:
-        """The batch's first row of each invoice that isn't stored, with a new `sale_id`."""
+        """The batch's first row of each invoice that isn't stored, with a new `sale_id`.
+
+        Picking, skipping and numbering share a single shuffle of the batch.
+        """
+        stored = possible_matches(self.sales.read(), "invoice_id", batch, batch_size)
         firsts = first_per_key(batch, ["invoice_id"], order)
-        unseen = without_stored(firsts, self.sales.read(), "invoice_id", batch, batch_size)
+        unseen = firsts.join(stored, "invoice_id", "left_anti")
         return with_fresh_ids(unseen, "sale_id", ["invoice_id"], self.sales.highest_id("sale_id"))
 
     def append_members(self, members: Members) -> None:
