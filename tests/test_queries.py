@@ -1,5 +1,7 @@
 """Every query that SQL can state agrees with it: on sample data, on awkward rows and on none."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import duckdb
 import pytest
 
@@ -10,9 +12,29 @@ from tillhouse.sources.snapshot import TABLES
 QUERIES = all_queries()
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Start the selected cases ahead, a few at a time: on so few rows each mostly waits."""
+
+    def run(name, folder):
+        return QUERIES[name](spark, folder).toArrow()
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["snapshot"])
+        for item in request.session.items
+        if item.function is test_query_agrees_with_its_sql
+    ]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {
+            (name, snapshot): pool.submit(run, name, request.getfixturevalue(snapshot))
+            for name, snapshot in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", cross_check.names())
 @pytest.mark.parametrize("snapshot", ["awkward_snapshot", "empty_snapshot", "sample_snapshot"])
-def test_query_agrees_with_its_sql(spark, request, snapshot, name):
+def test_query_agrees_with_its_sql(request, results, snapshot, name):
     folder = request.getfixturevalue(snapshot)
     with duckdb.connect() as database:
         for table in TABLES:
@@ -20,7 +42,7 @@ def test_query_agrees_with_its_sql(spark, request, snapshot, name):
         stated = database.sql(cross_check.statement(name))
         columns, expected = stated.columns, stated.fetchall()
 
-    result = QUERIES[name](spark, folder).toArrow()
+    result = results[name, snapshot].result()
 
     assert_same_rows([tuple(row.values()) for row in result.select(columns).to_pylist()], expected)
     for free in set(result.column_names) - set(columns):
