@@ -1,10 +1,13 @@
 """Segments, components and sketches against brute force in NumPy and pandas."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 
 from tests.support import feed, file_rows, frame, measures, sale, values
 from tillhouse.analysis import components, distributions, segments
@@ -23,7 +26,7 @@ TOTAL = FEATURES.index("total")
 
 @pytest.fixture(scope="module")
 def folder(sample_snapshot):
-    return sample_snapshot.replace("sf0.001", "sf0.01")
+    return str(Path(sample_snapshot).with_name("sf0.01"))
 
 
 @pytest.fixture(scope="module")
@@ -77,6 +80,13 @@ def test_facts_and_new_sales_go_to_the_nearest_of_good_centres(spark, folder, fa
         assert np.allclose(result.distance, np.sqrt(squared.min(axis=1)))
 
 
+def test_segments_cost_no_more_than_those_of_mllib(spark, folder):
+    sales = Snapshot(spark, folder)["fact_sales"]
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sales)
+    theirs = KMeans(k=3, seed=42, maxIter=300).fit(vectors).summary.trainingCost
+    assert segments.fit_segments(sales).costs.sum() <= theirs * 1.001
+
+
 def test_profiles_describe_the_facts_of_each_segment_and_class(spark, folder, facts):
     profiles = queries.customer_segment_profiles(spark, folder).toPandas()
     members = pd.read_parquet(f"{folder}/dim_members.parquet").query("dim_name == 'customer'")

@@ -86,6 +86,12 @@ def test_any_missing_field_makes_a_row_incomplete(spark):
     }
 
 
+def test_different_numbers_beyond_the_range_of_a_double_are_not_copies(spark):
+    totals = ["0", "0e5", "1e-400", "2e-400", "1e400", "1e401", "1e401"]
+    rows = feed(spark, file_rows("a.csv", [sale(total=total) for total in totals]))
+    assert values(count_copies(with_verdict(rows)), "repeats") == [1, 1, 1, 2, 2]
+
+
 def test_copies_compare_numbers_by_their_exact_value(spark):
     totals = ["10.0", "10.00", " +1e1 ", "010." + "0" * 40, "10.001"]
     totals += ["10." + "0" * 30 + "1", "1000" + "0" * 28 + "10e-32", "10." + "0" * 30 + "2"]

@@ -35,11 +35,18 @@ ISO_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_24_HOURS = "(?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?"
 TIME_12_HOURS = "(?:0?[1-9]|1[0-2]):[0-5][0-9] [AaPp][Mm]"
 
-# Days that every year has, and how many whole digits fit each type however the rest rounds.
-_EVERYDAY = (
-    "(?:(?:{0}[1-9]|1[0-2]){1}(?:1[0-9]|2[0-8]|{0}[1-9])"
-    "|(?:{0}[13-9]|1[0-2]){1}(?:29|30)|(?:{0}[13578]|1[02]){1}31)"
+# The months and days that every year has, for some leading zero and separator.
+_MONTH_AND_DAY = (
+    "(?:(?:{zero}[1-9]|1[0-2]){separator}(?:1[0-9]|2[0-8]|{zero}[1-9])"
+    "|(?:{zero}[13-9]|1[0-2]){separator}(?:29|30)"
+    "|(?:{zero}[13578]|1[02]){separator}31)"
 )
+_SAFE_DATES = (
+    _MONTH_AND_DAY.format(zero="0?", separator="/") + "/[12][0-9]{3}",
+    "[12][0-9]{3}-" + _MONTH_AND_DAY.format(zero="0", separator="-"),
+)
+
+# The whole parts that fit each type however their fraction rounds.
 _SAFE_DIGITS = {
     "decimal(10,2)": "[0-9]{1,7}+",
     "int": "[0-9]{1,9}+",
@@ -129,12 +136,11 @@ def plainly_valid() -> str:
     It matches all numbers, the date and the time at once and converts nothing, which spares
     ordinary rows the checks of each field.
     """
-    year = "[12][0-9]{3}"
     patterns = {
         field: f"-?+{_SAFE_DIGITS[stored_type]}(?:[.][0-9]*+)?+"
         for field, stored_type in MEASURE_TYPES.items()
     } | {
-        "sale_date": f"{_EVERYDAY.format('0?', '/')}/{year}|{year}-{_EVERYDAY.format('0', '-')}",
+        "sale_date": "|".join(_SAFE_DATES),
         "sale_time": f"{TIME_24_HOURS}|{TIME_12_HOURS}",
     }
     joined = "concat({})".format(", ';', ".join(patterns))
@@ -161,10 +167,11 @@ def beyond_double(text: str, unrounded: str) -> str:
     """What must be compared besides `unrounded` to tell whether two measures are equal.
 
     That is nothing for up to 15 significant digits, which a double always tells apart; the
-    digits of a longer number; and the text itself if it has no finite value.
+    digits of a longer number; and the text itself if it is no number or outside a double's range.
     """
     digits = f"regexp_extract(replace({text}, '.', ''), '^[ +0-]*+([1-9][0-9]{{14,}}[1-9])')"
+    out_of_range = f"abs({unrounded}) NOT BETWEEN 1e-307 AND 1e308 AND {text} RLIKE '^[^eE]*[1-9]'"
     return f"""CASE
-        WHEN {unrounded} IS NULL OR abs({unrounded}) = double('inf') THEN {text}
+        WHEN {unrounded} IS NULL OR {out_of_range} THEN {text}
         WHEN octet_length({text}) > 15 THEN {digits}
         ELSE '' END"""

@@ -44,6 +44,7 @@ def generate_feed(
     drawn = spark.range(row_count).selectExpr(
         f"format_string('generated_%09d.csv', id DIV {rows_per_file}) AS file_name",
         f"id % {rows_per_file} + 1 AS line_no",
+        f"to_timestamp_ntz(date_add(DATE '{first_day}', {days})) AS landed_at",
         f"format_string('%03d-%d-%d', {', '.join(invoice_parts)}) AS invoice_id",
         *(
             f"element_at(array{names}, {draw(field, 1, len(names))}) AS {field}"
@@ -57,4 +58,4 @@ def generate_feed(
     )
     amounts = derived_measures("unit_price", "quantity")
     sales = drawn.selectExpr("*", *(f"{sql} AS {name}" for name, sql in amounts.items()))
-    return feed_text(sales, "file_name", "line_no")
+    return feed_text(sales, "file_name", "line_no", "landed_at")
