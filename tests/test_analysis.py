@@ -1,6 +1,5 @@
 """Segments, components and sketches against brute force in NumPy and pandas."""
 
-from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -220,8 +219,8 @@ def test_invoice_sketches_are_close_to_exact_counts(spark, folder):
     rows = pd.read_parquet(f"{folder}/feed_rows.parquet", columns=["branch", "invoice_id"])
     rows = rows.mask(rows.isin(MISSING_TOKENS))
 
-    sizes = Counter(rows.invoice_id.dropna())
-    frequent = {key: size for key, size in sizes.items() if size * 500 >= sizes.total()}
+    sizes = rows.invoice_id.value_counts()
+    frequent = sizes[sizes * 500 >= sizes.sum()].to_dict()
     assert frequent
     assert dict(values(queries.approx_frequent_invoices(spark, folder))) == frequent
 
