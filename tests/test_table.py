@@ -68,6 +68,21 @@ def test_replacing_a_partition_leaves_the_others_files_alone(spark, table):
     assert finished < set(table.read().inputFiles())
 
 
+def test_compacting_keeps_rows_in_their_partitions_and_leaves_large_writes(
+    spark, table, monkeypatch
+):
+    monkeypatch.setattr("tillhouse.sources.table._SMALL_BYTES", 10_000)
+    table.append(spark.range(10, 20_010).selectExpr("id AS item_id", "NULL AS done"))
+    [large] = table.locations()
+    for number in (1, 2, 3):
+        table.append(items(spark, number))
+
+    assert table.compact(most_small_writes=2)
+    assert not table.compact(most_small_writes=2)
+    assert large in table.locations()
+    assert values(table.read().where("done IS NOT NULL")) == [(1, False), (2, True), (3, False)]
+
+
 def test_linked_data_is_read_in_place_and_never_changed(spark, table, tmp_path):
     outside = str(tmp_path / "outside")
     items(spark, 1, 2).union(items(spark, 7, done="NULL")).write.parquet(outside)
