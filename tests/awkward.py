@@ -86,6 +86,7 @@ _BODIES = [
     ("empty.csv", None),
     ("_hidden.csv", "\ufeff" + csv_text([sale("hidden"), sale("real", total="1")])),
     (".csv", csv_text([sale("dotted")], lineterminator="\r\n")),
+    ("_day=1.csv", csv_text([sale("like a partition"), sale("twice?")])),
     ("12:30.csv", csv_text([sale("colon")])),
     ("crème.csv.csv", csv_text([sale("accent")])),
     *((name, csv_text([sale(name)])) for name in ("x.CSV", "x.csv.gz", "held/x.csv", "k=v/x.csv")),

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.model import FIELDS, HEADERS, MEASURES
 from tillhouse.sources import snapshot
-from tillhouse.sources.table import ddl
+from tillhouse.sources.rows import ddl
 
 PLAIN_SALE = {
     "invoice_id": "001-10-1000",
@@ -98,6 +99,29 @@ def executed_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def task_metrics(spark, folder: Path):
+    """Write Spark's event log during the block; afterwards the list has (stage, task metrics)."""
+    jvm, context, found = spark._jvm, spark.sparkContext._jsc.sc(), []
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    place = jvm.java.net.URI(folder.as_uri())
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), place, settings, context.hadoopConfiguration()
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty(60_000)
+    context.addSparkListener(listener)
+    try:
+        yield found
+    finally:
+        context.listenerBus().waitUntilEmpty(60_000)
+        context.removeSparkListener(listener)
+        listener.stop()
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    found += [(one["Stage ID"], one["Task Metrics"]) for one in events if "Task Metrics" in one]
+
+
 @contextmanager
 def configured(spark, settings):
     earlier = {key: spark.conf.get(key) for key in settings}

@@ -181,8 +181,14 @@ def test_components_match_a_singular_value_decomposition(spark, folder, facts):
     grid = facts.groupby([cells[:, 0], cells[:, 1]]).total.agg(["size", "sum"])
     expected = [(*cell, size, total) for cell, size, total in grid.itertuples()]
     assert values(queries.pca_density_grid(spark, folder)) == expected
+
+    centres = segments.fit_segments(Snapshot(spark, folder)["fact_sales"]).centres
+    nearest = gaps(features(facts), centres).argmin(axis=1)
+    grid = facts.groupby([cells[:, 0], cells[:, 1], nearest]).total.agg(["size", "sum"])
     coloured = queries.segment_density_grid(spark, folder)
-    assert values(coloured.groupBy("cell_x", "cell_y").sum("sale_count", "total_sum")) == expected
+    assert values(coloured, "cell_x", "cell_y", "segment", "sale_count", "total_sum") == [
+        (*cell, size, total) for cell, size, total in grid.itertuples()
+    ]
 
 
 def test_sales_on_a_line_have_a_constant_second_score(spark):

@@ -1,5 +1,7 @@
 """Checks report exactly the faults that were planted."""
 
+from datetime import date
+
 import pytest
 
 from tests import awkward
@@ -34,9 +36,24 @@ def test_broken_column_rules_are_counted(spark, tmp_path):
     ]
 
 
+def test_calendar_and_clock_attributes_have_rules_too(warehouse):
+    day = {"sale_date": date(2024, 1, 3), "quarter": 1, "month": 1, "day": 3}
+    warehouse.store.commit(
+        warehouse["dim_date"].prepare_row(date_id=1, **day, day_of_week="Wednesday!!"),
+        warehouse["dim_time"].prepare_row(time_id=1, sale_time="09:05:00", hour=9, minute=5),
+    )
+    rules = constraints.warehouse_rules(warehouse.read_all())
+    report = constraints.column_violations([r for r in rules if r.name in ("dim_date", "dim_time")])
+    assert values(report.where("NOT passed").drop("passed")) == [
+        ("dim_date", "max_length", "day_of_week", 1),
+        ("dim_date", "not_null", "year", 1),
+        ("dim_time", "not_null", "second", 1),
+    ]
+
+
 def test_orphans_name_their_table_row_column_and_value(spark, awkward_snapshot):
     snapshot = Snapshot(spark, awkward_snapshot)
-    rules = constraints.warehouse_rules(snapshot, snapshot.lookups(), snapshot.dimensions())
+    rules = constraints.warehouse_rules(snapshot.read_all())
     assert values(constraints.orphans(rules).where("row_id <= 30")) == [
         ("fact_sales", 30, "customer_id", 12),
         ("load_status", 10, "load_id", 8),

@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.support import values
+from tests.support import frame, values
 from tillhouse.cli import COMMANDS, main
-from tillhouse.sources.table import published
+from tillhouse.sources.publication import published
+from tillhouse.sources.snapshot import FEED_FILES, Snapshot
 
 
 def run(command, **options):
@@ -21,8 +22,12 @@ def test_every_command_explains_itself(command, capsys):
 def test_a_first_night_leaves_a_warehouse_that_passes_all_checks(
     spark, sample_snapshot, warehouse, tmp_path
 ):
+    source, deliveries = tmp_path / "source", Snapshot(spark, sample_snapshot)["feed_files"]
+    unanswered = frame(spark, [{"delivery_id": -1, "file_name": "lost.csv"}], FEED_FILES)
+    deliveries.union(unanswered).write.parquet(str(source))
     folders = {name: tmp_path / name for name in ("landing", "archive", "warehouse")}
-    run("nightly", source=f"{sample_snapshot}/feed_files.parquet", **folders)
+    with pytest.raises(SystemExit, match="downloads failed"):
+        run("nightly", source=source, **folders)
     run("check", warehouse=folders["warehouse"], output=tmp_path / "checks")
 
     def findings(name):

@@ -14,7 +14,7 @@ from tests.support import configured, csv_text, frame, sale, values
 from tillhouse.functions.csv_text import split_fields
 from tillhouse.jobs.fetch import fetch
 from tillhouse.jobs.ingest import ingest_folder
-from tillhouse.jobs.nightly import StageFailed, run_nightly
+from tillhouse.jobs.nightly import DownloadsFailed, StageFailed, run_nightly
 from tillhouse.model import FIELDS
 from tillhouse.plans.sandbox import stop_after
 from tillhouse.quality.feed import rejected_fields
@@ -22,8 +22,8 @@ from tillhouse.quality.load_log import mismatches
 from tillhouse.sources import http
 from tillhouse.sources.feed_csv import FeedFiles
 from tillhouse.sources.landing import LandingFolder
+from tillhouse.sources.rows import local_rows
 from tillhouse.sources.snapshot import FEED_FILES
-from tillhouse.sources.table import local_rows
 
 
 @pytest.fixture
@@ -79,7 +79,11 @@ def test_fetch_saves_bytes_audits_each_request_and_can_run_again(spark, warehous
     assert len(set(values(warehouse["load_status"].read(), "load_status_id"))) == 24
 
 
-def test_a_file_that_is_split_over_many_tasks_keeps_its_line_numbers(spark, scratch, landing):
+@pytest.mark.parametrize("name", ["big.csv", "_big.csv"])
+def test_a_file_that_is_split_over_many_tasks_keeps_its_line_numbers(
+    spark, scratch, landing, monkeypatch, name
+):
+    monkeypatch.setattr("tillhouse.sources.landing._HIDDEN_BLOCK_BYTES", 2000)
     draw = random.Random(1)
     sales = [
         sale(str(n), city="".join(draw.choices('a é,"', k=draw.randint(1, 6)))) for n in range(400)
@@ -87,7 +91,7 @@ def test_a_file_that_is_split_over_many_tasks_keeps_its_line_numbers(spark, scra
     lines = csv_text(sales, FIELDS[::-1]).splitlines()
     blanks = (draw.choice(["", "", "\n", "  \r\n"]) for _ in lines)
     body = "\n" * 5000 + "".join(f"{line}\r\n{blank}" for line, blank in zip(lines, blanks))
-    (landing / "big.csv").write_bytes(body.encode())
+    (landing / name).write_bytes(body.encode())
 
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
         records = FeedFiles.waiting_in(LandingFolder(spark, landing), scratch).records()
@@ -112,7 +116,7 @@ def test_archiving_again_after_a_lost_task_changes_nothing(spark, landing, archi
     (landing / "a.csv").write_text("content")
     folder = LandingFolder(spark, landing)
     for _ in range(2):
-        folder.archive(folder.names(["a.csv"]), archive, load_id=1)
+        folder.archive(local_rows(spark, [("a.csv",)], "file_name string"), archive, load_id=1)
     assert (files_in(landing), files_in(archive)) == ({}, {"a_tar.csv": b"content"})
 
 
@@ -143,8 +147,8 @@ def test_a_file_that_lands_during_a_load_waits(warehouse, landing, archive, monk
     (landing / "a.csv").write_text(csv_text([sale("1")]))
     list_files = LandingFolder.loadable
 
-    def list_then_land(folder):
-        listed = list_files(folder)
+    def list_then_land(folder, scratch):
+        listed = list_files(folder, scratch)
         (landing / "b.csv").write_text(csv_text([sale("2")]))
         return listed
 
@@ -173,6 +177,18 @@ def test_a_failed_stage_is_reported_and_stops_the_night(spark, warehouse, landin
     assert night().transfer.facts_inserted == 0
 
 
+def test_failed_downloads_are_reported_after_the_later_stages(spark, warehouse, landing, archive):
+    answers = ("a.csv", 200, csv_text([sale("1")])), ("b.csv", 500, ""), ("a.csv", None, None)
+    alerts = []
+
+    def alert(failure):
+        alerts.append((failure.stage, warehouse["fact_sales"].read().count()))
+
+    with pytest.raises(DownloadsFailed, match="2 of 3 downloads failed, the first being delivery 2"):
+        run_nightly(deliveries(spark, *answers), landing, archive, warehouse, on_failure=alert)
+    assert alerts == [("fetch", 1)]
+
+
 def test_requests_fail_together_if_nothing_can_be_saved(spark, warehouse, tmp_path):
     (tmp_path / "a file").write_text("")
     with pytest.raises(Exception, match="a file"):

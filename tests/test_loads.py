@@ -7,14 +7,15 @@ from functools import partial
 import pytest
 
 from tests.support import feed, file_rows, sale, values
+from tillhouse.jobs.backfill import backfill
 from tillhouse.jobs.ingest import BadFeedFile, file_report, ingest_rows
-from tillhouse.jobs.nightly import backfill
 from tillhouse.jobs.transfer import transfer
 from tillhouse.model import FIELDS
 from tillhouse.operators.members import stack
-from tillhouse.plans.sandbox import AUDIT, DDS, NDS, PlannedStop, sandbox, stop_after
+from tillhouse.plans.sandbox import AUDIT, DDS, NDS, sandbox, stop_after
 from tillhouse.quality.feed import rejected_fields
 from tillhouse.sources.snapshot import Snapshot
+from tillhouse.sources.table import WriteConflict
 from tillhouse.warehouse import Warehouse
 
 MONDAY = file_rows(
@@ -91,12 +92,12 @@ def test_batch_borders_and_replays_change_nothing(spark, warehouse, expected):
     early_facts = values(warehouse["fact_sales"].read())
     ingest_rows(feed(spark, TUESDAY), warehouse)
     transfer(warehouse)
-    versions = [warehouse[name].version() for name in (*NDS, *DDS, "quarantine")]
+    states = [warehouse[name].state() for name in (*NDS, *DDS, "quarantine")]
 
     assert ingest_rows(feed(spark, MONDAY, TUESDAY), warehouse).sales_inserted == 0
     assert transfer(warehouse).rows_transferred == 0
 
-    assert [warehouse[name].version() for name in (*NDS, *DDS, "quarantine")] == versions
+    assert [warehouse[name].state() for name in (*NDS, *DDS, "quarantine")] == states
     assert content(warehouse) == expected
     assert values(warehouse["fact_sales"].read())[:2] == early_facts
 
@@ -144,7 +145,8 @@ def test_new_ids_lie_above_all_old_ids_and_old_rows_stay(spark, awkward_snapshot
     warehouse = sandbox(snapshot, *NDS, *DDS, *AUDIT)
 
     def rows(name):
-        return {row[0]: row for row in warehouse[name].read().drop("is_transferred").collect()}
+        unflagged = warehouse[name].read().drop("is_transferred", "transferred_by")
+        return {row[0]: row for row in unflagged.collect()}
 
     before = {name: rows(name) for name in (*NDS, *DDS, *AUDIT)}
     ingested = ingest_rows(snapshot.feed(), warehouse)
@@ -177,21 +179,37 @@ def test_a_run_is_open_while_it_works_and_stays_so_if_killed(warehouse):
     ]
 
 
-def test_a_stopped_backfill_resumes_after_its_last_finished_night(spark, warehouse, expected):
-    rows, steps = feed(spark, MONDAY, TUESDAY), []
+def test_a_night_that_stops_after_every_step_is_reported_like_an_undisturbed_one(
+    spark, warehouse, expected
+):
+    backfill(feed(spark, MONDAY), warehouse)
+    for step in ("opened", "lookups", "sales", "files", "dimensions", "facts"):
+        stop_after(step, partial(backfill, feed(spark, TUESDAY), warehouse))
+    both_nights = partial(backfill, feed(spark, MONDAY, TUESDAY), warehouse)
+    stop_after("flags", both_nights)
 
-    def stop_in_second_night(step):
-        steps.append(step)
-        if steps.count("facts") == 2:
-            raise PlannedStop
+    assert values(both_nights()) == [
+        (date(2024, 4, 1), 6, 2, 2, 2, 2, Decimal("115.61")),
+        (date(2024, 4, 2), 3, 2, 2, 2, 4, Decimal("325.61")),
+    ]
+    assert content(warehouse) == expected
 
-    with pytest.raises(PlannedStop):
-        backfill(rows, warehouse, stop_in_second_night)
-    report = backfill(rows, warehouse)
 
-    assert content(warehouse) == expected
-    assert len(runs(warehouse)) == 6
-    assert values(report, "run_date", "rows_read", "fact_count", "fact_total") == [
-        (date(2024, 4, 1), 6, 2, Decimal("115.61")),
-        (date(2024, 4, 2), 3, 4, Decimal("325.61")),
-    ]
+def test_a_second_feed_of_the_same_day_and_size_is_loaded_into_the_same_report_row(
+    spark, warehouse
+):
+    backfill(feed(spark, file_rows("a.csv", [sale("1"), sale("2")])), warehouse)
+    report = backfill(feed(spark, file_rows("b.csv", [sale("3"), sale("4")])), warehouse)
+    assert values(warehouse["fact_sales"].read(), "invoice_id") == ["1", "2", "3", "4"]
+    assert values(report) == [(date(2024, 4, 1), 4, 4, 4, 4, 4, 420)]
+
+
+def test_of_two_overlapping_ingests_the_later_commit_is_refused(spark, warehouse):
+    def let_another_job_in(step):
+        if step == "lookups":
+            ingest_rows(feed(spark, TUESDAY), Warehouse(spark, warehouse.store.uri))
+
+    with pytest.raises(WriteConflict):
+        ingest_rows(feed(spark, TUESDAY), warehouse, after_step=let_another_job_in)
+    assert values(warehouse["nds_sales"].read(), "invoice_id") == ["1", "4", "5"]
+    assert runs(warehouse) == [("ingest.sales", "failed", None), ("ingest.sales", "success", 3)]

@@ -7,7 +7,8 @@ import pytest
 
 from tests.support import configured, values
 from tillhouse.operators import keys, ordering
-from tillhouse.sources.table import local_rows
+from tillhouse.operators.skew import salted_lookup
+from tillhouse.sources.rows import local_rows
 
 
 @pytest.fixture
@@ -87,21 +88,16 @@ def test_fresh_ids_are_distinct_and_do_not_depend_on_the_order_of_the_input(spar
     assert 2**40 < min(forwards.values()) <= max(forwards.values()) < 2**40 + 6000
 
 
-def test_fresh_ids_are_distinct_over_any_number_of_partitions(spark):
-    numbered = keys.with_fresh_ids(spark.range(0, 100, 1, 20), "new_id", ["id"], above=0)
-    assert len(set(values(numbered, "new_id"))) == 100
+def test_fresh_ids_are_distinct_over_any_number_of_partitions_and_keep_them(spark):
+    numbered = keys.with_fresh_ids(spark.range(0, 200, 1, 64), "new_id", ["id"], above=0)
+    assert len(set(values(numbered, "new_id"))) == 200
+    assert len(set(values(numbered, "spark_partition_id()"))) == 64
 
 
-@pytest.mark.parametrize(
-    ("stated_size", "most_passing"), [(1000, 750), (250, 6000), (keys.FILTERED_BATCH_LIMIT, 510)]
-)
-def test_the_filter_keeps_every_match_and_few_other_rows(spark, stated_size, most_passing):
-    stored, batch = spark.range(0, 50_000, 2), spark.range(1000)
-    passing = values(keys.possible_matches(stored, "id", batch, stated_size), "id")
-    assert passing[:500] == list(range(0, 1000, 2))
-    assert len(passing) <= most_passing
-
-
-def test_a_batch_too_large_for_the_filter_is_not_broadcast(spark):
-    stored = spark.range(10)
-    assert keys.possible_matches(stored, "id", stored, keys.FILTERED_BATCH_LIMIT + 1) is stored
+def test_a_salted_lookup_equals_a_join_and_spreads_the_hot_key(spark, many_slices):
+    rows = spark.range(7000).selectExpr("id", "if(id % 2 = 0, 0, nullif(id % 50, 1)) AS key")
+    lookup = spark.range(40).selectExpr("id AS key", "-id AS found")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = salted_lookup(rows, lookup, "key", spread_by="id")
+        assert values(joined) == values(rows.join(lookup, "key", "left"))
+        assert max(Counter(values(joined, "spark_partition_id()")).values()) < 2500

@@ -92,6 +92,13 @@ def test_different_numbers_beyond_the_range_of_a_double_are_not_copies(spark):
     assert values(count_copies(with_verdict(rows)), "repeats") == [1, 1, 1, 2, 2]
 
 
+def test_equal_numbers_beyond_the_range_of_a_double_are_copies_however_spelled(spark):
+    totals = ["1e-400", "1.0e-400", " +0.010E-398 ", "100e-0402", "-1e-400", "1e400", "10.e+399"]
+    rows = feed(spark, file_rows("a.csv", [sale(total=total) for total in totals]))
+    assert values(count_copies(with_verdict(rows)), "repeats") == [1, 2, 4]
+    assert values(clean(rows), "line_no") == [1, 5]
+
+
 def test_copies_compare_numbers_by_their_exact_value(spark):
     totals = ["10.0", "10.00", " +1e1 ", "010." + "0" * 40, "10.001"]
     totals += ["10." + "0" * 30 + "1", "1000" + "0" * 28 + "10e-32", "10." + "0" * 30 + "2"]

@@ -1,20 +1,23 @@
 """The shape of the physical plans, which decides whether they hold on far more data."""
 
 import re
+from collections import Counter
 
 import pytest
 
-from tests.support import configured, executed_plan
-from tillhouse.jobs.transfer import transfer
+from tests.support import configured, executed_plan, task_metrics, values
+from tillhouse.jobs.ingest import ingest_rows
+from tillhouse.jobs.transfer import pending_sales, transfer
 from tillhouse.model import ARRIVAL, CUSTOMER, FIELD_TYPES
+from tillhouse.operators.cleaning import clean
 from tillhouse.operators.keys import first_per_key
 from tillhouse.operators.members import with_names
 from tillhouse.plans import all_queries
 from tillhouse.plans.sandbox import NDS, sandbox
 from tillhouse.quality.feed import ignored_corrections
+from tillhouse.sources.rows import no_rows
 from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.synthetic import generate_feed
-from tillhouse.sources.table import no_rows
 
 # Settings under which a few thousand rows are treated as large tables are.
 AS_IF_LARGE = {
@@ -62,12 +65,23 @@ def test_scans_read_only_the_rows_and_columns_they_need(spark, sample_snapshot):
     assert "ReadSchema: struct<branch_id:bigint,date_id:bigint,total:decimal(10,2)>" in trend
 
 
-def test_a_later_transfer_does_not_read_the_sales_that_are_done(spark, sample_snapshot):
-    warehouse = sandbox(Snapshot(spark, sample_snapshot), *NDS)
-    transfer(warehouse)
-    plan = executed_plan(warehouse.nds.sales.read().where("NOT is_transferred"))
-    assert plan.count("FileScan") == 1
-    assert re.search(r"PartitionFilters: \[[^]]*is_transferred", plan)
+def test_flags_cost_one_narrow_row_each_until_they_are_folded_in(spark, sample_snapshot):
+    snapshot = Snapshot(spark, sample_snapshot)
+    warehouse = sandbox(snapshot, *NDS)
+    sales, flagged = warehouse.nds.sales, 0
+    for batch in range(10):
+        offered = snapshot["nds_sales"].where(f"sale_id % 10 <= {batch}")
+        flagged += transfer(warehouse, offered).rows_transferred
+        warehouse.compact()
+    assert flagged == pending_sales(snapshot["nds_sales"], snapshot.lookups()).count()
+    assert (sales.ledger.read().count(), sales.locations()) == (flagged, [])
+
+    before = values(sales.read())
+    assert sales.compact(most_small_writes=5)
+    assert (values(sales.read()), sales.ledger.locations()) == (before, [])
+    rewritten = sales.read_folders(sales.state().folders).count()
+    assert rewritten == snapshot["nds_sales"].where("NOT is_transferred").count()
+    assert re.search(r"PartitionFilters: \[[^]]*is_transferred", executed_plan(sales.unflagged()))
 
 
 def test_a_hot_invoice_is_reduced_before_the_shuffle(placeholder_feed):
@@ -75,12 +89,22 @@ def test_a_hot_invoice_is_reduced_before_the_shuffle(placeholder_feed):
     assert "partial_min" in plan.split("Exchange hashpartitioning")[1]
 
 
-def test_a_load_shuffles_its_rows_once(spark, scratch, sample_snapshot, placeholder_feed):
-    store = sandbox(Snapshot(spark, sample_snapshot), "nds_sales").nds
-    with configured(spark, AS_IF_LARGE):
-        plan = executed_plan(store.unseen_sales(scratch.stage(placeholder_feed), 12_000, ARRIVAL))
-    batch, stored_keys, bloom_filter = re.findall(r"Exchange hashpartitioning\((\w+)", plan)
-    assert (batch, stored_keys, bloom_filter) == ("invoice_id", "invoice_id", "_word")
+def test_a_whole_ingest_shuffles_its_rows_at_full_width_once(
+    spark, scratch, sample_snapshot, tmp_path
+):
+    warehouse, size = sandbox(Snapshot(spark, sample_snapshot), *NDS), 12_000
+    rows = scratch.stage(generate_feed(spark, size))
+    with task_metrics(spark, tmp_path) as tasks:
+        ingest_rows(rows, warehouse)
+    bytes_per_row = Counter()
+    for stage, metrics in tasks:
+        bytes_per_row[stage] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"] / size
+    widest, *others = sorted(bytes_per_row.values(), reverse=True)
+    assert widest > 80 and sum(others) < 35
+
+
+def test_cleaning_aggregates_by_hash(placeholder_feed):
+    assert "Sort" not in executed_plan(clean(placeholder_feed))
 
 
 def test_a_hot_invoice_is_split_when_its_versions_cannot_be_broadcast(

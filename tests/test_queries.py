@@ -1,15 +1,25 @@
 """Every query that SQL can state agrees with it: on sample data, on awkward rows and on none."""
 
+import tomllib
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.support import assert_same_rows
 from tillhouse.plans import all_queries, cross_check
 from tillhouse.sources.snapshot import TABLES
 
 QUERIES = all_queries()
+COLUMNS = tomllib.loads(Path(__file__).with_name("query_columns.toml").read_text())
+
+
+def with_promised_columns(spark, name, folder):
+    result = QUERIES[name](spark, folder)
+    assert result.schema.simpleString() == StructType.fromDDL(COLUMNS[name]).simpleString()
+    return result
 
 
 @pytest.fixture(scope="module")
@@ -17,7 +27,7 @@ def results(spark, request):
     """Start the selected cases ahead, a few at a time: on so few rows each mostly waits."""
 
     def run(name, folder):
-        return QUERIES[name](spark, folder).toArrow()
+        return with_promised_columns(spark, name, folder).toArrow()
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["snapshot"])
@@ -55,6 +65,5 @@ def test_query_agrees_with_its_sql(request, results, snapshot, name):
 def test_other_queries_keep_their_columns_on_any_input(
     spark, awkward_snapshot, empty_snapshot, name
 ):
-    some, none = (QUERIES[name](spark, folder) for folder in (awkward_snapshot, empty_snapshot))
-    assert some.dtypes == none.dtypes
+    some, none = (with_promised_columns(spark, name, f) for f in (awkward_snapshot, empty_snapshot))
     assert len(some.collect()) >= max(len(none.collect()), 1)

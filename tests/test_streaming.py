@@ -1,5 +1,6 @@
 """Streams that die after writing a batch, and so see it again, still count everything once."""
 
+import time
 from datetime import date, datetime
 from functools import partial
 
@@ -7,14 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, csv_text, file_rows, measures, sale, values
-from tillhouse.jobs.ingest import file_report
+from tests.support import arrow_table, csv_text, feed, file_rows, measures, sale, values
+from tillhouse.jobs.ingest import file_report, ingest_rows
 from tillhouse.jobs.totals import hourly_branch_revenue
 from tillhouse.model import FIELD_TYPES
 from tillhouse.plans.sandbox import PlannedStop
+from tillhouse.sources.publication import published
 from tillhouse.sources.snapshot import FEED_ROWS
-from tillhouse.sources.table import published
 from tillhouse.streaming import loads, monitors, runner
+from tillhouse.warehouse import Warehouse
 from tillhouse.warehouse.schemas import LOAD_STATUS
 
 
@@ -80,8 +82,8 @@ def test_counts_are_published_after_each_batch(spark, play, tmp_path):
 
 
 def test_a_late_sale_corrects_its_own_hour(spark, play, tmp_path):
-    def sold(day, time):
-        return measures() | {"sale_date": day, "sale_time": time}
+    def sold(day, clock):
+        return measures() | {"sale_date": day, "sale_time": clock}
 
     hours = hourly_branch_revenue(spark, tmp_path / "hours")
     start = partial(monitors.stream_totals, lookups={}, totals=hours)
@@ -104,8 +106,9 @@ def test_a_late_event_does_not_reopen_a_run(spark, play, tmp_path):
     first = events((1, 5, "completed"), (2, 1, "processing"), (3, 2, "processing"))
     second = events((1, 4, "processing"), (2, 6, "failed"), (3, 0, "fetching"))
     start = partial(monitors.stream_open_runs, folder=tmp_path / "open")
+    table = monitors.open_runs(spark, tmp_path / "open")
     open_runs = [
-        values(published(spark, tmp_path / "open").read(), "load_id", "last_status", "event_count")
+        values(table.read(), "load_id", "last_status", "event_count")
         for _ in play(start, LOAD_STATUS, first, second)
     ]
     assert open_runs == [[(2, "processing", 1), (3, "processing", 1)], [(3, "processing", 2)]]
@@ -131,3 +134,40 @@ def test_a_finished_file_is_not_read_again(warehouse, tmp_path, die_once):
         ("a.csv", 1, 1),
     ]
     assert warehouse["load_history"].read().count() == 3
+
+
+def wait_until(query, condition):
+    deadline = time.monotonic() + 180
+    while not condition():
+        assert not query.awaitTermination(0.2) and time.monotonic() < deadline
+
+
+def test_a_running_watch_loads_each_hidden_name_once_with_no_other_file(warehouse, tmp_path):
+    landing, names = tmp_path / "landing", [".x.csv", "_x.csv", "a:b.csv", "_day=1.csv"]
+    query = loads.stream_landing_folder(landing, warehouse, tmp_path / "checkpoint", "1 second")
+    try:
+        for waiting in (names[:3], names[3:]):
+            for name in waiting:
+                (tmp_path / "draft").write_text(csv_text([sale(name), sale(f"{name} 2")]))
+                (tmp_path / "draft").rename(landing / name)
+            wait_until(query, lambda: name in values(warehouse["loaded_files"].read(), "file_name"))
+    finally:
+        query.stop()
+    loaded = values(warehouse["loaded_files"].read(), "file_name", "record_count")
+    assert loaded == [(name, 2) for name in sorted(names)]
+
+
+def test_a_transfer_stream_follows_a_live_store(spark, warehouse, tmp_path, die_once):
+    follow = partial(loads.follow_store, warehouse, tmp_path / "checkpoint")
+    ingest_rows(feed(spark, file_rows("a.csv", [sale("1"), sale("2")])), warehouse)
+    with pytest.raises(StreamingQueryException, match="PlannedStop"):
+        follow().awaitTermination()
+
+    query = follow("1 second")
+    try:
+        another_job = Warehouse(spark, warehouse.store.uri)
+        ingest_rows(feed(spark, file_rows("b.csv", [sale("3")])), another_job)
+        wait_until(query, lambda: another_job.nds.sales.unflagged().isEmpty())
+    finally:
+        query.stop()
+    assert values(another_job["fact_sales"].read(), "invoice_id") == ["1", "2", "3"]

@@ -1,5 +1,6 @@
 """Tables commit whole writes or nothing, and scratch folders clean up after themselves."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,8 +8,9 @@ from pyspark.errors import PySparkException
 
 from tests.support import values
 from tillhouse.sources import files
+from tillhouse.sources.publication import publish, published
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.table import Table, publish, published
+from tillhouse.sources.table import Store, Table, WriteConflict
 
 COLUMNS = {"item_id": "bigint", "done": "boolean"}
 
@@ -18,18 +20,23 @@ def items(spark, *ids, done="id % 2 = 0"):
     return numbers.where(numbers.id.isin(*ids)).selectExpr("id AS item_id", f"{done} AS done")
 
 
+def as_another_job_sees(table, name=None):
+    return Table(Store(table.spark, table.store.uri), name or table.name, COLUMNS, "done")
+
+
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, files.qualified(spark, tmp_path / "odd [name] 5%"), COLUMNS, "done")
+    return Table(Store(spark, tmp_path / "odd [name] 5%"), "items", COLUMNS, "done")
 
 
 def test_a_new_table_is_empty_and_typed_and_creating_again_changes_nothing(spark, table):
-    table.create()
+    table.store.commit(table.prepare_nothing())
+    assert table.exists()
     assert (table.read().dtypes, table.read().count()) == (list(COLUMNS.items()), 0)
     table.append(items(spark, 1))
-    before = table.version()
-    table.create()
-    assert table.version() == before
+    before = table.state()
+    table.store.commit(table.prepare_nothing())
+    assert table.state() == before
 
 
 def test_a_failed_or_uncommitted_write_is_never_seen(spark, table):
@@ -51,19 +58,39 @@ def test_a_table_can_be_replaced_from_itself_while_it_is_being_read(spark, table
     assert table.highest_id("item_id") == 2
 
 
-def test_a_replacement_of_rows_that_are_gone_is_refused(spark, table):
+@pytest.mark.parametrize("prepare", [Table.prepare, Table.prepare_replacement])
+def test_the_second_of_two_overlapping_writers_is_refused(spark, table, prepare):
     table.append(items(spark, 1))
-    overtaken = table.prepare_replacement(items(spark, 2))
-    table.replace(items(spark, 3))
-    with pytest.raises(RuntimeError, match="another job"):
-        table.commit(overtaken)
-    assert values(table.read(), "item_id") == [3]
+    overtaken = prepare(table, items(spark, 2))
+    as_another_job_sees(table).append(items(spark, 3))
+    with pytest.raises(WriteConflict, match="another job"):
+        table.store.commit(overtaken)
+    assert values(table.read(), "item_id") == [1, 3]
+
+
+def test_a_pinned_job_does_not_see_or_overwrite_what_came_after_its_start(spark, table):
+    with table.store.pinned():
+        as_another_job_sees(table).append(items(spark, 1))
+        assert table.highest_id("item_id") == 0
+        with pytest.raises(WriteConflict):
+            table.append(items(spark, 1))
+
+
+def test_simultaneous_commits_to_different_tables_all_land(table):
+    def commit_rows(name):
+        own = as_another_job_sees(table, name)
+        for number in range(15):
+            own.store.commit(own.prepare_row(item_id=number))
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(commit_rows, "abcd"))
+    assert [len(as_another_job_sees(table, name).locations()) for name in "abcd"] == [15] * 4
 
 
 def test_replacing_a_partition_leaves_the_others_files_alone(spark, table):
     table.append(items(spark, 1, 2, 3))
     finished = {name for name in table.read().inputFiles() if "done=true" in name}
-    table.commit(table.prepare_replacement(items(spark, 1, done="true"), partitions=["false"]))
+    table.store.commit(table.prepare_replacement(items(spark, 1, done="true"), ["false"]))
     assert values(table.read()) == [(1, True), (2, True)]
     assert finished < set(table.read().inputFiles())
 
@@ -83,22 +110,31 @@ def test_compacting_keeps_rows_in_their_partitions_and_leaves_large_writes(
     assert values(table.read().where("done IS NOT NULL")) == [(1, False), (2, True), (3, False)]
 
 
-def test_linked_data_is_read_in_place_and_never_changed(spark, table, tmp_path):
+def test_borrowed_rows_are_read_in_place_and_never_changed_or_copied(spark, table, tmp_path):
     outside = str(tmp_path / "outside")
     items(spark, 1, 2).union(items(spark, 7, done="NULL")).write.parquet(outside)
-    table.link(outside)
-    assert table.highest_id("item_id") == 7
-    table.commit(table.prepare_replacement(items(spark, 5), partitions=["false"]))
+    table.store.commit(table.prepare_borrowing(spark.read.parquet(outside), {"item_id": 7}))
+    table.store.commit(write := table.prepare_replacement(items(spark, 5), ["false"]))
+    assert (table.highest_id("item_id"), write.measured["size"]) == (7, 1)
     assert values(table.read()) == [(2, True), (5, False), (7, None)]
     assert values(spark.read.parquet(outside), "item_id") == [1, 2, 7]
 
 
-def test_publishing_again_replaces_the_rows(spark, tmp_path):
+def test_publishing_again_replaces_the_rows_for_any_reader(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         published(spark, tmp_path)
+    (tmp_path / "notes.txt").write_text("stays")
     publish(items(spark, 1, 2), tmp_path, partition_by="done")
     publish(items(spark, 3), tmp_path, partition_by="done")
     assert values(published(spark, tmp_path).read()) == [(3, False)]
+    assert values(spark.read.parquet(f"{tmp_path}/current"), "item_id") == [3]
+    assert (tmp_path / "notes.txt").read_text() == "stays"
+
+
+def test_publishing_leaves_a_folder_alone_that_it_did_not_make(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    with pytest.raises(FileExistsError):
+        publish(items(spark, 1), tmp_path)
 
 
 def test_scratch_removes_only_its_own_folder(spark, scratch):

@@ -1,5 +1,6 @@
 """Setting up, repairing, publishing and exchanging a warehouse."""
 
+from dataclasses import astuple
 from datetime import date
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 from tests.support import frame, measures, values
 from tillhouse.jobs import exchange, upkeep
 from tillhouse.jobs.dashboard import publish_mart, refresh_dashboard
+from tillhouse.jobs.database_transfer import transfer_between
 from tillhouse.jobs.ingest import ingest_folder
 from tillhouse.jobs.totals import daily_branch_summary
 from tillhouse.jobs.transfer import transfer
@@ -20,7 +22,7 @@ from tillhouse.sources import files
 from tillhouse.sources.database import Database, embedded_database
 from tillhouse.sources.feed_csv import write_feed_csv
 from tillhouse.sources.snapshot import DIM_MEMBERS, Snapshot
-from tillhouse.warehouse import schemas
+from tillhouse.warehouse import Warehouse, schemas
 
 
 @pytest.fixture
@@ -45,6 +47,33 @@ def test_a_rebuild_replaces_the_star_and_later_transfers_build_on_it(snapshot):
         assert values(used[name].read()) == values(fresh[name].read())
 
 
+def test_readers_never_see_half_a_rebuild(spark, snapshot, monkeypatch):
+    warehouse = sandbox(snapshot)
+    upkeep.take_over(snapshot, warehouse)
+    reader, create_new = Warehouse(spark, warehouse.store.uri), files.create_new
+    stars = [values(reader.dds.named_sales(), *FIELDS)]
+
+    def commit_and_look(*arguments):
+        done = create_new(*arguments)
+        stars.append(values(reader.dds.named_sales(), *FIELDS))
+        return done
+
+    monkeypatch.setattr(files, "create_new", commit_and_look)
+    upkeep.rebuild_star(warehouse)
+    old = with_names(snapshot["fact_sales"], snapshot.dimensions())
+    new = with_names(snapshot["nds_sales"], snapshot.lookups(), "inner")
+    assert stars == [values(old, *FIELDS), values(new, *FIELDS)]
+
+
+def test_a_repair_takes_back_flags_that_a_transfer_has_just_set(snapshot):
+    warehouse = sandbox(snapshot, *NDS)
+    transfer(warehouse)
+    warehouse["fact_sales"].replace(warehouse["fact_sales"].read().limit(0))
+    upkeep.repair_flags(warehouse)
+    flags = warehouse.nds.sales.read().select("is_transferred", "transferred_by").distinct()
+    assert values(flags) == [(False, None)]
+
+
 def test_repairs_change_only_their_own_column_and_only_once(snapshot):
     warehouse = sandbox(snapshot, *NDS, "fact_sales")
     before = values(warehouse.nds.named_sales(), "sale_id", "branch_id", *FIELDS)
@@ -91,9 +120,8 @@ def test_a_merge_rewrites_only_the_months_it_touches(spark, tmp_path):
 def test_one_month_of_the_mart_can_be_read_alone(spark, snapshot, tmp_path):
     for _ in range(2):
         mart = publish_mart(snapshot["fact_sales"], snapshot.dimensions(), tmp_path)
-    [april] = [folder for folder in mart.locations() if folder.endswith("sale_month=2024-04")]
-    assert spark.read.parquet(april).count() == 5
-    assert mart.read().count() == snapshot["fact_sales"].count()
+    assert spark.read.parquet(f"{tmp_path}/current/sale_month=2024-04").count() == 5
+    assert spark.read.parquet(mart.uri).count() == snapshot["fact_sales"].count()
 
 
 def test_the_dashboard_equals_the_reports_run_one_by_one(spark, sample_snapshot, tmp_path):
@@ -118,10 +146,11 @@ def test_an_export_replaces_the_last_and_loads_again(spark, sample_snapshot, war
     sales = with_names(sample["nds_sales"], sample.lookups(), "inner").repartition(3)
     write_feed_csv(sales, tmp_path / "export")
     whole_minutes = sales.where("endswith(sale_time, ':00') AND is_transferred")
-    [folder] = write_feed_csv(whole_minutes, tmp_path / "export").locations()
+    folder = write_feed_csv(whole_minutes, tmp_path / "export").uri
 
     exported = [path.read_text() for path in Path(files.locate(folder)[1]).glob("*.csv")]
     assert [text.split("\n")[0] for text in exported] == [",".join(HEADERS.values())] * 3
+    assert spark.read.csv(f"{tmp_path}/export/current", header=True).count() == whole_minutes.count()
     ingest_folder(folder, tmp_path / "archive", warehouse)
     assert values(warehouse.nds.named_sales(), *FIELDS) == values(whole_minutes, *FIELDS)
 
@@ -135,6 +164,31 @@ def test_the_normalized_store_survives_a_trip_through_a_database(spark, snapshot
         assert values(warehouse[name].read(), *columns) == values(snapshot[name])
 
 
+def test_a_store_in_the_classic_layout_is_imported_with_its_times(spark, snapshot, warehouse):
+    with embedded_database(spark) as database:
+        exchange.export_nds(sandbox(snapshot, *NDS), database.with_names(exchange.CLASSIC_NAMES))
+        database.execute("UPDATE Sales SET time = TIME('2:30 AM'), date = DATE('2024-03-10')")
+        exchange.import_nds(database, warehouse, exchange.CLASSIC_NAMES)
+    moments = warehouse["nds_sales"].read().select("sale_date", "sale_time").distinct()
+    assert values(moments) == [(date(2024, 3, 10), "02:30:00")]
+
+
+def test_a_transfer_between_databases_is_audited_and_can_run_again(spark, snapshot, monkeypatch):
+    with embedded_database(spark) as source, embedded_database(spark) as target:
+        exchange.export_nds(sandbox(snapshot, *NDS), source)
+        with monkeypatch.context() as patch, pytest.raises(AttributeError):
+            patch.delattr(Database, "set_true")
+            transfer_between(source, target)
+        results = [astuple(transfer_between(source, target)) for _ in range(2)]
+
+        assert results == [(2, 6, 0), (3, 0, 0)]
+        assert values(target.read("fact_sales", schemas.FACT), "sale_id") == [1, 2, 3, 4, 5, 6]
+        history = target.read("load_history", schemas.LOAD_HISTORY)
+        runs = [(1, "failed", None), (2, "success", 6), (3, "success", 0)]
+        assert values(history, "load_id", "status", "row_count") == runs
+        assert target.read("load_status", schemas.LOAD_STATUS).count() == 6
+
+
 def test_a_delivery_survives_a_task_that_runs_again_after_committing(spark, snapshot, monkeypatch):
     append, refusals = Database._append, []
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analysis.moments import Moments, measure
 from tillhouse.model import FEATURES
-from tillhouse.sources.table import local_rows
+from tillhouse.sources.rows import local_rows
 
 SCORES = ("pc1", "pc2")
 

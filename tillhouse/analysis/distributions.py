@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import is_missing
 from tillhouse.model import MEASURES
 from tillhouse.operators.ordering import cumulative_counts
+from tillhouse.sources.rows import local_rows
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.table import local_rows
 
 PERCENTILES = (5, 25, 50, 75, 95, 99)
 

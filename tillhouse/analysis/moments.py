@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.table import local_rows
+from tillhouse.sources.rows import local_rows
 
 # Tasks' results are first combined in this many groups, so that no more are ever collected.
 _GROUPS = 8

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tillhouse.analysis.seeding import Grid
 from tillhouse.model import FEATURES
 from tillhouse.operators.ordering import cumulative_counts, number_rows
+from tillhouse.sources.publication import publish, published
+from tillhouse.sources.rows import ddl, local_rows
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.table import ddl, local_rows, publish, published
 
 SEED = 42
 MOST_STEPS = 300

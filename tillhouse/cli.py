@@ -14,12 +14,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import exchange, upkeep
+from tillhouse.jobs.backfill import backfill
 from tillhouse.jobs.checkup import check_warehouse
 from tillhouse.jobs.dashboard import publish_mart, refresh_dashboard
+from tillhouse.jobs.database_transfer import transfer_between
 from tillhouse.jobs.explore import explore
 from tillhouse.jobs.fetch import fetch
 from tillhouse.jobs.ingest import ingest_folder, ingest_rows
-from tillhouse.jobs.nightly import backfill, run_nightly
+from tillhouse.jobs.nightly import DownloadsFailed, run_nightly
 from tillhouse.jobs.transfer import transfer
 from tillhouse.operators.members import stack, with_names
 from tillhouse.plans import all_queries
@@ -28,11 +30,11 @@ from tillhouse.sources.database import Database
 from tillhouse.sources.feed_csv import FeedFiles, write_feed_csv
 from tillhouse.sources.http import request_deliveries
 from tillhouse.sources.landing import LandingFolder
+from tillhouse.sources.rows import local_rows
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.synthetic import generate_feed
-from tillhouse.sources.table import local_rows
-from tillhouse.streaming.loads import drain_landing_folder, stream_landing_folder
+from tillhouse.streaming.loads import follow_store, stream_landing_folder
 from tillhouse.warehouse import Warehouse, schemas
 from tillhouse.warehouse.audit import utc_now
 
@@ -41,10 +43,11 @@ COMMANDS: dict[str, Callable] = {}
 _OPTION_HELP = {
     "archive": "folder that loaded files move to",
     "checkpoint": "folder in which the stream keeps its position",
-    "every": "trigger interval, such as '10 minutes'; without it, drain the folder and stop",
+    "every": "trigger interval, such as '10 minutes'; without it, load what waits and stop",
     "feed": "Parquet table of feed rows",
     "landing": "folder in which feed files wait",
     "name": "name of the query",
+    "names": "local JSON file that maps our table and column names to the database's, or 'classic'",
     "output": "folder to write to",
     "properties": "local JSON file with the login and other JDBC options",
     "rows": "number of rows",
@@ -52,6 +55,7 @@ _OPTION_HELP = {
     "snapshot": "folder with one Parquet table per name",
     "source": "Parquet table of deliveries or of requests, or an http(s) address",
     "strict": "fail at the first file with a faulty row instead of quarantining the row",
+    "target": "JDBC address of the database that holds the star",
     "url": "JDBC address of the database",
     "warehouse": "folder of the warehouse",
 }
@@ -72,8 +76,11 @@ def _create(spark: SparkSession, warehouse: Warehouse, snapshot: str | None = No
 
 @command("fetch")
 def _fetch(spark: SparkSession, source: str, landing: str, warehouse: Warehouse):
-    """Save the source's answers in the landing folder."""
-    return fetch(_deliveries(spark, source), landing, warehouse)
+    """Save the source's answers in the landing folder. Exits with an error if a download failed."""
+    fetched = fetch(_deliveries(spark, source), landing, warehouse)
+    _show(fetched)
+    if complaint := fetched.complaint():
+        raise SystemExit(complaint)
 
 
 @command("ingest")
@@ -103,8 +110,12 @@ def _nightly(
     warehouse: Warehouse,
     strict: bool = False,
 ):
-    """Fetch, ingest and transfer."""
-    return run_nightly(_deliveries(spark, source), landing, archive, warehouse, strict)
+    """Fetch, ingest and transfer. Exits with an error afterwards if a download failed."""
+    try:
+        return run_nightly(_deliveries(spark, source), landing, archive, warehouse, strict)
+    except DownloadsFailed as failure:
+        _show(failure.night)
+        raise SystemExit(str(failure)) from failure
 
 
 @command("backfill")
@@ -116,10 +127,13 @@ def _backfill(spark: SparkSession, feed: str, warehouse: Warehouse):
 @command("watch")
 def _watch(landing: str, warehouse: Warehouse, checkpoint: str, every: str | None = None):
     """Stream the landing folder into the normalized store."""
-    if every:
-        stream_landing_folder(landing, warehouse, checkpoint, every).awaitTermination()
-    else:
-        drain_landing_folder(landing, warehouse, checkpoint)
+    stream_landing_folder(landing, warehouse, checkpoint, every).awaitTermination()
+
+
+@command("follow")
+def _follow(warehouse: Warehouse, checkpoint: str, every: str | None = None):
+    """Stream the sales into the star as they appear in the normalized store."""
+    follow_store(warehouse, checkpoint, every).awaitTermination()
 
 
 @command("check")
@@ -156,7 +170,7 @@ def _unused_folders(warehouse: Warehouse):
 @command("dashboard")
 def _dashboard(warehouse: Warehouse, output: str):
     """Publish the dashboard's data sets and the wide sales table."""
-    star = warehouse.dds.sales.read(), warehouse.dds.members()
+    star = warehouse.dds.read()
     return refresh_dashboard(*star, output) | {"mart": publish_mart(*star, f"{output}/mart")}
 
 
@@ -177,21 +191,34 @@ def _explore_files(spark: SparkSession, landing: str, output: str):
 @command("export-csv")
 def _export_csv(warehouse: Warehouse, output: str):
     """Write the stored sales as feed files."""
-    nds = warehouse.nds
-    return write_feed_csv(with_names(nds.sales.read(), nds.members(), "inner"), output)
+    return write_feed_csv(with_names(*warehouse.nds.read(), "inner"), output)
 
 
 @command("import-nds")
-def _import_nds(warehouse: Warehouse, url: str, properties: str | None = None):
+def _import_nds(
+    warehouse: Warehouse, url: str, properties: str | None = None, names: str | None = None
+):
     """Replace the normalized store by the one in a database."""
-    exchange.import_nds(_database(warehouse.spark, url, properties), warehouse)
+    exchange.import_nds(_database(warehouse.spark, url, properties, names), warehouse)
 
 
 @command("export-star")
 def _export_star(warehouse: Warehouse, url: str, properties: str | None = None):
     """Deliver the members and facts that a database doesn't hold yet."""
-    dds, database = warehouse.dds, _database(warehouse.spark, url, properties)
-    return exchange.export_star(stack(dds.members()), dds.sales.read(), database)
+    facts, members = warehouse.dds.read()
+    return exchange.export_star(stack(members), facts, _database(warehouse.spark, url, properties))
+
+
+@command("transfer-databases")
+def _transfer_databases(
+    spark: SparkSession,
+    url: str,
+    target: str,
+    properties: str | None = None,
+    names: str = "classic",
+):
+    """Move the pending sales of the normalized store in one database into the star in another."""
+    return transfer_between(*(_database(spark, one, properties, names) for one in (url, target)))
 
 
 @command("generate")
@@ -268,5 +295,12 @@ def _deliveries(spark: SparkSession, source: str) -> DataFrame:
     return rows if "body" in rows.columns else request_deliveries(rows, Scratch(spark))
 
 
-def _database(spark: SparkSession, url: str, properties: str | None) -> Database:
-    return Database(spark, url, json.loads(Path(properties).read_text()) if properties else None)
+def _database(
+    spark: SparkSession, url: str, properties: str | None, names: str | None = None
+) -> Database:
+    mapping = exchange.CLASSIC_NAMES if names == "classic" else _json_file(names)
+    return Database(spark, url, _json_file(properties), names=mapping)
+
+
+def _json_file(path: str | None) -> dict:
+    return json.loads(Path(path).read_text()) if path else {}

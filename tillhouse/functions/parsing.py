@@ -166,12 +166,25 @@ def to_stored(field: str) -> str:
 def beyond_double(text: str, unrounded: str) -> str:
     """What must be compared besides `unrounded` to tell whether two measures are equal.
 
-    That is nothing for up to 15 significant digits, which a double always tells apart; the
-    digits of a longer number; and the text itself if it is no number or outside a double's range.
+    That is nothing for up to 15 significant digits, which a double always tells apart; the digits
+    of a longer number; sign, digits and exponent of one outside a double's range; and the text
+    itself if it is no number.
     """
     digits = f"regexp_extract(replace({text}, '.', ''), '^[ +0-]*+([1-9][0-9]{{14,}}[1-9])')"
     out_of_range = f"abs({unrounded}) NOT BETWEEN 1e-307 AND 1e308 AND {text} RLIKE '^[^eE]*[1-9]'"
     return f"""CASE
-        WHEN {unrounded} IS NULL OR {out_of_range} THEN {text}
+        WHEN {unrounded} IS NULL THEN {text}
+        WHEN {out_of_range} THEN {_scientific(text)}
         WHEN octet_length({text}) > 15 THEN {digits}
         ELSE '' END"""
+
+
+def _scientific(number: str) -> str:
+    """A number other than zero in the one spelling that its value has, such as '-.125e-400'."""
+    sign = f"if(startswith(ltrim({number}), '-'), '-', '')"
+    digits = f"trim(LEADING '0' FROM regexp_replace({number}, '[eE].*|[^0-9]', ''))"
+    shift = f"length({digits}) - length(regexp_extract({number}, '[.]([0-9]*)'))"
+    written = f"coalesce(nullif(regexp_extract({number}, '[eE]([^ ]*)'), ''), '0')"
+    exponent = f"string(try_cast({written} AS decimal(37,0)) + {shift})"
+    significant = f"trim(TRAILING '0' FROM {digits})"
+    return f"coalesce(concat({sign}, '.', {significant}, 'e', {exponent}), {number})"

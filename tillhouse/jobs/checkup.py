@@ -1,20 +1,20 @@
 """Run every check of the stored tables and of the load log on a live warehouse."""
 
 from tillhouse.model import DATE
-from tillhouse.operators.members import only
+from tillhouse.operators.members import only, with_names
 from tillhouse.quality import constraints, load_log, reconciliation
+from tillhouse.sources.publication import Publication, publish, publish_all
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.table import Table, publish, publish_all
 from tillhouse.warehouse import Warehouse
 
 
-def check_warehouse(warehouse: Warehouse, folder: str) -> dict[str, Table]:
+def check_warehouse(warehouse: Warehouse, folder: str) -> dict[str, Publication]:
     """Publish each check's findings as a table of its name under `folder`."""
-    names = ("nds_sales", "fact_sales", "load_history", "load_status")
-    tables = {name: warehouse[name].read() for name in names}
-    sales, facts, history, events = tables.values()
-    lookups, dimensions = warehouse.nds.members(), warehouse.dds.members()
-    rules = constraints.warehouse_rules(tables, lookups, dimensions)
+    with warehouse.store.pinned():
+        tables = warehouse.read_all()
+        (sales, lookups), (facts, dimensions) = warehouse.nds.read(), warehouse.dds.read()
+    history, events = tables["load_history"], tables["load_status"]
+    rules = constraints.warehouse_rules(tables)
     orphans = publish(constraints.orphans(rules), f"{folder}/orphans")
     with Scratch(warehouse.spark) as scratch:
         findings = {
@@ -22,7 +22,7 @@ def check_warehouse(warehouse: Warehouse, folder: str) -> dict[str, Table]:
             "foreign_keys": constraints.foreign_key_summary(rules, orphans.read()),
             "stranded_sales": reconciliation.stranded_sales(sales, lookups),
             "invoice_issues": reconciliation.invoice_issues(
-                warehouse.nds.named_sales(), warehouse.dds.named_sales()
+                with_names(sales, lookups), with_names(facts, dimensions)
             ),
             "daily_totals": reconciliation.daily_control_totals(
                 sales, facts, only(dimensions, DATE)

@@ -8,8 +8,8 @@ from tillhouse.concurrency import together
 from tillhouse.model import BRANCH, CITY, CUSTOMER, DATE, PAYMENT, PRODUCT_LINE, TIME
 from tillhouse.operators.members import Members, only
 from tillhouse.reports import sales
+from tillhouse.sources.publication import Publication, publish, publish_all
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.table import Table, publish, publish_all
 
 # The data sets, under the grain of the figures that they share.
 DATA_SETS = {
@@ -24,11 +24,11 @@ DATA_SETS = {
 }
 
 
-def refresh_dashboard(facts: DataFrame, dimensions: Members, folder: str) -> dict[str, Table]:
+def refresh_dashboard(facts: DataFrame, dimensions: Members, folder: str) -> dict[str, Publication]:
     """Recompute every data set into a table of its name under `folder`."""
     spark = facts.sparkSession
 
-    def refresh(grain: tuple, scratch: Scratch) -> dict[str, Table]:
+    def refresh(grain: tuple, scratch: Scratch) -> dict[str, Publication]:
         reports = DATA_SETS[grain]
         figures = sales.figures(facts, only(dimensions, *grain))
         if len(reports) > 1:
@@ -40,7 +40,7 @@ def refresh_dashboard(facts: DataFrame, dimensions: Members, folder: str) -> dic
     return {name: table for group in groups for name, table in group.items()}
 
 
-def publish_mart(facts: DataFrame, dimensions: Members, folder: str) -> Table:
+def publish_mart(facts: DataFrame, dimensions: Members, folder: str) -> Publication:
     """Publish the star as one wide table, stored by `sale_month`; undated facts have a null month.
 
     Rebalancing gives each month files of even size, however many of the sales it holds.

@@ -12,13 +12,13 @@ from tillhouse.concurrency import together
 from tillhouse.functions.parsing import to_stored
 from tillhouse.model import ARRIVAL, CATEGORIES, FEATURES, FIELDS, MEASURES
 from tillhouse.operators.cleaning import valid_rows
+from tillhouse.sources.publication import Publication, publish, publish_all
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.table import Table, publish, publish_all
 
 COUNTED_FIELDS = ("branch", "city", "product_line")
 
 
-def explore(feed: DataFrame, folder: str) -> dict[str, Table]:
+def explore(feed: DataFrame, folder: str) -> dict[str, Publication]:
     """Run the whole analysis and publish its tables under `folder`.
 
     They are `dictionaries`, `count_by_<field>`, `correlations`, `segments`, `components`, and
@@ -47,7 +47,7 @@ def explore(feed: DataFrame, folder: str) -> dict[str, Table]:
         return {"dictionaries": dictionaries} | publish_all(results, folder)
 
 
-def encode_feed(feed: DataFrame, folder: str) -> dict[str, Table]:
+def encode_feed(feed: DataFrame, folder: str) -> dict[str, Publication]:
     """Publish just the `dictionaries` and the encoded `sales` under `folder`."""
     with Scratch(feed.sparkSession) as scratch:
         sales = scratch.stage(_analysed_rows(feed))

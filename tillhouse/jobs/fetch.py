@@ -27,28 +27,39 @@ class FetchResult:
 
     load_id: int
     records_saved: int
+    requests: int
     failed_deliveries: int
+    first_failed_id: int | None
     outcomes: DataFrame = field(repr=False)
 
+    def complaint(self) -> str | None:
+        """What to tell whoever is on call, if anything."""
+        if not self.failed_deliveries:
+            return None
+        share = f"{self.failed_deliveries} of {self.requests}"
+        return f"{share} downloads failed, the first being delivery {self.first_failed_id}"
+
 
 def fetch(deliveries: DataFrame, landing_folder: str, warehouse: Warehouse) -> FetchResult:
     """Save the latest good delivery of each file name, and audit every request as a run.
 
     A failed delivery fails its own run, saves nothing, and doesn't stop the others.
     """
-    audit, ledger = warehouse.audit, warehouse["deliveries"]
-    with audit.run("fetch", task="land", first_event="fetching") as run:
+    ledger = warehouse["deliveries"]
+    with warehouse.run("fetch", task="land", first_event="fetching") as run:
         write = ledger.prepare(
             with_fresh_ids(_outcomes(deliveries), "load_id", ["delivery_id"], above=run.load_id),
             records="coalesce(sum(if(kept, row_count, 0)), 0)",
             failures="count(error_message)",
+            first_failure="min(nvl2(error_message, delivery_id, NULL))",
         )
         outcomes = ledger.read_folders(write.folders)
-        with audit.requests(outcomes):
+        with warehouse.audit.requests(outcomes):
             land(deliveries, landing_folder)
-            ledger.commit(write)
+            warehouse.store.commit(write)
         run.row_count = write.measured["records"]
-    return FetchResult(run.load_id, run.row_count, write.measured["failures"], outcomes)
+    counts = (write.measured[name] for name in ("size", "failures", "first_failure"))
+    return FetchResult(run.load_id, run.row_count, *counts, outcomes)
 
 
 def land(deliveries: DataFrame, landing_folder: str) -> LandingFolder:

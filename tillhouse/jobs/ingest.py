@@ -50,12 +50,13 @@ def ingest_rows(
     warehouse: Warehouse,
     strict: bool = False,
     after_step: StepListener = ignore_step,
+    task: str = "load",
 ) -> IngestResult:
     """Load rows of `file_name`, `line_no` and the 17 fields as text, as one audited run.
 
     A `strict` load has no quarantine: it raises `BadFeedFile` at the first file with a fault.
     """
-    with warehouse.audit.run("ingest") as run, Scratch(warehouse.spark) as scratch:
+    with warehouse.run("ingest", task) as run, Scratch(warehouse.spark) as scratch:
         after_step("opened")
         batch = Batch(feed, scratch, strict=strict)
         result = batch.load(warehouse, run, after_step)
@@ -72,7 +73,7 @@ def ingest_folder(
 ) -> IngestResult:
     """Load the files that wait in the landing folder, and then move them to the archive."""
     landing = LandingFolder(warehouse.spark, landing_folder)
-    with warehouse.audit.run("ingest") as run, Scratch(warehouse.spark) as scratch:
+    with warehouse.run("ingest") as run, Scratch(warehouse.spark) as scratch:
         after_step("opened")
         waiting = FeedFiles.waiting_in(landing, scratch)
         batch = Batch(waiting.records(), scratch, waiting.names, strict)
@@ -151,7 +152,7 @@ class Batch:
                 partial(self._quarantine_faults, warehouse, run),
             ],
         )
-        warehouse["loaded_files"].commit(file_counts)
+        warehouse.store.commit(file_counts)
         after_step("files")
         run.row_count = file_counts.measured["offered"]
         return IngestResult(run.load_id, self._size, run.row_count, inserted)
@@ -165,12 +166,10 @@ class Batch:
         valid = self._rows.where("verdict = 'valid'").selectExpr(*ARRIVAL, *FIELDS)
         lookups = nds.add_members(valid, self._scratch)
         after_step("lookups")
-        unseen = nds.unseen_sales(valid, self._size, order=ARRIVAL)
-        inserted = nds.sales.append(
-            with_keys(cleaning.stored_form(unseen), lookups).selectExpr(
-                "*", "false AS is_transferred", f"{run.load_id}L AS load_id"
-            )
-        )
+        unseen = nds.unseen_sales(valid, order=ARRIVAL)
+        unflagged = "false AS is_transferred", "NULL AS transferred_by"
+        sales = with_keys(cleaning.stored_form(unseen), lookups)
+        inserted = nds.sales.append(sales.selectExpr("*", *unflagged, f"{run.load_id}L AS load_id"))
         after_step("sales")
         return inserted
 

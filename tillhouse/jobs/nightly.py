@@ -1,19 +1,14 @@
-"""The nightly job, and catching up on nights that were missed."""
+"""The nightly job."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
-from decimal import Decimal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.jobs import StepListener, ignore_step
 from tillhouse.jobs.fetch import FetchResult, fetch
-from tillhouse.jobs.ingest import IngestResult, ingest_folder, ingest_rows
+from tillhouse.jobs.ingest import IngestResult, ingest_folder
 from tillhouse.jobs.transfer import TransferResult, transfer
-from tillhouse.sources.scratch import Scratch
 from tillhouse.warehouse import Warehouse
 
 
@@ -25,13 +20,21 @@ class NightlyResult:
 
 
 class StageFailed(RuntimeError):
-    """A stage of the nightly job failed, so the later ones didn't start."""
+    """A stage of the nightly job failed."""
 
-    def __init__(self, stage: str, error: Exception):
-        super().__init__(f"the {stage} stage failed: {error}")
+    def __init__(self, stage: str, reason: object):
+        super().__init__(f"the {stage} stage failed: {reason}")
         self.stage = stage
 
 
+class DownloadsFailed(StageFailed):
+    """Some requests failed. All stages ran nonetheless, and `night` says what they did."""
+
+    def __init__(self, night: NightlyResult):
+        super().__init__("fetch", night.fetch.complaint())
+        self.night = night
+
+
 def run_nightly(
     deliveries: DataFrame,
     landing_folder: str,
@@ -42,72 +45,30 @@ def run_nightly(
 ) -> NightlyResult:
     """Fetch, ingest and transfer, each as an audited run.
 
-    A failed stage is recorded, passed to `on_failure` for alerting, and raised.
+    A stage that breaks stops the night. Failed downloads don't: they are reported once the good
+    files have reached the star. Either failure is passed to `on_failure` for alerting, and raised.
     """
 
+    def alerted(failure: StageFailed) -> StageFailed:
+        if on_failure:
+            on_failure(failure)
+        return failure
+
     @contextmanager
     def stage(name: str) -> Iterator[None]:
         try:
             yield
         except Exception as error:
-            failure = StageFailed(name, error)
-            if on_failure:
-                on_failure(failure)
-            raise failure from error
+            raise alerted(StageFailed(name, error)) from error
 
     with stage("fetch"):
         fetched = fetch(deliveries, landing_folder, warehouse)
     with stage("ingest"):
         ingested = ingest_folder(landing_folder, archive_folder, warehouse, strict)
     with stage("transfer"):
-        transferred = transfer(warehouse)
-    warehouse.compact()
-    return NightlyResult(fetched, ingested, transferred)
-
-
-def backfill(
-    feed: DataFrame, warehouse: Warehouse, after_step: StepListener = ignore_step
-) -> DataFrame:
-    """Run one ingest and one transfer per day of `landed_at`, and report what each day added.
-
-    A finished day is noted and skipped when a stopped backfill is resumed, unless it has gained
-    rows. The day that was cut short runs again and reports what that second attempt added.
-    """
-    report, facts = warehouse["backfilled_nights"], warehouse.dds.sales
-    finished = {(night.run_date, night.rows_read) for night in report.read().collect()}
-    fact_count, fact_total = _count_and_total(facts.read())
-    with Scratch(warehouse.spark) as scratch:
-        for day, size, rows in split_by_day(feed, "landed_at", scratch):
-            if (day, size) in finished:
-                continue
-            ingested = ingest_rows(rows, warehouse, after_step=after_step)
-            transferred = transfer(warehouse, after_step=after_step)
-            added = _count_and_total(facts.read().where(F.col("load_id") == transferred.load_id))
-            fact_count, fact_total = fact_count + added[0], fact_total + added[1]
-            night = report.prepare_row(
-                run_date=day,
-                rows_read=ingested.rows_read,
-                sales_inserted=ingested.sales_inserted,
-                rows_transferred=transferred.rows_transferred,
-                facts_inserted=transferred.facts_inserted,
-                fact_count=fact_count,
-                fact_total=fact_total,
-            )
-            report.commit(night)
-    return report.read()
-
-
-def split_by_day(
-    rows: DataFrame, timestamp: str, scratch: Scratch
-) -> Iterator[tuple[date, int, DataFrame]]:
-    """Each calendar day of a timestamp column, in order, with its row count and its rows.
-
-    The rows are laid out by day once, so that a day's job doesn't scan the others.
-    """
-    by_day = scratch.stage(rows.selectExpr("*", f"date({timestamp}) AS day"), partition_by="day")
-    for day, size in sorted(by_day.groupBy("day").count().collect()):
-        yield day, size, by_day.where(F.col("day") == day).drop("day")
-
-
-def _count_and_total(facts: DataFrame) -> tuple[int, Decimal]:
-    return tuple(facts.selectExpr("count(*)", "coalesce(sum(total), 0)").first())
+        night = NightlyResult(fetched, ingested, transfer(warehouse))
+    with stage("compaction"):
+        warehouse.compact()
+    if fetched.failed_deliveries:
+        raise alerted(DownloadsFailed(night))
+    return night

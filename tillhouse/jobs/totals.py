@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import hour_start, year_month
-from tillhouse.sources import files
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.table import Table
+from tillhouse.sources.table import Store, Table
 
 # A stored column: its type, and the SQL that computes it from sales.
 Definition = tuple[str, str]
@@ -37,18 +36,20 @@ class RunningTotals:
         self._shown = [*keys, *sums]
         columns = {name: sql_type for name, (sql_type, _) in {**self._keys, **sums}.items()}
         columns |= {"first_increment": "string", "last_increment": "string"}
-        self.table = Table(spark, files.qualified(spark, folder), columns, "sale_month")
+        self._store = Store(spark, folder)
+        self.table = Table(self._store, "sums", columns, "sale_month")
+        self._increments = Table(self._store, "increments", {"name": "string"})
 
     def read(self) -> DataFrame:
         return self.table.read().select(*self._shown)
 
     def merge(self, sales: DataFrame, increment: str) -> bool:
         """Add named sales, however old. Returns false, adding nothing, for a known increment."""
-        if increment in self.table.version().labels:
-            return False
         keys = (F.expr(f"{sql} AS {name}") for name, (_, sql) in self._keys.items())
         sums = (F.expr(f"{sql} AS {name}") for name, (_, sql) in self._sums.items())
-        with Scratch(self.table.spark) as scratch:
+        with self._store.pinned(), Scratch(self.table.spark) as scratch:
+            if not self._increments.read().where(F.col("name") == increment).isEmpty():
+                return False
             added, seen = scratch.stage_measured(
                 sales.groupBy(*keys).agg(*sums), months="collect_set(sale_month)"
             )
@@ -66,7 +67,9 @@ class RunningTotals:
                 )
                 .hint("rebalance", "sale_month")
             )
-            self.table.commit(self.table.prepare_replacement(merged, seen["months"]), increment)
+            months = self.table.prepare_replacement(merged, seen["months"])
+            self._store.commit(months, self._increments.prepare_row(name=increment))
+        self._increments.compact(most_small_writes=64)
         return True
 
     def effect_of(self, increment: str) -> DataFrame:

@@ -16,25 +16,18 @@ from tillhouse.sources.snapshot import Snapshot
 from tillhouse.warehouse import Warehouse, schemas
 from tillhouse.warehouse.layout import as_stored, without_lineage
 
-_TAKEN_OVER = "taken over"
-
 
 def take_over(snapshot: Snapshot, warehouse: Warehouse) -> None:
     """Create the missing tables and copy a snapshot's rows into them, ids included.
 
-    A table takes over a snapshot only once, so a rerun only finishes what was left.
+    A table takes over a snapshot only while it is empty, so a rerun only finishes what was left.
     """
     warehouse.create_tables()
-    sources = {f"dim_{d.name}": as_stored(d, rows) for d, rows in snapshot.dimensions().items()}
-    for name in (*schemas.LAYERS["nds"], "fact_sales", *schemas.LAYERS["audit"]):
-        sources[name] = without_lineage(snapshot[name])
-
-    def copy(name: str) -> None:
-        table = warehouse[name]
-        if _TAKEN_OVER not in table.version().labels:
-            table.commit(table.prepare(sources[name]), _TAKEN_OVER)
-
-    together(warehouse.spark, (partial(copy, name) for name in sources))
+    for layer in schemas.LAYERS.values():
+        empty = [warehouse[name] for name in layer if not warehouse[name].locations()]
+        copies = (partial(t.prepare, without_lineage(snapshot.stored(t.name))) for t in empty)
+        if empty:
+            empty[0].store.commit(*together(warehouse.spark, copies))
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
@@ -58,11 +51,11 @@ def rebuild_star(warehouse: Warehouse) -> None:
     """Replace the star by one built from every sale whose keys are found, whatever its flag.
 
     Members and facts are numbered from 1 in sorted order, so equal stores give equal stars. All
-    eight tables are written before the first is switched over.
+    eight tables switch over in one step, so a reader sees the old star or the new one.
     """
-    nds, dds = warehouse.nds, warehouse.dds
-    sales = with_names(nds.sales.read(), nds.members(), "inner").selectExpr(*FIELDS)
-    with Scratch(warehouse.spark) as scratch:
+    dds = warehouse.dds
+    with warehouse.store.pinned(), Scratch(warehouse.spark) as scratch:
+        sales = with_names(*warehouse.nds.read(), "inner").selectExpr(*FIELDS)
         facts = number_rows(sales, "sale_id", ["invoice_id"], scratch)
         members = number_rows(
             used_members(facts, DIMENSIONS).distinct(),
@@ -78,8 +71,7 @@ def rebuild_star(warehouse: Warehouse) -> None:
             warehouse.spark,
             (partial(table.prepare_replacement, rows) for table, rows in contents.items()),
         )
-    for table, write in zip(contents, writes, strict=True):
-        table.commit(write)
+        warehouse.store.commit(*writes)
 
 
 def repair_flags(warehouse: Warehouse) -> None:
@@ -87,19 +79,21 @@ def repair_flags(warehouse: Warehouse) -> None:
 
     Only ids are shuffled to find the wrong flags, and nothing is written if there are none.
     """
-    store = warehouse.nds.sales
-    sales = store.read()
-    in_star = warehouse.dds.sales.read().selectExpr("invoice_id", "true AS has_fact").distinct()
-    wrong = (
-        sales.join(in_star, "invoice_id", "left")
-        .fillna({"has_fact": False})
-        .where("NOT is_transferred <=> has_fact")
-    )
-    with Scratch(warehouse.spark) as scratch:
+    with warehouse.store.pinned(), Scratch(warehouse.spark) as scratch:
+        sales = warehouse.nds.sales.read()
+        in_star = warehouse.dds.sales.read().selectExpr("invoice_id", "true AS has_fact").distinct()
+        wrong = (
+            sales.join(in_star, "invoice_id", "left")
+            .fillna({"has_fact": False})
+            .where("NOT is_transferred <=> has_fact")
+        )
         repairs, size = scratch.stage_counted(wrong.select("sale_id", "has_fact"))
         if size:
             flag = F.coalesce("has_fact", "is_transferred")
-            store.replace(sales.join(repairs, "sale_id", "left").withColumn("is_transferred", flag))
+            repaired = sales.join(repairs, "sale_id", "left").withColumns(
+                {"is_transferred": flag, "transferred_by": F.when(flag, F.col("transferred_by"))}
+            )
+            warehouse.nds.sales.replace(repaired)
 
 
 def append_customer_classes(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -125,18 +119,17 @@ def append_customer_classes(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def compact_customers(warehouse: Warehouse) -> None:
-    """Keep only the lowest id of each customer class, and point all sales at it.
-
-    The sales are switched first, so that a stop in between leaves no sale without its class.
-    """
-    store, table = warehouse.nds.sales, warehouse.nds.member_tables[CUSTOMER]
-    customers, pair = table.read(), list(CUSTOMER.fields)
-    with Scratch(warehouse.spark) as scratch:
+    """Keep only the lowest id of each customer class and point all sales at it, in one step."""
+    sales, table = warehouse.nds.sales, warehouse.nds.member_tables[CUSTOMER]
+    with warehouse.store.pinned(), Scratch(warehouse.spark) as scratch:
+        customers, pair = table.read(), list(CUSTOMER.fields)
         kept = scratch.stage(customers.groupBy(*pair).agg(F.min("customer_id").alias("kept_id")))
         moves, size = scratch.stage_counted(
             customers.join(kept, pair).where("customer_id != kept_id").drop(*pair)
         )
         if size:
-            moved = store.read().join(moves, "customer_id", "left")
-            store.replace(moved.withColumn("customer_id", F.coalesce("kept_id", "customer_id")))
-            table.replace(kept.withColumnRenamed("kept_id", "customer_id"))
+            moved = sales.read().join(moves, "customer_id", "left")
+            moved = moved.withColumn("customer_id", F.coalesce("kept_id", "customer_id"))
+            classes = kept.withColumnRenamed("kept_id", "customer_id")
+            writes = sales.prepare_replacement(moved), table.prepare_replacement(classes)
+            warehouse.store.commit(*writes)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import parsing
 from tillhouse.model import ARRIVAL, FIELDS, MEASURES
-from tillhouse.operators.keys import first_per_key
 
 # A column that sources of CSV records add: 'incomplete' or 'long_record' where a record doesn't
 # fit its header, otherwise null.
@@ -19,6 +18,8 @@ LAYOUT_PROBLEM = "layout_problem"
 
 REASONS_TYPE = "array<struct<field_name:string,reason:string>>"
 
+_IDENTITY = ("identity_high", "identity_low")
+
 
 def with_verdict(rows: DataFrame) -> DataFrame:
     """Add `verdict`: 'valid', 'incomplete' or 'faulty'."""
@@ -47,20 +48,23 @@ def stored_form(valid: DataFrame) -> DataFrame:
     return valid.selectExpr(*(f"{parsing.to_stored(name)} AS {name}" for name in valid.columns))
 
 
-def count_copies(judged: DataFrame) -> DataFrame:
-    """Each original's file, invoice and verdict; `repeats` counts it and its copies."""
-    rows, identity = _with_identity(judged, is_valid="verdict = 'valid'")
-    counts = rows.groupBy(*identity, "verdict").agg(F.count("*").alias("repeats"))
-    return counts.select("file_name", "invoice_id", "verdict", "repeats")
+def count_copies(judged: DataFrame, *per: str) -> DataFrame:
+    """Each original's file, verdict and `per` fields; `repeats` counts it and its copies.
+
+    Incomplete rows have no copies, and are counted together.
+    """
+    rows = _with_identity(judged, is_valid="verdict = 'valid'")
+    identity = (F.expr(f"if(verdict = 'incomplete', NULL, {name})") for name in _IDENTITY)
+    kept = ["file_name", *per, "verdict"]
+    return rows.groupBy(*kept, *identity).agg(F.count("*").alias("repeats")).select(*kept, "repeats")
 
 
 def clean(rows: DataFrame) -> DataFrame:
     """The valid rows that aren't copies, in stored form."""
-    valid, identity = _with_identity(valid_rows(rows), is_valid="true")
-    # A leading hash lets the sort behind the aggregation tell most rows apart by one number.
-    hashed = valid.withColumn("_hash", F.xxhash64("file_name", "invoice_id", "total_value"))
-    originals = first_per_key(hashed, ["_hash", *identity], ["line_no"])
-    return stored_form(originals.selectExpr(*ARRIVAL, *FIELDS))
+    valid = _with_identity(valid_rows(rows), is_valid="true")
+    sales = stored_form(valid.select(*ARRIVAL, *FIELDS, *_IDENTITY))
+    originals = sales.groupBy("file_name", *FIELDS, *_IDENTITY)
+    return originals.agg(F.min("line_no").alias("line_no")).select(*ARRIVAL, *FIELDS)
 
 
 def with_reasons(rejected: DataFrame) -> DataFrame:
@@ -75,8 +79,8 @@ def with_reasons(rejected: DataFrame) -> DataFrame:
     )
 
 
-def _with_identity(rows: DataFrame, is_valid: str) -> tuple[DataFrame, list[str]]:
-    """Add the measures' values, and name the columns in which a copy equals its original."""
+def _with_identity(rows: DataFrame, is_valid: str) -> DataFrame:
+    """Add a 128-bit digest of what a copy shares with its original, to be shuffled in its place."""
     values = {
         f"{name}_value": f"if({is_valid} OR {parsing.is_number(name)}, double({name}), NULL)"
         for name in MEASURES
@@ -84,7 +88,8 @@ def _with_identity(rows: DataFrame, is_valid: str) -> tuple[DataFrame, list[str]
     rests = {f"{name}_rest": parsing.beyond_double(name, f"{name}_value") for name in MEASURES}
     for added in (values, rests):
         rows = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in added.items()))
-    return rows, ["file_name", *(f for f in FIELDS if f not in MEASURES), *values, *rests]
+    shared = ", ".join([*(f for f in FIELDS if f not in MEASURES), *values, *rests])
+    return rows.selectExpr("*", *(f"xxhash64('{name}', {shared}) AS {name}" for name in _IDENTITY))
 
 
 def _any_fault(fields: Iterable[str]) -> str:

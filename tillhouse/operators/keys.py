@@ -5,10 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most 64-bit words in the Bloom filter of a batch's keys: about 200 MB once broadcast. At 4
-# keys per word it lets 0.5% of other keys pass, and at 16 about 17%; fuller, it doesn't pay.
-FILTER_WORDS = 2**22
-FILTERED_BATCH_LIMIT = 16 * FILTER_WORDS
+from tillhouse.session import shuffle_partitions
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -21,36 +18,15 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*key).agg(first).selectExpr(*key, "first.*")
 
 
-def possible_matches(stored: DataFrame, key: str, batch: DataFrame, batch_size: int) -> DataFrame:
-    """All stored rows whose key is among the batch's `batch_size` rows, and a few others.
-
-    The store is far larger than a batch. A Bloom filter of the batch's keys discards nearly all
-    stored rows while they are scanned, so that an exact join has only the rest to shuffle. A batch
-    too large for the filter gets every stored row.
-    """
-    if batch_size > FILTERED_BATCH_LIMIT:
-        return stored
-    words = min(batch_size // 4 + 1, FILTER_WORDS)
-    bloom = _with_bits(batch, key, words).groupBy("_word").agg(F.bit_or("_bits").alias("_seen"))
-    probed = _with_bits(stored, key, words).join(F.broadcast(bloom), "_word")
-    return probed.where("_bits & _seen = _bits").selectExpr(*stored.columns)
-
-
 def with_fresh_ids(rows: DataFrame, name: str, key: Sequence[str], above: int) -> DataFrame:
     """Give rows with a unique `key` distinct ids greater than `above`.
 
-    Of n partitions, the ith takes every nth id from i on, in key order. That leaves gaps but needs
-    neither a count nor a shuffle, and a retried task hands out the same ids again.
+    Where a shuffle has n partitions, the ith takes every nth id from i on, in key order; any
+    further partitions do the same in ranges far above. That leaves gaps but needs neither a count
+    nor a shuffle, keeps every task, and a retried task hands out the same ids again.
     """
-    stride = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    row_in_partition = f"monotonically_increasing_id() % {2**33}"
-    fresh_id = f"{above + 1}L + spark_partition_id() + {stride}L * ({row_in_partition})"
-    return rows.sortWithinPartitions(*key).coalesce(stride).withColumn(name, F.expr(fresh_id))
-
-
-def _with_bits(rows: DataFrame, key: str, words: int) -> DataFrame:
-    """Add the word of the filter that each key falls in, and its four bits there."""
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))" for n in range(4))
-    return rows.selectExpr("*", f"xxhash64({key}) AS _hash").selectExpr(
-        "*", f"shiftrightunsigned(_hash, 24) % {words} AS _word", f"{bits} AS _bits"
-    )
+    stride, most_rows = shuffle_partitions(rows.sparkSession), 2**33
+    row = f"monotonically_increasing_id() % {most_rows}"
+    step = f"spark_partition_id() DIV {stride} * {most_rows} + {row}"
+    fresh_id = f"{above + 1}L + spark_partition_id() % {stride} + {stride} * ({step})"
+    return rows.sortWithinPartitions(*key).withColumn(name, F.expr(fresh_id))

@@ -10,9 +10,9 @@ from tillhouse.jobs import explore
 from tillhouse.model import ARRIVAL, BRANCH, CATEGORIES, CUSTOMER, FEATURES, PRODUCT_LINE
 from tillhouse.operators.cleaning import valid_rows
 from tillhouse.operators.members import with_names
+from tillhouse.sources.publication import publish
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.snapshot import Snapshot
-from tillhouse.sources.table import publish
 
 
 def explore_sales_feed(spark: SparkSession, snapshot_folder: str) -> DataFrame:

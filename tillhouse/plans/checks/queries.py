@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.model import DATE
 from tillhouse.operators.members import with_names
 from tillhouse.quality import constraints, reconciliation
+from tillhouse.sources.publication import publish
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.snapshot import Snapshot
-from tillhouse.sources.table import publish
 
 
 def check_foreign_keys(spark: SparkSession, snapshot_folder: str) -> DataFrame:
@@ -51,4 +51,4 @@ def recompute_sale_measures(spark: SparkSession, snapshot_folder: str) -> DataFr
 
 
 def _rules(snapshot: Snapshot) -> list[constraints.Constrained]:
-    return constraints.warehouse_rules(snapshot, snapshot.lookups(), snapshot.dimensions())
+    return constraints.warehouse_rules(snapshot.read_all())

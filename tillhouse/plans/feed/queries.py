@@ -7,9 +7,9 @@ from tillhouse.operators import cleaning
 from tillhouse.operators.members import with_names
 from tillhouse.quality import feed
 from tillhouse.sources.feed_csv import FeedFiles
+from tillhouse.sources.publication import publish
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.snapshot import Snapshot
-from tillhouse.sources.table import publish
 
 
 def scan_landing_folder(spark: SparkSession, snapshot_folder: str) -> DataFrame:

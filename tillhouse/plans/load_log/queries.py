@@ -28,6 +28,11 @@ def load_retry_chains(spark: SparkSession, snapshot_folder: str) -> DataFrame:
     return load_log.retry_chains(Snapshot(spark, snapshot_folder)["load_history"], Scratch(spark))
 
 
+def nightly_chain_outcomes(spark: SparkSession, snapshot_folder: str) -> DataFrame:
+    """Per feed and night, whether its three stages succeeded in order, or where it stopped."""
+    return load_log.night_outcomes(Snapshot(spark, snapshot_folder)["load_history"], Scratch(spark))
+
+
 def overdue_loads(spark: SparkSession, snapshot_folder: str) -> DataFrame:
     """The runs that took, or have been open for, more than an hour."""
     return load_log.overdue_runs(Snapshot(spark, snapshot_folder)["load_history"])

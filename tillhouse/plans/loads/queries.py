@@ -7,19 +7,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import together
 from tillhouse.jobs import exchange, upkeep
+from tillhouse.jobs.backfill import backfill, split_by_day
+from tillhouse.jobs.database_transfer import transfer_between
 from tillhouse.jobs.fetch import fetch, land, latest_good
 from tillhouse.jobs.ingest import BadFeedFile, file_report, ingest_folder, ingest_rows
-from tillhouse.jobs.nightly import backfill, run_nightly, split_by_day
+from tillhouse.jobs.nightly import DownloadsFailed, NightlyResult, run_nightly
 from tillhouse.jobs.transfer import transfer
-from tillhouse.model import BRANCH, FIELDS
+from tillhouse.model import BRANCH, DIMENSIONS, FIELDS
 from tillhouse.plans.sandbox import AUDIT, DDS, NDS, sandbox, stop_after
 from tillhouse.reports.sales import member_totals
 from tillhouse.sources.database import Database, embedded_database
 from tillhouse.sources.landing import archive_name
+from tillhouse.sources.rows import local_rows
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.snapshot import DIM_MEMBERS, Snapshot
-from tillhouse.sources.table import local_rows
 from tillhouse.warehouse import schemas
 
 
@@ -63,7 +66,7 @@ def nightly_etl_end_to_end(spark: SparkSession, snapshot_folder: str) -> DataFra
     """Fetch, ingest and transfer; the added facts, from tonight's 'feed' or from the 'backlog'."""
     snapshot, scratch = Snapshot(spark, snapshot_folder), Scratch(spark)
     warehouse = sandbox(snapshot, *NDS, *DDS)
-    night = run_nightly(
+    night, _ = _night(
         snapshot["feed_files"], scratch.folder("landing"), scratch.folder("archive"), warehouse
     )
     ingested = warehouse.nds.sales.read().where(F.col("load_id") == night.ingest.load_id)
@@ -75,6 +78,21 @@ def nightly_etl_end_to_end(spark: SparkSession, snapshot_folder: str) -> DataFra
     )
 
 
+def alert_failed_downloads(spark: SparkSession, snapshot_folder: str) -> DataFrame:
+    """Run the nightly job for each day of the deliveries; what its caller learns each night."""
+    snapshot, scratch = Snapshot(spark, snapshot_folder), Scratch(spark)
+    places = scratch.folder("landing"), scratch.folder("archive"), sandbox(snapshot)
+    reports = []
+    for day, deliveries in split_by_day(snapshot["feed_files"], "fetched_at", scratch):
+        alerts = []
+        night, outcome = _night(deliveries, *places, on_failure=alerts.append)
+        requests = night.fetch.requests, night.fetch.failed_deliveries, night.fetch.first_failed_id
+        reports.append((day, *requests, outcome, len(alerts), night.transfer.facts_inserted))
+    columns = """run_date date, request_count bigint, failed_count bigint, first_failed_id bigint,
+        outcome string, alert_count int, facts_inserted bigint"""
+    return local_rows(spark, reports, columns)
+
+
 def create_warehouse_tables(spark: SparkSession, snapshot_folder: str) -> DataFrame:
     """Create the 16 tables, fill them and create them again; each one's rows and highest id."""
     snapshot = Snapshot(spark, snapshot_folder)
@@ -155,7 +173,7 @@ def ingest_new_files_and_archive(spark: SparkSession, snapshot_folder: str) -> D
     warehouse, deliveries = sandbox(snapshot), snapshot["feed_files"]
     landing, archive = scratch.folder("landing"), scratch.folder("archive")
     runs = []
-    for day, _, delivered in split_by_day(deliveries, "fetched_at", scratch):
+    for day, delivered in split_by_day(deliveries, "fetched_at", scratch):
         land(delivered, landing)
         runs.append((ingest_folder(landing, archive, warehouse).load_id, day))
     landed = latest_good(deliveries.selectExpr("*", "date(fetched_at) AS run_date"), "run_date")
@@ -246,6 +264,47 @@ def export_facts_to_database(
         return Scratch(spark).stage(member_totals(*held))
 
 
+def transfer_between_databases(
+    spark: SparkSession,
+    snapshot_folder: str,
+    source: Database | None = None,
+    target: Database | None = None,
+) -> DataFrame:
+    """Put both layers in databases of the classic layout and transfer there; the target's facts."""
+    snapshot = Snapshot(spark, snapshot_folder)
+    with _given_or_embedded(spark, source) as source, _given_or_embedded(spark, target) as target:
+        source, target = (one.with_names(exchange.CLASSIC_NAMES) for one in (source, target))
+        fillings = (
+            partial(exchange.export_layer, {name: snapshot.stored(name) for name in layer}, database)
+            for layer, database in ((NDS, source), (DDS, target))
+        )
+        together(spark, fillings)
+        last_old = target.highest_id("fact_sales", "sale_id")
+        transfer_between(source, target)
+
+        facts, attributes = target.read("fact_sales", schemas.FACT), []
+        for dimension in DIMENSIONS:
+            name = f"dim_{dimension.name}"
+            _, *columns = exchange.STAR_TABLES[name]
+            attributes += columns[len(dimension.columns) :]
+            members = target.read(name, exchange.STAR_TABLES[name])
+            named = members.withColumnsRenamed(dict(zip(dimension.columns, dimension.fields)))
+            facts = facts.join(named, dimension.key, "left")
+        flags = source.read("nds_sales", schemas.SALE).select("invoice_id", "is_transferred")
+        result = facts.join(flags, "invoice_id", "left").selectExpr(
+            *FIELDS, *attributes, f"sale_id > {last_old} AS is_new", "is_transferred"
+        )
+        return Scratch(spark).stage(result)
+
+
+def _night(*arguments, **options) -> tuple[NightlyResult, str]:
+    """Run the nightly job as a scheduler would: what it did, and 'success' or 'failed'."""
+    try:
+        return run_nightly(*arguments, **options), "success"
+    except DownloadsFailed as failure:
+        return failure.night, "failed"
+
+
 @contextmanager
 def _given_or_embedded(spark: SparkSession, database: Database | None) -> Iterator[Database]:
     if database:

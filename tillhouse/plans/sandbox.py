@@ -2,19 +2,18 @@
 
 from collections.abc import Callable
 from contextlib import suppress
-from functools import partial
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.concurrency import together
-from tillhouse.model import DIMENSIONS
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.snapshot import Snapshot
 from tillhouse.warehouse import Warehouse, schemas
-from tillhouse.warehouse.layout import as_stored
+from tillhouse.warehouse.layout import without_lineage
 
 NDS, DDS, AUDIT = (tuple(schemas.LAYERS[layer]) for layer in ("nds", "dds", "audit"))
 
-_DIMENSION_TABLES = {f"dim_{dimension.name}": dimension for dimension in DIMENSIONS}
-
 
 class PlannedStop(RuntimeError):
     """Ends a load in a rehearsal."""
@@ -23,17 +22,19 @@ class PlannedStop(RuntimeError):
 def sandbox(snapshot: Snapshot, *tables: str) -> Warehouse:
     """A new warehouse in which the named tables start with the snapshot's rows.
 
-    Only the dimensions are copied. The other tables are linked, however large they are.
+    Nothing is copied, however large the tables are. One pass finds their highest ids.
     """
     warehouse = Warehouse(snapshot.spark, Scratch(snapshot.spark).folder("warehouse"))
-
-    def fill(name: str) -> None:
-        if dimension := _DIMENSION_TABLES.get(name):
-            warehouse[name].append(as_stored(dimension, snapshot.dimensions(dimension)[dimension]))
-        else:
-            warehouse[name].link(snapshot.uri(name))
-
-    together(snapshot.spark, (partial(fill, name) for name in tables))
+    if not tables:
+        return warehouse
+    rows = {name: without_lineage(snapshot.stored(name)) for name in tables}
+    ids = (rows[name].selectExpr(f"'{name}' AS name", *warehouse[name].ids) for name in tables)
+    ids = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), ids)
+    highest = ids.groupBy("name").agg(*(F.expr(f"max({c}) AS {c}") for c in ids.columns[1:]))
+    highest = {row.name: row.asDict() for row in highest.collect()}
+    for name in tables:
+        table = warehouse[name]
+        table.store.commit(table.prepare_borrowing(rows[name], highest.get(name, {})))
     return warehouse
 
 

@@ -11,9 +11,9 @@ from tillhouse.jobs.totals import hourly_branch_revenue
 from tillhouse.model import ARRIVAL, BRANCH, FIELDS
 from tillhouse.plans.sandbox import DDS, NDS, sandbox
 from tillhouse.sources.landing import is_loadable
+from tillhouse.sources.publication import published
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.snapshot import Snapshot
-from tillhouse.sources.table import published
 from tillhouse.streaming import loads, monitors
 from tillhouse.streaming.replay import WAVES, replay, waves_in_any_order, waves_of_whole_files
 
@@ -76,4 +76,4 @@ def stream_open_load_runs(spark: SparkSession, snapshot_folder: str) -> DataFram
     waves = waves_in_any_order(Snapshot(spark, snapshot_folder)["load_status"], "load_status_id")
     with Scratch(spark) as scratch:
         replay(waves, partial(monitors.stream_open_runs, folder=folder), scratch)
-    return published(spark, folder).read()
+    return monitors.open_runs(spark, folder).read()

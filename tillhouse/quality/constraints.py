@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.model import CUSTOMER, MEASURES, TEXT_LIMITS, Dimension
-from tillhouse.operators.members import Members
+from tillhouse.model import DIMENSIONS, LOOKUPS, MEASURES, TEXT_LIMITS, Dimension
+
+_WEEKDAY_LIMIT = 10
 
 
 @dataclass(frozen=True)
@@ -26,37 +27,37 @@ class Constrained:
     parents: Mapping[str, DataFrame] = field(default_factory=dict)
 
 
-def warehouse_rules(
-    tables: Mapping[str, DataFrame], lookups: Members, dimensions: Members
-) -> list[Constrained]:
-    """The rules of all 16 tables. `tables` gives the sales, the facts and the audit log by name."""
+def warehouse_rules(tables: Mapping[str, DataFrame]) -> list[Constrained]:
+    """The rules of all 16 tables, which `tables` gives by name."""
 
-    def members(prefix: str, dimension: Dimension, rows: DataFrame) -> Constrained:
-        stored = dict(zip(dimension.fields, dimension.columns, strict=True))
-        may_repeat = (prefix, dimension) == ("nds", CUSTOMER)
+    def members(prefix: str, dimension: Dimension) -> Constrained:
+        name = f"{prefix}_{dimension.name}"
+        _, *columns = tables[name].columns
+        limits = dict(zip(dimension.columns, map(TEXT_LIMITS.get, dimension.fields), strict=True))
+        limits["day_of_week"] = _WEEKDAY_LIMIT
         return Constrained(
-            f"{prefix}_{dimension.name}",
-            rows.withColumnsRenamed(stored),
-            required=dimension.columns,
-            unique=() if may_repeat else dimension.columns,
-            limits={stored[name]: TEXT_LIMITS[name] for name in stored if name in TEXT_LIMITS},
+            name,
+            tables[name],
+            required=columns,
+            unique=() if name == "nds_customer" else dimension.columns,
+            limits={column: limits[column] for column in columns if limits.get(column)},
         )
 
-    def sales(name: str, parents: Members, *also_required: str) -> Constrained:
+    def sales(name: str, prefix: str, parents: Sequence[Dimension], *required: str) -> Constrained:
         return Constrained(
             name,
             tables[name],
-            required=("invoice_id", *MEASURES, *also_required),
+            required=("invoice_id", *MEASURES, *required),
             unique=("invoice_id",),
             limits={"invoice_id": TEXT_LIMITS["invoice_id"]},
-            parents={dimension.key: rows for dimension, rows in parents.items()},
+            parents={parent.key: tables[f"{prefix}_{parent.name}"] for parent in parents},
         )
 
     return [
-        sales("nds_sales", lookups, "sale_date", "sale_time"),
-        *(members("nds", *lookup) for lookup in lookups.items()),
-        sales("fact_sales", dimensions),
-        *(members("dim", *dimension) for dimension in dimensions.items()),
+        sales("nds_sales", "nds", LOOKUPS, "sale_date", "sale_time"),
+        *(members("nds", lookup) for lookup in LOOKUPS),
+        sales("fact_sales", "dim", DIMENSIONS),
+        *(members("dim", dimension) for dimension in DIMENSIONS),
         Constrained(
             "load_history",
             tables["load_history"],

@@ -15,7 +15,7 @@ from tillhouse.operators.cleaning import (
     with_reasons,
     with_verdict,
 )
-from tillhouse.operators.keys import first_per_key, possible_matches
+from tillhouse.operators.keys import first_per_key
 from tillhouse.sources.feed_csv import KNOWN_HEADERS, FeedFiles
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.scratch import Scratch
@@ -76,8 +76,8 @@ def column_profile(feed: DataFrame) -> DataFrame:
 
 def file_row_counts(feed: DataFrame, stored_sales: DataFrame, scratch: Scratch) -> DataFrame:
     """Per file, how many rows a load would drop, reject, skip and insert."""
-    per_invoice, size = scratch.stage_counted(
-        count_copies(with_verdict(feed))
+    per_invoice = scratch.stage(
+        count_copies(with_verdict(feed), "invoice_id")
         .groupBy("file_name", "invoice_id")
         .agg(
             F.expr("sum(repeats) AS rows_read"),
@@ -88,7 +88,7 @@ def file_row_counts(feed: DataFrame, stored_sales: DataFrame, scratch: Scratch)
         )
     )
     offered = per_invoice.where("rows_offered > 0")
-    stored = possible_matches(stored_sales, "invoice_id", offered, size)
+    stored = stored_sales.select("invoice_id")
     known = offered.join(stored, "invoice_id", "left_semi")
     firsts = offered.groupBy("invoice_id").agg(F.min("file_name").alias("file_name"))
     new = firsts.join(stored, "invoice_id", "left_anti")
@@ -139,14 +139,14 @@ def ignored_corrections(feed: DataFrame, named_sales: DataFrame, scratch: Scratc
     Both sides of the last join are staged, which lets Spark broadcast the kept versions if they
     are few, and otherwise split a placeholder invoice's rows over many tasks.
     """
-    offered, size = scratch.stage_counted(
+    offered = scratch.stage(
         stored_form(valid_rows(feed)).selectExpr(*ARRIVAL, "invoice_id", f"{_VERSION} AS offered")
     )
-    stored = possible_matches(named_sales, "invoice_id", offered, size)
+    stored = named_sales.selectExpr("invoice_id", f"{_VERSION} AS stored")
     kept = scratch.stage(
         offered.groupBy("invoice_id")
         .agg(F.count("*").alias("size"), F.min(F.struct(*ARRIVAL, "offered")).alias("first"))
-        .join(stored.selectExpr("invoice_id", f"{_VERSION} AS stored"), "invoice_id", "left")
+        .join(stored, "invoice_id", "left")
         .where("size > 1 OR stored != first.offered")
         .selectExpr(
             "invoice_id",

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import seconds_between
 from tillhouse.operators.ordering import with_next_value
+from tillhouse.operators.skew import salted_lookup
 from tillhouse.sources.scratch import Scratch
 
+STAGES = ("fetch", "ingest", "transfer")
 STAGE_LIMIT_SECONDS = 3600
 
 
@@ -102,6 +104,41 @@ def retry_chains(history: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
+def night_outcomes(history: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per feed and day: when its three stages had succeeded in order, or where it stopped.
+
+    A stage is done with the earliest success that began once the stage before was done.
+    """
+    night = ["feed", "run_date"]
+    runs = history.where(f"dag_id RLIKE '^({'|'.join(STAGES)})[.]'").selectExpr(
+        "substring_index(dag_id, '.', 1) AS stage",
+        "substring(dag_id, instr(dag_id, '.') + 1) AS feed",
+        "date(start_time) AS run_date",
+        "load_id",
+        "start_time",
+        "if(status = 'success', end_time, NULL) AS end_time",
+    )
+    nights = runs.groupBy(*night).agg(
+        F.count("*").alias("run_count"), F.min("start_time").alias("began_at")
+    )
+    done = None
+    for stage in STAGES:
+        successes = runs.where(f"stage = '{stage}' AND end_time IS NOT NULL")
+        if done is not None:
+            successes = salted_lookup(successes, done, *night, spread_by="load_id")
+            successes = successes.where("done_at <= start_time")
+        done = scratch.stage(successes.groupBy(*night).agg(F.min("end_time").alias("done_at")))
+        nights = nights.join(done.withColumnRenamed("done_at", f"{stage}_at"), night, "left")
+    first_open = " ".join(f"WHEN {stage}_at IS NULL THEN '{stage}'" for stage in STAGES)
+    return nights.selectExpr(
+        *night,
+        "run_count",
+        f"CASE {first_open} END AS stopped_at",
+        "transfer_at AS finished_at",
+        f"double({seconds_between('began_at', 'transfer_at')}) AS elapsed_seconds",
+    )
+
+
 def overdue_runs(history: DataFrame, limit_seconds: float = STAGE_LIMIT_SECONDS) -> DataFrame:
     """Runs that took, or have been open for, too long. The log's latest time is the present."""
     present = history.selectExpr("max(greatest(start_time, end_time))").scalar()

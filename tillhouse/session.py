@@ -27,3 +27,9 @@ def get_session() -> SparkSession:
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with, before any are merged or split."""
+    settings = "shuffle.partitions", "adaptive.coalescePartitions.initialPartitionNum"
+    return max(int(spark.conf.get(f"spark.sql.{name}") or 1) for name in settings)

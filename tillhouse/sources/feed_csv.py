@@ -11,8 +11,8 @@ from tillhouse.functions.csv_text import GARBLED_MARK, split_fields
 from tillhouse.model import ARRIVAL, FIELDS, HEADERS
 from tillhouse.operators.cleaning import LAYOUT_PROBLEM
 from tillhouse.sources.landing import LandingFolder
+from tillhouse.sources.publication import Publication, publish
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.table import Table, publish
 
 KNOWN_HEADERS = f"array{tuple(HEADERS.values())}"
 
@@ -43,8 +43,8 @@ class FeedFiles:
     @classmethod
     def waiting_in(cls, landing: LandingFolder, scratch: Scratch) -> "FeedFiles":
         """The loadable files that are in the folder now; any that land meanwhile are left out."""
-        listed = landing.loadable()
-        names = landing.names(listed)
+        listed = landing.loadable(scratch)
+        names = listed.names
         lines = scratch.stage(_with_positions(landing.lines(listed)))
         return cls(names, lines, scratch.stage(_summarize_blocks(lines).join(names, "file_name")))
 
@@ -137,15 +137,15 @@ def feed_text(sales: DataFrame, *carried: str) -> DataFrame:
     return sales.selectExpr(*carried, *(f"string({spellings.get(f, f)}) AS {f}" for f in FIELDS))
 
 
-def write_feed_csv(sales: DataFrame, folder: str) -> Table:
-    """Write sales in stored form as feed files, in place of any earlier export in the folder.
+def write_feed_csv(sales: DataFrame, folder: str) -> Publication:
+    """Write sales in stored form as feed files, in place of any earlier export in `folder`.
 
-    Every file has the header and a name of its own.
+    They lie in its subfolder `current`. Every file has the header and a name of its own.
     """
     with_headers = feed_text(sales).toDF(*HEADERS.values())
-    return publish(with_headers, folder, file_format="csv", options=_CSV_OPTIONS)
+    return publish(with_headers, folder, file_format="csv", **_CSV_OPTIONS)
 
 
-def read_feed_csv(export: Table) -> DataFrame:
+def read_feed_csv(export: Publication) -> DataFrame:
     """The text of an export's 17 fields. An export holds no nulls, so empty text stays empty."""
     return export.read().toDF(*FIELDS).fillna("")

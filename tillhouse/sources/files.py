@@ -1,6 +1,6 @@
 """Direct access to single files, for the few things that Spark's readers and writers can't do.
 
-Everything takes full URIs and works both in the application and inside tasks.
+Everything takes full URIs, and what needs no session works inside tasks too.
 """
 
 import os
@@ -66,6 +66,35 @@ def write_bytes(store: fs.FileSystem, path: str, content: bytes) -> None:
     store.move(unfinished, path)
 
 
+def create_new(spark: SparkSession, uri: str, content: bytes) -> bool:
+    """Write a whole file unless it exists. Of several who try at once, one gets true.
+
+    That needs a file system that renames atomically, which S3 doesn't.
+    """
+    draft = f"{posixpath.dirname(uri)}/.{uuid.uuid4().hex}.new"
+    store, path = locate(draft)
+    write_bytes(store, path, content)
+    try:
+        if isinstance(store, fs.LocalFileSystem):
+            os.link(path, locate(uri)[1])
+        else:
+            rename(spark, draft, uri)
+    except FileExistsError:
+        return False
+    finally:
+        if exists(store, path):
+            store.delete_file(path)
+    return True
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is still free. Only the application can do this."""
+    old, new = map(spark._jvm.org.apache.hadoop.fs.Path, (source, target))
+    store = old.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.exists(new) or not store.rename(old, new):
+        raise (FileExistsError if store.exists(new) else OSError)(f"can't move {source} to {target}")
+
+
 def move(store: fs.FileSystem, source: str, target: str) -> None:
     store.create_dir(posixpath.dirname(target))
     store.move(source, target)

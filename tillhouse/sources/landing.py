@@ -5,7 +5,8 @@ line that isn't blank is its header, and each further one a record. Contents are
 written, read and moved by tasks; a large file is read by many of them.
 """
 
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from io import BufferedReader
 from itertools import batched
 
@@ -17,8 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.functions.csv_text import GARBLED_MARK, REAL_MARK
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources import files
-from tillhouse.sources.table import ddl, local_rows, no_rows
+from tillhouse.sources.rows import ddl, no_rows
+from tillhouse.sources.scratch import Scratch
 
 SUFFIX = ".csv"
 ARCHIVE_SUFFIX = "_tar.csv"
@@ -26,31 +29,46 @@ ARCHIVE_SUFFIX = "_tar.csv"
 # A line of a file, and the offset of the block of that file in which it was read.
 LINES = {"file_name": "string", "block": "bigint", "line": "string"}
 
+# The names that Spark's file sources may skip or can't open. `scan` leaves all of them out, and
+# `hidden_lines` reads exactly these.
+_IS_HIDDEN = "RLIKE '^[_.]|:'"
+_HIDDEN_BLOCK_BYTES = 32 * 1024 * 1024
+
+
+@dataclass(frozen=True)
+class Listing:
+    """A staged table of `file_name` and `size`, its length, and its hidden files' blocks."""
+
+    files: DataFrame
+    count: int
+    hidden_blocks: int
+
+    @property
+    def names(self) -> DataFrame:
+        return self.files.select("file_name")
+
 
 class LandingFolder:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.uri = files.qualified(spark, folder)
 
-    def loadable(self) -> dict[str, int]:
-        """The names and sizes of the loadable files that wait now."""
-        entries = files.list_folder(self.uri)
-        return {e.base_name: e.size for e in entries if e.is_file and e.base_name.endswith(SUFFIX)}
-
-    def unscannable(self) -> list[str]:
-        """The loadable files that `scan` may not report: hidden ones, and those without text."""
-        sizes = self.loadable().items()
-        return [name for name, size in sizes if _is_hidden(name) or size <= len(REAL_MARK.encode())]
+    def loadable(self, scratch: Scratch) -> Listing:
+        """The loadable files that wait now."""
+        return _listing(self._entries(), scratch)
 
-    def names(self, names: Iterable[str]) -> DataFrame:
-        """File names as a table of `file_name`."""
-        return local_rows(self.spark, [(name,) for name in names], "file_name string")
+    def overlooked(self, loaded_files: DataFrame, scratch: Scratch) -> Listing:
+        """The files, not loaded yet, that `scan` may not report: hidden ones and empty ones."""
+        hidden = f"file_name {_IS_HIDDEN}"
+        unscannable = self._entries().where(f"{hidden} OR size <= {len(REAL_MARK.encode())}")
+        loaded = loaded_files.where(f"{hidden} OR record_count <= 1")
+        return _listing(unscannable.join(loaded, "file_name", "left_anti"), scratch)
 
-    def lines(self, names: Collection[str]) -> DataFrame:
+    def lines(self, listing: Listing) -> DataFrame:
         """The lines of these files, and of any that land meanwhile, in order within each block."""
-        if not names:
+        if not listing.count:
             return no_rows(self.spark, LINES)
-        return self.with_hidden_lines(self.scan(self.spark.read), names)
+        return self.scan(self.spark.read).union(self.hidden_lines(listing))
 
     def scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         """The lines that Spark's text source finds in loadable files, as a batch or a stream."""
@@ -64,33 +82,32 @@ class LandingFolder:
         depth = len([part for part in self.uri.split("/") if part]) + 1
         return text.where(
             f"""size(split(_metadata.file_path, '/+')) = {depth}
-                AND NOT contains(_metadata.file_name, ':')"""
+                AND NOT _metadata.file_name {_IS_HIDDEN}"""
         ).selectExpr(
             "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
             "_metadata.file_block_start AS block",
             "value AS line",
         )
 
-    def with_hidden_lines(self, lines: DataFrame, names: Iterable[str]) -> DataFrame:
-        """Add the lines of those files that `scan` can't see because of their names."""
-        hidden = [name for name in names if _is_hidden(name)]
-        if not hidden:
-            return lines
-        uri = self.uri
+    def hidden_lines(self, listing: Listing) -> DataFrame:
+        """The lines of those files that `scan` leaves out because of their names."""
+        if not listing.hidden_blocks:
+            return no_rows(self.spark, LINES)
+        uri, block_bytes = self.uri, _HIDDEN_BLOCK_BYTES
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             store, folder = files.locate(uri)
-            for name in (name for batch in batches for name in batch[0].to_pylist()):
-                with store.open_input_stream(f"{folder}/{name}") as source:
-                    texts = (
-                        line.removesuffix(b"\n").decode("utf-8" if at else "utf-8-sig", "replace")
-                        for at, line in enumerate(BufferedReader(source))
-                    )
-                    for chunk in batched(texts, 10_000):
+            for name, block in (row.values() for batch in batches for row in batch.to_pylist()):
+                with BufferedReader(store.open_input_file(f"{folder}/{name}")) as source:
+                    for chunk in batched(_lines_in(source, block, block + block_bytes), 10_000):
                         size = len(chunk)
-                        yield pa.record_batch([[name] * size, [0] * size, chunk], list(LINES))
+                        yield pa.record_batch([[name] * size, [block] * size, chunk], list(LINES))
 
-        return lines.unionByName(self.names(hidden).mapInArrow(read, ddl(LINES)))
+        blocks = listing.files.where(f"file_name {_IS_HIDDEN}").selectExpr(
+            "file_name", f"explode(sequence(0, size, {block_bytes})) AS block"
+        )
+        tasks = min(listing.hidden_blocks, shuffle_partitions(self.spark))
+        return blocks.repartition(tasks).mapInArrow(read, ddl(LINES))
 
     def with_marks(self, names: DataFrame) -> DataFrame:
         """Add each file's byte-order `mark`: 'real', 'garbled' or 'none'.
@@ -137,6 +154,17 @@ class LandingFolder:
         renamed = names.selectExpr("file_name", f"{archive_name('file_name')} AS archive_name")
         self._for_each(renamed, archive_file)
 
+    def _entries(self) -> DataFrame:
+        """The `file_name` and `size` of the loadable files, listed by a task."""
+        uri = self.uri
+
+        def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = ((e.base_name, e.size) for e in files.list_folder(uri) if e.is_file)
+            for chunk in batched((entry for entry in found if entry[0].endswith(SUFFIX)), 10_000):
+                yield pa.record_batch([*map(list, zip(*chunk))], ["file_name", "size"])
+
+        return self.spark.range(0, 1, 1, 1).mapInArrow(list_files, "file_name string, size bigint")
+
     def _for_each(self, rows: DataFrame, action: Callable[..., None]) -> None:
         """Have tasks call `action(store, folder, *row)`, which must be safe to repeat."""
         uri = self.uri
@@ -161,6 +189,15 @@ def archive_name(file_name: str) -> str:
     return f"concat(left({file_name}, length({file_name}) - {len(SUFFIX)}), '{ARCHIVE_SUFFIX}')"
 
 
-def _is_hidden(name: str) -> bool:
-    """Whether Spark's file sources skip, or can't open, a file of this name."""
-    return name.startswith(("_", ".")) or ":" in name
+def _listing(entries: DataFrame, scratch: Scratch) -> Listing:
+    blocks = f"sum(if(file_name {_IS_HIDDEN}, size DIV {_HIDDEN_BLOCK_BYTES} + 1, 0))"
+    staged, seen = scratch.stage_measured(entries, count="count(*)", blocks=blocks)
+    return Listing(staged, seen["count"], seen["blocks"] or 0)
+
+
+def _lines_in(source: BufferedReader, start: int, end: int) -> Iterator[str]:
+    """The lines that begin between two offsets of a file."""
+    at = source.seek(start - 1) + len(source.readline()) if start else 0
+    while at < end and (line := source.readline()):
+        yield line.removesuffix(b"\n").decode("utf-8" if at else "utf-8-sig", "replace")
+        at += len(line)

@@ -67,11 +67,7 @@ class Scratch:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not is_local(spark):
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tillhouse-")
-        context.setCheckpointDir(folder)
-    return files.qualified(spark, folder)
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not is_local(spark):
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return files.qualified(spark, folder or f"file:{tempfile.gettempdir()}")

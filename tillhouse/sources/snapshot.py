@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.model import DIMENSIONS, FIELDS, LOOKUPS, Dimension
 from tillhouse.operators.members import Members, unstack
 from tillhouse.sources import files
-from tillhouse.sources.table import ddl
+from tillhouse.sources.rows import ddl
 from tillhouse.warehouse import schemas
-from tillhouse.warehouse.layout import as_members
+from tillhouse.warehouse.layout import as_members, as_stored
 
 FEED_ROWS = {
     "file_name": "string",
@@ -55,14 +55,25 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._folder = files.qualified(spark, folder)
+        self.folder = files.qualified(spark, folder)
 
     def uri(self, name: str) -> str:
-        return f"{self._folder}/{name}.parquet"
+        return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(ddl(TABLES[name])).parquet(files.verbatim(self.uri(name)))
 
+    def stored(self, name: str) -> DataFrame:
+        """One of the warehouse's 16 tables. A dimension gets its calendar or clock attributes."""
+        for dimension in DIMENSIONS:
+            if name == f"dim_{dimension.name}":
+                return as_stored(dimension, self.dimensions(dimension)[dimension])
+        return self[name]
+
+    def read_all(self) -> dict[str, DataFrame]:
+        """All 16, by name."""
+        return {name: self.stored(name) for layer in schemas.LAYERS.values() for name in layer}
+
     def spread(self, name: str) -> DataFrame:
         """A table for work that costs far more than the scan, spread over all cores.
 

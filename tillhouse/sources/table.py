@@ -1,277 +1,239 @@
 """Parquet tables whose writes either happen completely or not at all.
 
 Appending to or overwriting a plain folder leaves half a table behind when a job dies. Here every
-write goes to a new subfolder, and becomes visible when a small numbered file under `_versions`
-lists it. Nothing is ever deleted, so running readers are never disturbed. A table has one writer
-at a time.
+write goes to a new subfolder, and becomes visible when the next numbered file of its store lists
+it. Nothing is ever deleted, so running readers are never disturbed.
 
-    nds_sales/
-        _versions/000000002.json
-        write=5f1c09aa73e2/is_transferred=false/part-00000.parquet
+    _commits/000000002.json
+    nds_sales/write=5f1c09aa73e2/is_transferred=false/part-00000.parquet
 """
 
 import io
 import json
+import threading
 import uuid
-from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
-from functools import partial
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tillhouse.concurrency import together
 from tillhouse.sources import files
+from tillhouse.sources.rows import arrow_rows, ddl, no_rows
 
 _SMALL_BYTES = 64 * 1024 * 1024
 
 
-@dataclass
-class Version:
-    """What a table consists of after a commit."""
+class WriteConflict(RuntimeError):
+    """Another job changed a table after this one had read it. Nothing was written; run again."""
+
+
+@dataclass(frozen=True)
+class State:
+    """What a table consists of. `borrowed` is the SQL condition on its borrowed rows, if any."""
 
-    number: int = 0
-    layout: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
-    linked: list[str] = field(default_factory=list)
     highest_ids: dict[str, int] = field(default_factory=dict)
-    labels: list[str] = field(default_factory=list)
+    borrowed: str | None = None
 
 
 @dataclass
 class Write:
-    """Rows that are in a table's folder but that no reader sees before `Table.commit`."""
+    """Rows that no reader sees before the commit, and each table's state before and after it."""
 
     folders: list[str]
     measured: dict
-    replaces: Collection[str] = ()
+    changes: dict[str, tuple[State | None, State]]
+
+
+class Store:
+    """The tables in a folder that share one sequence of commits."""
+
+    def __init__(self, spark: SparkSession, folder: str, commits: str = "_commits"):
+        self.spark = spark
+        self.uri = files.qualified(spark, folder)
+        self._commits = f"{self.uri}/{commits}"
+        self._lock = threading.RLock()
+        self._number = self._pins = 0
+        self._newest: dict[str, State] = {}
+        self._pinned: dict[str, State] = {}
+
+    def states(self) -> dict[str, State]:
+        with self._lock:
+            return self._pinned if self._pins else self._catch_up()
+
+    @contextmanager
+    def pinned(self) -> Iterator[None]:
+        """Inside the block, see all tables as of its start, plus this object's own commits."""
+        with self._lock:
+            self._pinned = self.states()
+            self._pins += 1
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._pins -= 1
+
+    def commit(self, *writes: Write) -> None:
+        """Make the writes visible in one step, unless one of their tables has changed meanwhile."""
+        changes = {name: pair for write in writes for name, pair in write.changes.items()}
+        changed = {name: after for name, (before, after) in changes.items() if after != before}
+        with self._lock:
+            while changed:
+                newest = self._catch_up()
+                if overtaken := [name for name in changes if newest.get(name) != changes[name][0]]:
+                    raise WriteConflict(f"another job has changed {overtaken} in {self.uri}")
+                content = json.dumps(newest | changed, default=vars).encode()
+                if files.create_new(self.spark, self._file(self._number + 1), content):
+                    self._pinned = self._pinned | changed
+                    return
+
+    def _catch_up(self) -> dict[str, State]:
+        """Find the last commit by probing ahead in growing steps; the folder is never listed."""
+        number, step = self._number, 1
+        while step:
+            found = files.exists(*files.locate(self._file(number + step)))
+            number, step = (number + step, 2 * step) if found else (number, step // 2)
+        if number > self._number:
+            stored = json.loads(files.read_bytes(*files.locate(self._file(number))))
+            self._number, self._newest = number, {name: State(**s) for name, s in stored.items()}
+        return self._newest
+
+    def _file(self, number: int) -> str:
+        return f"{self._commits}/{number:09d}.json"
 
 
 class Table:
-    """A folder of rows with declared `columns` (name to SQL type)."""
+    """Rows with declared `columns` (name to SQL type) in a store."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        uri: str,
-        columns: Mapping[str, str],
-        partition_by: str | None = None,
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
+        self, store: Store, name: str, columns: Mapping[str, str], partition_by: str | None = None
     ):
-        self.spark = spark
-        self.uri = uri
-        self.columns = dict(columns)
-        self.partition_by = partition_by
-        self._format = file_format
-        self._options = dict(options or {})
-        self._ids = [name for name in columns if name.endswith("_id") and columns[name] == "bigint"]
-
-    def __str__(self) -> str:
-        return ", ".join(self.locations()) or f"{self.uri} (no rows)"
+        self.store, self.spark = store, store.spark
+        self.name, self.uri = name, f"{store.uri}/{name}"
+        self.columns, self.partition_by = dict(columns), partition_by
+        self.ids = [name for name in columns if name.endswith("_id") and columns[name] == "bigint"]
+        self._borrowed: DataFrame | None = None
 
     def exists(self) -> bool:
-        return self.version().number > 0
-
-    def create(self) -> None:
-        """Record the table and its columns unless it exists."""
-        if not self.exists():
-            self._save(Version(), {})
-
-    def version(self) -> Version:
-        """The latest committed version; an empty one if there is none."""
-        names = [entry.base_name for entry in files.list_folder(f"{self.uri}/_versions")]
-        latest = max((name for name in names if name.endswith(".json")), default=None)
-        if latest is None:
-            return Version()
-        content = files.read_bytes(*files.locate(f"{self.uri}/_versions/{latest}"))
-        return Version(**json.loads(content))
+        return self.name in self.store.states()
+
+    def state(self) -> State:
+        return self.store.states().get(self.name, State())
 
     def locations(self) -> list[str]:
-        """Where the current rows lie, for tools that read plain files."""
-        version = self.version()
-        return [*version.linked, *(f"{self.uri}/{folder}" for folder in version.folders)]
+        """Where the table's own rows lie, for tools that read plain files."""
+        return [f"{self.uri}/{folder}" for folder in self.state().folders]
 
     def unused_folders(self) -> list[str]:
         """The writes that were replaced or never committed, for a retention job to remove."""
-        used = {folder.split("/")[0] for folder in self.version().folders}
+        used = {folder.split("/")[0] for folder in self.state().folders}
         names = {entry.base_name for entry in files.list_folder(self.uri)} - used
         return sorted(f"{self.uri}/{name}" for name in names if name.startswith("write="))
 
     def highest_id(self, *columns: str) -> int:
         """The highest value ever written to these id columns, at least 0. No data is read."""
-        highest = self.version().highest_ids
+        highest = self.state().highest_ids
         return max(highest.get(column, 0) for column in columns)
 
     def read(self) -> DataFrame:
         """The rows as of now; later commits don't change the result."""
-        version = self.version()
-        if not version.linked:
-            return self.read_folders(version.folders)
-        return self._scan(version.linked).unionByName(self.read_folders(version.folders))
+        state = self.state()
+        own = self.read_folders(state.folders)
+        if state.borrowed and self._borrowed is None:
+            raise ValueError(f"{self.uri} borrows rows that only the object that made it knows")
+        return self._borrowed.where(state.borrowed).union(own) if state.borrowed else own
 
     def read_folders(self, folders: Collection[str]) -> DataFrame:
         """The rows in some of the table's own folders, committed or not."""
-        return self._scan([f"{self.uri}/{folder}" for folder in folders], own=True)
+        if not folders:
+            return no_rows(self.spark, self.columns)
+        base = {"basePath": self.uri} if self.partition_by else {}
+        paths = [files.verbatim(f"{self.uri}/{folder}") for folder in folders]
+        return self._conform(self.spark.read.load(paths, "parquet", ddl(self.columns), **base))
 
     def append(self, rows: DataFrame) -> int:
         """Add the rows and return their number."""
-        return self.commit(self.prepare(rows))
+        self.store.commit(write := self.prepare(rows))
+        return write.measured["size"]
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content. They may be computed from the table itself."""
-        return self.commit(self.prepare_replacement(rows))
+        self.store.commit(self.prepare_replacement(rows))
 
     def compact(self, most_small_writes: int) -> bool:
         """Merge the small writes into one if there are more than so many. Large ones stay."""
-        folders = self.version().folders
+        folders = self.state().folders
         if len(folders) > most_small_writes:
             folders = [f for f in folders if files.folder_size(f"{self.uri}/{f}") < _SMALL_BYTES]
         if len(folders) <= most_small_writes:
             return False
-        merged = self.prepare(self.read_folders(folders).hint("rebalance"))
-        merged.replaces = folders
-        self.commit(merged)
+        self.store.commit(self.prepare(self.read_folders(folders).hint("rebalance"), folders))
         return True
 
-    def link(self, uri: str) -> None:
-        """Take over Parquet data where it lies. It is read from there and never changed."""
-        measured = self._scan([uri]).select(*self._measurements()).first().asDict()
-        version = self.version()
-        version.linked.append(uri)
-        self._save(version, measured)
-
-    def prepare(self, rows: DataFrame, **aggregates: str) -> Write:
-        """Write rows to be appended, evaluating any SQL aggregates over them on the way."""
-        folder = _new_folder()
-        seen = Observation()
-        self._conform(rows).observe(seen, *self._measurements(**aggregates)).write.save(
-            f"{self.uri}/{folder}", self._format, partitionBy=self.partition_by, **self._options
-        )
+    def prepare(self, rows: DataFrame, replaces: Collection[str] = (), **aggregates: str) -> Write:
+        """Write rows in place of some folders, evaluating any SQL aggregates on the way."""
+        before, folder, seen = self.store.states().get(self.name), _new_folder(), Observation()
+        aggregates |= {"size": "count(*)"} | {name: f"max({name})" for name in self.ids}
+        metrics = (F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())
+        observed = self._conform(rows).observe(seen, *metrics)
+        observed.write.parquet(f"{self.uri}/{folder}", partitionBy=self.partition_by)
         measured = seen.get
         if self.partition_by:
             entries = files.list_folder(f"{self.uri}/{folder}")
             folders = [f"{folder}/{entry.base_name}" for entry in entries if not entry.is_file]
         else:
             folders = [folder] if measured["size"] else []
-        return Write(sorted(folders), measured)
+        return self._write(before, sorted(folders), measured, replaces)
 
     def prepare_replacement(
         self, rows: DataFrame, partitions: Collection[str] | None = None
     ) -> Write:
         """Write rows that take the place of all stored rows, or of those in some partitions."""
-        version = self.version()
-        replaced = version.folders
-        if partitions is not None:
-            replaced = [folder for folder in replaced if folder.rpartition("=")[2] in partitions]
-            if version.linked:
-                # Linked data isn't laid out by partition, so the rest of it moves in, once.
-                outdated = F.col(self.partition_by).cast("string").isin(list(partitions))
-                rest = self._scan(version.linked).where(~outdated.eqNullSafe(True))
-                rows = rest.unionByName(self._conform(rows))
-        write = self.prepare(rows)
-        write.replaces = {*replaced, *version.linked}
+        with self.store.pinned():
+            folders = self.state().folders
+            if partitions is not None:
+                folders = [folder for folder in folders if folder.rpartition("=")[2] in partitions]
+            write = self.prepare(rows, folders)
+        before, after = write.changes[self.name]
+        if after.borrowed:
+            others = (f" AND NOT string({self.partition_by}) <=> '{p}'" for p in partitions or ())
+            left = None if partitions is None else after.borrowed + "".join(others)
+            write.changes[self.name] = before, replace(after, borrowed=left)
         return write
 
-    def prepare_row(self, **values) -> Write:
+    def prepare_row(self, replaces: Collection[str] = (), **values) -> Write:
         """Write one row without a Spark job, which works even when the cluster doesn't."""
-        folder = _new_folder()
-        schema = to_arrow_schema(StructType.fromDDL(ddl(self.columns)))
-        content = io.BytesIO()
-        pq.write_table(pa.Table.from_pylist([values], schema), content)
+        before, folder, content = self.store.states().get(self.name), _new_folder(), io.BytesIO()
+        pq.write_table(arrow_rows([values], ddl(self.columns)), content)
         files.write_bytes(*files.locate(f"{self.uri}/{folder}/row.parquet"), content.getvalue())
-        return Write([folder], {"size": 1, **values})
-
-    def commit(self, write: Write, label: str | None = None) -> int:
-        """Make a prepared write visible and return its row count.
-
-        The label is recorded in the same step, so that a job can tell what it has applied.
-        """
-        version = self.version()
-        if set(write.replaces) - {*version.folders, *version.linked}:
-            raise RuntimeError(f"another job has changed {self.uri} since this write was prepared")
-        if write.folders or write.replaces or label or not version.number:
-            version.folders = [f for f in version.folders if f not in write.replaces]
-            version.folders += write.folders
-            version.linked = [uri for uri in version.linked if uri not in write.replaces]
-            version.labels += [label] if label else []
-            self._save(version, write.measured)
-        return write.measured["size"]
+        return self._write(before, [folder], values, replaces)
 
-    def _save(self, version: Version, measured: Mapping) -> None:
-        for name in self._ids:
-            written = measured.get(name) or 0
-            version.highest_ids[name] = max(version.highest_ids.get(name, 0), written)
-        version.number += 1
-        version.layout = {
-            "columns": self.columns,
-            "partition_by": self.partition_by,
-            "file_format": self._format,
-            "options": self._options,
-        }
-        target = files.locate(f"{self.uri}/_versions/{version.number:09d}.json")
-        files.write_bytes(*target, json.dumps(asdict(version), indent=1).encode())
-
-    def _measurements(self, **aggregates: str) -> list[Column]:
-        aggregates |= {"size": "count(*)"} | {name: f"max({name})" for name in self._ids}
-        return [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
-
-    def _scan(self, uris: list[str], own: bool = False) -> DataFrame:
-        if not uris:
-            return no_rows(self.spark, self.columns)
-        base = {"basePath": self.uri} if own and self.partition_by else {}
-        paths = [files.verbatim(uri) for uri in uris]
-        rows = self.spark.read.load(paths, self._format, ddl(self.columns), **base, **self._options)
-        return self._conform(rows)
+    def prepare_nothing(self, replaces: Collection[str] = ()) -> Write:
+        """A write without rows: it creates the table, or takes folders out of it."""
+        return self._write(self.store.states().get(self.name), [], {}, replaces)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"CAST(`{n}` AS {t}) AS `{n}`" for n, t in self.columns.items()))
-
-
-def publish(rows: DataFrame, folder: str, **layout) -> Table:
-    """Make the rows the whole content of the table in a folder, creating it if need be."""
-    spark = rows.sparkSession
-    table = Table(spark, files.qualified(spark, folder), dict(rows.dtypes), **layout)
-    table.replace(rows)
-    return table
-
-
-def publish_all(results: Mapping[str, DataFrame], folder: str) -> dict[str, Table]:
-    """Publish several results at the same time, each in a subfolder of its name."""
-    spark = next(iter(results.values())).sparkSession
-    writes = (partial(publish, rows, f"{folder}/{name}") for name, rows in results.items())
-    return dict(zip(results, together(spark, writes), strict=True))
-
-
-def published(spark: SparkSession, folder: str) -> Table:
-    """Open an existing table with the columns and layout that it was written with."""
-    uri = files.qualified(spark, folder)
-    version = Table(spark, uri, {}).version()
-    if not version.number:
-        raise FileNotFoundError(f"no table in {folder}")
-    return Table(spark, uri, **version.layout)
-
-
-def ddl(columns: Mapping[str, str]) -> str:
-    """Columns as the text that Spark takes for a schema."""
-    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
-
-
-def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
-    """An empty, typed table that the optimizer knows to be empty."""
-    nulls = ", ".join(f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns.items())
-    return spark.sql(f"SELECT {nulls} WHERE false")
+    def prepare_borrowing(self, rows: DataFrame, highest_ids: Mapping[str, int | None]) -> Write:
+        """Start a throwaway table from rows that stay where they are and are never changed."""
+        self._borrowed = self._conform(rows)
+        highest = {name: max(highest_ids.get(name) or 0, 0) for name in self.ids}
+        return Write([], {}, {self.name: (None, State([], highest, "true"))})
 
+    def _write(
+        self, before: State | None, folders: list[str], measured: dict, replaces: Collection[str]
+    ) -> Write:
+        old = before or State()
+        if not set(replaces) <= set(old.folders):
+            raise WriteConflict(f"another job has replaced rows of {self.uri}")
+        kept = [folder for folder in old.folders if folder not in replaces]
+        highest = {n: max(old.highest_ids.get(n, 0), measured.get(n) or 0) for n in self.ids}
+        after = State(kept + folders, highest, old.borrowed)
+        return Write(folders, measured, {self.name: (before, after)})
 
-def local_rows(spark: SparkSession, rows: Collection[tuple], schema: str) -> DataFrame:
-    """A small table from Python values that is read without starting Python workers."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"CAST(`{n}` AS {t}) AS `{n}`" for n, t in self.columns.items()))
 
 
 def _new_folder() -> str:

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.jobs.ingest import Batch, ingest_rows
-from tillhouse.jobs.transfer import transfer
+from tillhouse.jobs.transfer import pending_sales, transfer
 from tillhouse.sources import files
 from tillhouse.sources.feed_csv import FeedFiles
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.scratch import Scratch
-from tillhouse.streaming.runner import start
+from tillhouse.streaming.runner import start, ticks
 from tillhouse.warehouse import Warehouse
 
 
@@ -28,17 +28,24 @@ def stream_landing_folder(
     files.make_folder(landing.uri)
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        _load_files(landing, lines, _overlooked(landing, warehouse), warehouse)
+        with Scratch(warehouse.spark) as scratch:
+            overlooked = landing.overlooked(warehouse["loaded_files"].read(), scratch)
+            if not overlooked.count and lines.isEmpty():
+                return
+            with warehouse.run("ingest") as run:
+                lines = lines.union(landing.hidden_lines(overlooked))
+                arrived = FeedFiles.from_lines(lines, overlooked.names, scratch)
+                Batch(arrived.records(), scratch, arrived.names).load(warehouse, run)
+        warehouse.compact()
 
-    return start(landing.scan(warehouse.spark.readStream), load, checkpoint, every)
+    # Spark's file stream doesn't see empty and hidden files, so it alone would not wake up for them.
+    scanned, clock = landing.scan(warehouse.spark.readStream), ticks(warehouse.spark)
+    return start(scanned.unionByName(clock, allowMissingColumns=True), load, checkpoint, every)
 
 
 def drain_landing_folder(landing_folder: str, warehouse: Warehouse, checkpoint: str) -> None:
-    """Run that stream until no file waits, even one that can't trigger a batch by itself."""
+    """Run that stream until no file waits."""
     stream_landing_folder(landing_folder, warehouse, checkpoint).awaitTermination()
-    landing = LandingFolder(warehouse.spark, landing_folder)
-    if overlooked := _overlooked(landing, warehouse):
-        _load_files(landing, landing.lines([]), overlooked, warehouse)
 
 
 def stream_feed(
@@ -66,18 +73,20 @@ def stream_transfer(
     return start(sales, load, checkpoint, every)
 
 
-def _overlooked(landing: LandingFolder, warehouse: Warehouse) -> list[str]:
-    """The empty and hidden files, which Spark's file stream skips, that aren't loaded yet."""
-    candidates = landing.names(landing.unscannable())
-    unloaded = candidates.join(warehouse["loaded_files"].read(), "file_name", "left_anti")
-    return [row.file_name for row in unloaded.collect()]
+def follow_store(warehouse: Warehouse, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Transfer sales as other jobs commit them to the warehouse's normalized store.
+
+    The flags are the stream's position: each trigger takes the committed sales that lack one. A
+    trigger that finds the store unchanged starts no Spark job, and none logs an empty run.
+    """
+    nds, handled = warehouse.nds, None
 
+    def load(_: DataFrame, batch_id: int) -> None:
+        nonlocal handled
+        states = [table.state() for table in (nds.sales, *nds.member_tables.values())]
+        if states != handled and not pending_sales(nds.sales.unflagged(), nds.members()).isEmpty():
+            transfer(warehouse)
+            warehouse.compact()
+        handled = states
 
-def _load_files(
-    landing: LandingFolder, lines: DataFrame, overlooked: list[str], warehouse: Warehouse
-) -> None:
-    with warehouse.audit.run("ingest") as run, Scratch(warehouse.spark) as scratch:
-        all_lines = landing.with_hidden_lines(lines, overlooked)
-        arrived = FeedFiles.from_lines(all_lines, landing.names(overlooked), scratch)
-        Batch(arrived.records(), scratch, arrived.names).load(warehouse, run)
-    warehouse.compact()
+    return start(ticks(warehouse.spark), load, checkpoint, every)

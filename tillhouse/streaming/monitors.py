@@ -1,6 +1,6 @@
 """Tables that follow the feed, the sales and the audit log as they grow."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,11 +9,19 @@ from tillhouse.jobs.totals import RunningTotals
 from tillhouse.operators.cleaning import valid_rows
 from tillhouse.operators.members import Members, with_names
 from tillhouse.quality.load_log import fold_events
-from tillhouse.sources import files
+from tillhouse.sources.publication import publish
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.table import Table
+from tillhouse.sources.table import Store, Table
 from tillhouse.streaming.runner import start
 
+_OPEN_RUN = {
+    "load_id": "bigint",
+    "last_status": "string",
+    "first_time": "timestamp_ntz",
+    "last_time": "timestamp_ntz",
+    "event_count": "bigint",
+}
+
 
 def stream_counts(
     feed: DataFrame, folder: str, checkpoint: str, every: str | None = None
@@ -25,8 +33,7 @@ def stream_counts(
         .groupBy("field_name", "category")
         .agg(F.count("*").alias("sale_count"), F.max("landed_at").alias("last_landed_at"))
     )
-    table = _sink(counts, folder)
-    return start(counts, lambda rows, batch_id: table.replace(rows), checkpoint, every, "complete")
+    return start(counts, lambda rows, _: publish(rows, folder), checkpoint, every, "complete")
 
 
 def stream_totals(
@@ -50,7 +57,7 @@ def stream_totals(
 def stream_open_runs(
     events: DataFrame, folder: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Publish the runs that have begun but not ended.
+    """Keep the `open_runs` table in the folder current.
 
     The state keeps one short row for every run, ended or not, so that an old event that comes
     late reopens nothing. A batch only emits the runs that it touched.
@@ -63,7 +70,7 @@ def stream_open_runs(
         "event_count",
         "status = 'in_progress' AS is_open",
     )
-    table = _sink(runs.drop("is_open"), folder)
+    table = open_runs(events.sparkSession, folder)
 
     def update(rows: DataFrame, batch_id: int) -> None:
         with Scratch(table.spark) as scratch:
@@ -74,8 +81,6 @@ def stream_open_runs(
     return start(runs, update, checkpoint, every, "update")
 
 
-def _sink(stream: DataFrame, folder: str) -> Table:
-    spark = stream.sparkSession
-    table = Table(spark, files.qualified(spark, folder), dict(stream.dtypes))
-    table.create()
-    return table
+def open_runs(spark: SparkSession, folder: str) -> Table:
+    """The runs that have begun but not ended. Each batch builds on the last one's rows."""
+    return Table(Store(spark, folder), "open_runs", _OPEN_RUN)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources import files
-from tillhouse.sources.table import ddl
+from tillhouse.sources.rows import ddl
 
 
 def watch_parquet(spark: SparkSession, folder: str, columns: Mapping[str, str]) -> DataFrame:
@@ -15,6 +15,12 @@ def watch_parquet(spark: SparkSession, folder: str, columns: Mapping[str, str])
     return reader.parquet(files.verbatim(files.qualified(spark, folder)), recursiveFileLookup=True)
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream without rows or columns that makes every trigger run a batch."""
+    clock = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    return clock.where("value < 0").select()
+
+
 def start(
     stream: DataFrame,
     write_batch: Callable[[DataFrame, int], object],

@@ -32,6 +32,7 @@ class AuditLog:
     """Writes the two audit tables. Closing a run replaces only that run's own row."""
 
     def __init__(self, history: Table, events: Table, feed: str):
+        self._store = history.store
         self._history = history
         self._events = events
         self._feed = feed
@@ -46,23 +47,23 @@ class AuditLog:
 
         A process that is killed leaves its run 'in_progress'.
         """
-        run = Run(self.last_load_id() + 1)
-        name = f"{stage}.{self._feed}"
-        row = {"load_id": run.load_id, "dag_id": name, "task_id": task, "start_time": utc_now()}
-        opened = self._history.prepare_row(**row, status="in_progress")
-        self._history.commit(opened)
-        self._add_event(run, first_event, f"{stage} began")
+        with self._store.pinned():
+            run = Run(self.last_load_id() + 1)
+            row = {"load_id": run.load_id, "dag_id": f"{stage}.{self._feed}", "task_id": task}
+            row["start_time"] = utc_now()
+            opened = self._history.prepare_row(**row, status="in_progress")
+            self._store.commit(opened, self._event(run, first_event, f"{stage} began"))
 
         def close(event: str, message: str, **outcome) -> None:
-            self._add_event(run, event, message)
-            closed = self._history.prepare_row(**row, end_time=utc_now(), **outcome)
-            closed.replaces = opened.folders
-            self._history.commit(closed)
+            with self._store.pinned():
+                outcome |= row | {"end_time": utc_now()}
+                closed = self._history.prepare_row(opened.folders, **outcome)
+                self._store.commit(closed, self._event(run, event, message))
 
         try:
             yield run
         except Exception as error:
-            close("failed", _describe(error), status="failed", error_message=_describe(error))
+            close("failed", describe(error), status="failed", error_message=describe(error))
             raise
         done = f"{stage} handled {run.row_count} rows"
         close("completed", done, status="success", row_count=run.row_count)
@@ -91,22 +92,21 @@ class AuditLog:
                 "end_time": _now_column(),
                 "status": F.lit("failed"),
                 "row_count": F.lit(None),
-                "error_message": F.coalesce("error_message", F.lit(_describe(error))),
+                "error_message": F.coalesce("error_message", F.lit(describe(error))),
             }
             self._write_runs(runs.withColumns(failure), opened)
             raise
         self._write_runs(runs.withColumn("end_time", _now_column()), opened)
 
-    def _add_event(self, run: Run, status: str, message: str) -> None:
+    def _event(self, run: Run, status: str, message: str) -> Write:
         log.info("run %d %s: %s", run.load_id, status, message)
-        event = self._events.prepare_row(
+        return self._events.prepare_row(
             load_status_id=self._events.highest_id("load_status_id") + 1,
             load_id=run.load_id,
             status_time=utc_now(),
             status=status,
             message=message,
         )
-        self._events.commit(event)
 
     def _write_runs(self, runs: DataFrame, earlier: Write | None = None) -> Write:
         """Store the state of many runs in place of an earlier one, with an event for each."""
@@ -118,18 +118,15 @@ class AuditLog:
                 ELSE 'failed' END AS status""",
             "error_message AS message",
         )
-        write, _ = together(
-            runs.sparkSession,
-            [partial(self._history.prepare, runs), partial(self._events.append, events)],
-        )
-        write.replaces = earlier.folders if earlier else ()
-        self._history.commit(write)
-        return write
+        history = partial(self._history.prepare, runs, earlier.folders if earlier else ())
+        writes = together(runs.sparkSession, [history, partial(self._events.prepare, events)])
+        self._store.commit(*writes)
+        return writes[0]
 
 
 def _now_column():
     return F.lit(utc_now().isoformat()).cast("timestamp_ntz")
 
 
-def _describe(error: Exception) -> str:
+def describe(error: Exception) -> str:
     return f"{type(error).__name__}: {error}"

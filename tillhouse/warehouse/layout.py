@@ -1,6 +1,7 @@
 """The tables of a warehouse under one folder."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,30 +9,34 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.concurrency import together
 from tillhouse.functions.calendar import date_attributes, time_attributes
 from tillhouse.model import DATE, DIMENSIONS, LOOKUPS, TIME, Dimension
-from tillhouse.operators.keys import first_per_key, possible_matches, with_fresh_ids
+from tillhouse.operators.keys import first_per_key, with_fresh_ids
 from tillhouse.operators.members import Members, merge_members, unstack, with_names
-from tillhouse.sources import files
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.table import Table
+from tillhouse.sources.table import Store, Table
 from tillhouse.warehouse import schemas
-from tillhouse.warehouse.audit import AuditLog
+from tillhouse.warehouse.audit import AuditLog, Run
+from tillhouse.warehouse.flags import FlaggedSales
 
 _ATTRIBUTES = {DATE: date_attributes("sale_date"), TIME: time_attributes("sale_time")}
 
 
 class Warehouse:
-    """All tables under `folder`. One job at a time may write to them; any number may read.
+    """All tables under `folder`. Any number of jobs may read them.
 
-    `feed` names the feed in the audit log, whose runs are called `<stage>.<feed>`.
+    Of two jobs that overlap and write the same table, the one that commits later gets a
+    `WriteConflict`. `feed` names the feed in the audit log, whose runs are called `<stage>.<feed>`.
     """
 
     def __init__(self, spark: SparkSession, folder: str, feed: str = "sales"):
         self.spark = spark
-        self.uri = files.qualified(spark, folder)
+        self.store = Store(spark, folder)
+        # The log has commits of its own, so that jobs on different tables can run side by side.
+        log = Store(spark, folder, "_audit_commits")
         self._tables = {
-            name: Table(spark, f"{self.uri}/{name}", columns, schemas.PARTITIONS.get(name))
+            name: Table(log if name in schemas.LAYERS["audit"] else self.store, name, columns)
             for name, columns in schemas.TABLES.items()
         }
+        self._tables["nds_sales"] = FlaggedSales(self.store, self["transferred_sales"])
         self.nds = Layer(self["nds_sales"], {d: self[f"nds_{d.name}"] for d in LOOKUPS})
         self.dds = Layer(self["fact_sales"], {d: self[f"dim_{d.name}"] for d in DIMENSIONS})
         self.audit = AuditLog(self["load_history"], self["load_status"], feed)
@@ -39,11 +44,17 @@ class Warehouse:
     def __getitem__(self, name: str) -> Table:
         return self._tables[name]
 
+    @contextmanager
+    def run(self, stage: str, task: str = "load", first_event: str = "processing") -> Iterator[Run]:
+        """An audited run that sees the tables as of its start, plus its own writes."""
+        with self.audit.run(stage, task, first_event) as run, self.store.pinned():
+            yield run
+
     def create_tables(self, *layers: str) -> None:
         """Create the missing tables of some layers ('nds', 'dds', 'audit'), or of all."""
         for layer in layers or schemas.LAYERS:
-            for name in schemas.LAYERS[layer]:
-                self[name].create()
+            tables = [self[name] for name in schemas.LAYERS[layer]]
+            tables[0].store.commit(*(t.prepare_nothing() for t in tables if not t.exists()))
 
     def compact(self, most_small_writes: int = 64) -> list[str]:
         """Merge the small writes of tables that have gathered many, and name those tables.
@@ -52,10 +63,15 @@ class Warehouse:
         """
         return [name for name, table in self._tables.items() if table.compact(most_small_writes)]
 
+    def read_all(self) -> dict[str, DataFrame]:
+        """Every table as of one moment."""
+        with self.store.pinned():
+            return {name: table.read() for name, table in self._tables.items()}
+
     def register_views(self) -> None:
         """Let `spark.sql` read every table, as it is now, under its name."""
-        for name, table in self._tables.items():
-            table.read().createOrReplaceTempView(name)
+        for name, rows in self.read_all().items():
+            rows.createOrReplaceTempView(name)
 
 
 class Layer:
@@ -71,9 +87,14 @@ class Layer:
     def members(self) -> Members:
         return {d: as_members(d, table.read()) for d, table in self.member_tables.items()}
 
+    def read(self) -> tuple[DataFrame, Members]:
+        """The sales and the members as of one moment."""
+        with self.sales.store.pinned():
+            return self.sales.read(), self.members()
+
     def named_sales(self) -> DataFrame:
         """Every sale with the names behind its keys; null where a key is null or unknown."""
-        return with_names(self.sales.read(), self.members())
+        return with_names(*self.read())
 
     def add_members(self, sales: DataFrame, scratch: Scratch) -> Members:
         """Store the members that the sales are the first to name; return all members, each once."""
@@ -85,12 +106,13 @@ class Layer:
         self.append_members(unstack(merged.where("is_new"), grown))
         return unstack(merged, self.member_tables)
 
-    def unseen_sales(self, batch: DataFrame, batch_size: int, order: Sequence[str]) -> DataFrame:
+    def unseen_sales(self, batch: DataFrame, order: Sequence[str]) -> DataFrame:
         """The batch's first row of each invoice that isn't stored, with a new `sale_id`.
 
-        Picking, skipping and numbering share a single shuffle of the batch.
+        Picking, skipping and numbering share a single shuffle of the batch. Of the store, only the
+        invoice ids are read.
         """
-        stored = possible_matches(self.sales.read(), "invoice_id", batch, batch_size)
+        stored = self.sales.read().select("invoice_id")
         firsts = first_per_key(batch, ["invoice_id"], order)
         unseen = firsts.join(stored, "invoice_id", "left_anti")
         return with_fresh_ids(unseen, "sale_id", ["invoice_id"], self.sales.highest_id("sale_id"))
@@ -112,7 +134,7 @@ class Layer:
 
 def without_lineage(rows: DataFrame) -> DataFrame:
     """Mark sales or facts as written by no run and from no file. Other rows are unaffected."""
-    absent = (name for name in ("load_id", "file_name") if name not in rows.columns)
+    absent = (name for name in schemas.LINEAGE if name not in rows.columns)
     return rows.selectExpr("*", *(f"NULL AS {name}" for name in absent))
 
 

@@ -65,11 +65,13 @@ def _members(dimension: Dimension) -> dict[str, str]:
     }
 
 
-# Sales and facts name the run that wrote them, and sales their file; both are null on rows that
-# were taken over from elsewhere.
+# Sales and facts name the run that wrote them, and sales also their file and the run that flagged
+# them. These are null on rows that were taken over from elsewhere.
+LINEAGE = {"load_id": "bigint", "file_name": "string", "transferred_by": "bigint"}
+
 LAYERS = {
     "nds": {
-        "nds_sales": SALE | {"load_id": "bigint", "file_name": "string"},
+        "nds_sales": SALE | LINEAGE,
         **{f"nds_{lookup.name}": _members(lookup) for lookup in LOOKUPS},
     },
     "dds": {
@@ -105,18 +107,7 @@ LEDGERS = {
         **dict.fromkeys(FIELDS, "string"),
         "reasons": REASONS_TYPE,
     },
-    "backfilled_nights": {
-        "run_date": "date",
-        "rows_read": "bigint",
-        "sales_inserted": "bigint",
-        "rows_transferred": "bigint",
-        "facts_inserted": "bigint",
-        "fact_count": "bigint",
-        "fact_total": "decimal(20,2)",
-    },
+    "transferred_sales": {"sale_id": "bigint", "transferred_by": "bigint"},
 }
 
 TABLES = {name: columns for layer in LAYERS.values() for name, columns in layer.items()} | LEDGERS
-
-# A transfer reads and rewrites only the sales that wait for it.
-PARTITIONS = {"nds_sales": "is_transferred"}
