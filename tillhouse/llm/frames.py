@@ -46,19 +46,3 @@ def literal_table(spark: SparkSession, rows: Iterable[dict], schema: str) -> Dat
     """A small table that is part of the query plan."""
     content = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
     return spark.range(0, 1, 1, 1).select(F.inline(content))
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join a lookup of any size to rows of which one key may hold a large share.
-
-    The rows of a key are dealt out by a hash of `spread_by`, and a lookup row is copied only for
-    the salts that occur with its key, so rare keys cost no copies.
-    """
-    salts = 4 * shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    copies = salted.select(key, "salt").distinct().join(lookup, key)
-    return salted.join(copies, [key, "salt"], "left").drop("salt")

@@ -13,7 +13,8 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import Workspace, ascii_lower, or_empty, salted_lookup
+from tillhouse.llm.frames import Workspace, ascii_lower, or_empty
+from tillhouse.operators.skew import salted_lookup
 
 # The most used public suffixes of two labels; any other host ends in a suffix of one.
 COMPOUND_SUFFIXES = (

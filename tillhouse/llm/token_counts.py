@@ -17,7 +17,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tillhouse.llm.batches import text_slices
-from tillhouse.llm.frames import Workspace, or_empty, salted_lookup
+from tillhouse.llm.frames import Workspace, or_empty
+from tillhouse.operators.skew import salted_lookup
 from tillhouse.sources import files
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}

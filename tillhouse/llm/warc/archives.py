@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import slices
-from tillhouse.llm.frames import Workspace, or_empty, salted_lookup
+from tillhouse.llm.frames import Workspace, or_empty
 from tillhouse.llm.warc import records
+from tillhouse.operators.skew import salted_lookup
 from tillhouse.sources import files
 
 ARCHIVE_BYTES = 1 << 30
@@ -50,10 +51,11 @@ def write_archives(
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     firsts = rows.groupBy("content").agg(F.min("page").alias("original"), F.count("*").alias("n"))
     originals, n_repeated = scratch.stage_counted(firsts.where("n > 1").drop("n"))
-    if n_repeated:
-        rows = salted_lookup(rows, originals, "content", spread_by="page")
-    original = F.expr("nullif(original, page)") if n_repeated else F.when(F.lit(False), rows["page"])
-    planned = rows.select("page", "payload", original.alias("original"))
+    # If no payload repeats, saying so lets the optimizer drop the join and the shuffle of the pages.
+    originals = originals if n_repeated else originals.limit(0)
+    planned = salted_lookup(rows, originals, "content", spread_by="page").selectExpr(
+        "page", "payload", "nullif(original, page) AS original"
+    )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns))

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm.batches import lists
-from tillhouse.llm.frames import Workspace, literal_table, salted_lookup, shuffle_partitions
+from tillhouse.llm.frames import Workspace, literal_table
 from tillhouse.llm.warc import records
+from tillhouse.operators.skew import salted_lookup
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources import files
 
 _SAMPLES_PER_RANGE = 16
