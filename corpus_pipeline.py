@@ -64,7 +64,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents; each reads the Parquet that the last one wrote."""
+    """Apply the stages to the folder's documents; each rereads the last one's Parquet."""
     scratch = Workspace(spark)
     docs = table(spark, sf_dir, "documents")
     for _, stage in STAGES:
