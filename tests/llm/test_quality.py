@@ -11,7 +11,7 @@ def measured_plainly(text):
     lines = [line for line in (text or "").split("\n") if words(line)]
     windows = [tuple(own[start : start + 5]) for start in range(len(own) - 4)]
     counts = Counter(windows)
-    repeats = {at + step for at, seen in enumerate(windows) if counts[seen] > 1 for step in range(5)}
+    repeats = {at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(5)}
     symbols = sum((text or "").count(symbol) for symbol in "#*$%&|<>")
     return len(own), len("".join(own)), symbols, len(lines) - len(set(lines)), len(repeats)
 
@@ -53,7 +53,8 @@ def test_policies_and_ablations_need_only_the_ledger(spark):
     rows = [(0, 50), (short, 3), (short | symbols, 4), (symbols, 20), (symbols, 30), (abusive, 70)]
     ledger = spark.createDataFrame(rows, "failures long, n_words long")
     policies = quality.BASE_POLICY, quality.PROSE_POLICY, quality.CURRENT_POLICY
-    assert [quality.apply_policy(ledger, one).where("kept").count() for one in policies] == [4, 2, 1]
+    kept = [quality.apply_policy(ledger, policy).where("kept").count() for policy in policies]
+    assert kept == [4, 2, 1]
     effects = quality.ablations(ledger, quality.PROSE_POLICY)
     assert values(effects.where("docs_failing > 0")) == [
         ("abusive", False, 1, 1, 70),

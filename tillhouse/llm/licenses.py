@@ -11,7 +11,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import TERM, Workspace, literal_table, terms
@@ -85,7 +85,7 @@ NOTICES = (
     ),
     Notice("mit", "[spdx-license-identifier: mit]"),
     Notice("mpl-2", "subject to the terms of the [mozilla public license], v. [2.0]"),
-    Notice("unlicense", "this is [free and unencumbered] software released into the [public domain]"),
+    Notice("unlicense", "[free and unencumbered] software released into the [public domain]"),
 )
 
 
@@ -126,12 +126,12 @@ def _index(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
     rows = docs.select(
         F.monotonically_increasing_id().alias("row_no"), "doc_id", terms("text").alias("words")
     )
-    places = F.transform(
-        "words",
-        lambda word, at: F.when(word.isin(vocabulary), F.struct(at.alias("at"), word.alias("word"))),
-    )
-    n_words = F.size("words").cast("long").alias("n_words")
-    return rows.select("row_no", "doc_id", n_words, F.array_compact(places).alias("places"))
+
+    def place(word: Column, at: Column) -> Column:
+        return F.when(word.isin(vocabulary), F.struct(at.alias("at"), word.alias("word")))
+
+    places = F.array_compact(F.transform("words", place)).alias("places")
+    return rows.select("row_no", "doc_id", F.size("words").cast("long").alias("n_words"), places)
 
 
 def _postings(notices: Sequence[Notice], frequencies: dict[str, int], n_docs: int) -> list[dict]:
@@ -159,7 +159,8 @@ def _matches(index: DataFrame, postings: list[dict]) -> DataFrame:
     starts = votes.groupBy("row_no", "notice", "anchors", F.expr("at - offset AS origin")).count()
     candidates = starts.where("count = anchors").select("row_no", "notice", "origin")
 
-    expected = candidates.join(F.broadcast(table), "notice").selectExpr("*", "origin + offset AS at")
+    wordings = candidates.join(F.broadcast(table), "notice")
+    expected = wordings.selectExpr("*", "origin + offset AS at")
     checked = expected.join(places.selectExpr("*", "true AS stands"), places.columns, "left")
     verdicts = checked.groupBy("row_no", "notice", "label", "origin").agg(
         F.expr("count_if(key AND stands IS NULL) AS missing"),

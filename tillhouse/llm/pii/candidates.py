@@ -21,7 +21,9 @@ class Span(NamedTuple):
 # Every match counts that passes its kind's test. The second alternatives step over a whole run that
 # holds no match; trying again at each of its characters would take quadratic time.
 _CERTAIN = {
-    "email": re.compile(r"([A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+)|[A-Za-z0-9._%+-]+"),
+    "email": re.compile(
+        r"([A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+)|[A-Za-z0-9._%+-]+"
+    ),
     "ip": re.compile(r"([0-9]++(?:\.[0-9]++){3})|[0-9]+"),
     "card": re.compile(r"([0-9](?:[ -]?[0-9])++)"),
     "phone": re.compile(r"(\+[0-9][ ().0-9-]+[0-9])"),
@@ -48,7 +50,11 @@ _GENERATORS = [
             r"(?i)[\[({](at|dot)[\])}]| @ | dot | at [\w-]+\.\w",
             rf"(?i)(?<![\w.+-])([\w.+-]{{1,64}}{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{2,63}}){{1,4}})",
         ),
-        ("ip", "(?i):[0-9a-f]{0,4}:", r"(?i)(?<![\w:])((?:[\da-f]{0,4}:){2,7}[\da-f]{1,4})(?![\w:])"),
+        (
+            "ip",
+            "(?i):[0-9a-f]{0,4}:",
+            r"(?i)(?<![\w:])((?:[\da-f]{0,4}:){2,7}[\da-f]{1,4})(?![\w:])",
+        ),
         ("card", "[0-9]{4}", r"\b(\d{13,19})\b"),
         ("card", "[0-9]{4}", r"\b(?=(\d{4}([ .-])(?:\d{4}\2\d{4}\2\d{4}|\d{6}\2\d{4,5}))\b)"),
         (

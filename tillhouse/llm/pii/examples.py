@@ -32,7 +32,11 @@ _TELLING = {
         "&&&{at}&&&&&&&.de",
         "&&&&&&& @ &&&&.&&&&&.edu",
     ),
-    "ip": ("2001:db8:%%%%:%%%:%%%%:%%%%:%%:%%%%", "2001:db8::%%%%:%%%", "fe80::%%%%:%%%%:%%%%:%%%%"),
+    "ip": (
+        "2001:db8:%%%%:%%%:%%%%:%%%%:%%:%%%%",
+        "2001:db8::%%%%:%%%",
+        "fe80::%%%%:%%%%:%%%%:%%%%",
+    ),
     "card": ("4###############", "5###-####-####-####", "37## ###### #####", "4###.####.####.####"),
     "phone": (
         "(###) ###-####",
@@ -43,7 +47,11 @@ _TELLING = {
         "0# ## ## ## ##",
     ),
     "national_id": ("###-##-####",),
-    "iban": ("DE00 #### #### #### #### ##", "FR00#######################", "GB00~~~~##############"),
+    "iban": (
+        "DE00 #### #### #### #### ##",
+        "FR00#######################",
+        "GB00~~~~##############",
+    ),
     "secret": tuple(
         prefix + ("^" * 16 if prefix.isupper() else "?" * 32) for prefix in KEY_PREFIXES
     ),
@@ -97,7 +105,8 @@ def seed_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> Data
     rng = random.Random(seed)
     span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
     schema = pa.schema({"text": pa.string(), "spans": pa.list_(span)})
-    return spark.createDataFrame(pa.Table.from_pylist([_sentence(rng) for _ in range(count)], schema))
+    sentences = [_sentence(rng) for _ in range(count)]
+    return spark.createDataFrame(pa.Table.from_pylist(sentences, schema))
 
 
 def _sentence(rng: random.Random) -> dict:

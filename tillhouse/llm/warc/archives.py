@@ -22,7 +22,10 @@ _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
 
 def write_archives(
-    pages: DataFrame, folder: str, captured_at: str | None = None, archive_bytes: int = ARCHIVE_BYTES
+    pages: DataFrame,
+    folder: str,
+    captured_at: str | None = None,
+    archive_bytes: int = ARCHIVE_BYTES,
 ) -> DataFrame:
     """Write a record for each page; return `archive` (its URI), `n_records` and `n_bytes` per file.
 
@@ -51,7 +54,7 @@ def write_archives(
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     firsts = rows.groupBy("content").agg(F.min("page").alias("original"), F.count("*").alias("n"))
     originals, n_repeated = scratch.stage_counted(firsts.where("n > 1").drop("n"))
-    # If no payload repeats, saying so lets the optimizer drop the join and the shuffle of the pages.
+    # If no payload repeats, saying so lets the optimizer drop the join and its shuffle.
     originals = originals if n_repeated else originals.limit(0)
     planned = salted_lookup(rows, originals, "content", spread_by="page").selectExpr(
         "page", "payload", "nullif(original, page) AS original"

@@ -140,7 +140,7 @@ def _keys(captures: pa.StructArray) -> list[tuple]:
 
 
 def _splitters(runs: DataFrame, n_captures: int, n_ranges: int) -> list[tuple]:
-    """Keys that cut the captures into about `n_ranges` even ranges. Any keys give the same order."""
+    """Keys that cut the captures into about `n_ranges` even ranges. They only balance."""
     keys = runs.select(F.inline("captures")).select(*_KEY)
     share = min(1.0, _SAMPLES_PER_RANGE * n_ranges / max(n_captures, 1))
     sample = sorted(map(tuple, keys.sample(share, seed=0).collect()))

@@ -46,8 +46,8 @@ class Record:
 
     def compressed(self) -> bytes:
         headers = self.headers | {"Content-Length": len(self.block)}
-        lines = ["WARC/1.1", *(f"{k}: {value}" for k, value in headers.items() if value is not None)]
-        content = "\r\n".join(lines).encode() + _BLANK_LINE + self.block + _BLANK_LINE
+        lines = (f"\r\n{name}: {value}" for name, value in headers.items() if value is not None)
+        content = f"WARC/1.1{''.join(lines)}".encode() + _BLANK_LINE + self.block + _BLANK_LINE
         return gzip.compress(content, compresslevel=3, mtime=0)
 
 
