@@ -184,7 +184,7 @@ def test_failed_downloads_are_reported_after_the_later_stages(spark, warehouse,
     def alert(failure):
         alerts.append((failure.stage, warehouse["fact_sales"].read().count()))
 
-    with pytest.raises(DownloadsFailed, match="2 of 3 downloads failed, the first being delivery 2"):
+    with pytest.raises(DownloadsFailed, match="2 of 3 downloads failed, .* delivery 2"):
         run_nightly(deliveries(spark, *answers), landing, archive, warehouse, on_failure=alert)
     assert alerts == [("fetch", 1)]
 

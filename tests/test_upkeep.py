@@ -150,7 +150,8 @@ def test_an_export_replaces_the_last_and_loads_again(spark, sample_snapshot, war
 
     exported = [path.read_text() for path in Path(files.locate(folder)[1]).glob("*.csv")]
     assert [text.split("\n")[0] for text in exported] == [",".join(HEADERS.values())] * 3
-    assert spark.read.csv(f"{tmp_path}/export/current", header=True).count() == whole_minutes.count()
+    plainly_read = spark.read.csv(f"{tmp_path}/export/current", header=True)
+    assert plainly_read.count() == whole_minutes.count()
     ingest_folder(folder, tmp_path / "archive", warehouse)
     assert values(warehouse.nds.named_sales(), *FIELDS) == values(whole_minutes, *FIELDS)
 

@@ -56,7 +56,8 @@ def count_copies(judged: DataFrame, *per: str) -> DataFrame:
     rows = _with_identity(judged, is_valid="verdict = 'valid'")
     identity = (F.expr(f"if(verdict = 'incomplete', NULL, {name})") for name in _IDENTITY)
     kept = ["file_name", *per, "verdict"]
-    return rows.groupBy(*kept, *identity).agg(F.count("*").alias("repeats")).select(*kept, "repeats")
+    counts = rows.groupBy(*kept, *identity).agg(F.count("*").alias("repeats"))
+    return counts.select(*kept, "repeats")
 
 
 def clean(rows: DataFrame) -> DataFrame:

@@ -274,8 +274,9 @@ def transfer_between_databases(
     snapshot = Snapshot(spark, snapshot_folder)
     with _given_or_embedded(spark, source) as source, _given_or_embedded(spark, target) as target:
         source, target = (one.with_names(exchange.CLASSIC_NAMES) for one in (source, target))
+        stored = snapshot.read_all()
         fillings = (
-            partial(exchange.export_layer, {name: snapshot.stored(name) for name in layer}, database)
+            partial(exchange.export_layer, {name: stored[name] for name in layer}, database)
             for layer, database in ((NDS, source), (DDS, target))
         )
         together(spark, fillings)

@@ -92,7 +92,8 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     old, new = map(spark._jvm.org.apache.hadoop.fs.Path, (source, target))
     store = old.getFileSystem(spark._jsc.hadoopConfiguration())
     if store.exists(new) or not store.rename(old, new):
-        raise (FileExistsError if store.exists(new) else OSError)(f"can't move {source} to {target}")
+        error = FileExistsError if store.exists(new) else OSError
+        raise error(f"can't move {source} to {target}")
 
 
 def move(store: fs.FileSystem, source: str, target: str) -> None:

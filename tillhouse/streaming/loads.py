@@ -38,7 +38,7 @@ def stream_landing_folder(
                 Batch(arrived.records(), scratch, arrived.names).load(warehouse, run)
         warehouse.compact()
 
-    # Spark's file stream doesn't see empty and hidden files, so it alone would not wake up for them.
+    # Spark's file stream doesn't see empty and hidden files, so it wouldn't wake up for them.
     scanned, clock = landing.scan(warehouse.spark.readStream), ticks(warehouse.spark)
     return start(scanned.unionByName(clock, allowMissingColumns=True), load, checkpoint, every)
 

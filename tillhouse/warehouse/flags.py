@@ -52,17 +52,21 @@ class FlaggedSales(Table):
         return write
 
     def compact(self, most_small_writes: int) -> bool:
+        folded = self._fold(most_small_writes)
+        return super().compact(most_small_writes) or folded
+
+    def _fold(self, most_small_writes: int) -> bool:
         """Fold a grown ledger in, if that rewrites at most two sales for each flag that it sets."""
         with self.store.pinned():
             writes = self.ledger.locations()
-            large = sum(map(files.folder_size, writes)) > _CHEAP_LEDGER_BYTES
-            if large or len(writes) > most_small_writes:
-                stored = super().read()
-                if stored.where("NOT is_transferred").count() <= 2 * self.ledger.read().count():
-                    self.store.commit(self.prepare_replacement(self._with_ledger(stored), ["false"]))
-                    super().compact(most_small_writes)
-                    return True
-            return super().compact(most_small_writes)
+            small = sum(map(files.folder_size, writes)) <= _CHEAP_LEDGER_BYTES
+            if small and len(writes) <= most_small_writes:
+                return False
+            stored = super().read()
+            if stored.where("NOT is_transferred").count() > 2 * self.ledger.read().count():
+                return False
+            self.store.commit(self.prepare_replacement(self._with_ledger(stored), ["false"]))
+        return True
 
     def _with_ledger(self, stored: DataFrame) -> DataFrame:
         """The sales that were stored unflagged, as they are now."""
