@@ -46,13 +46,26 @@ def test_the_corpus_and_odd_texts_equal_all_pairs(spark, texts):
     assert values(jaccard_components(documents(spark, texts))) == joined_plainly(texts)
 
 
-@pytest.mark.parametrize(("length", "percent", "group_size"), [(5, 75, 7), (2, 50, 1), (3, 100, 512)])
+@pytest.mark.parametrize("length, percent, group_size", [(5, 75, 7), (2, 50, 1), (3, 100, 512)])
 def test_small_groups_and_blocks_lose_no_link(spark, length, percent, group_size):
     texts = families(length)
     found = jaccard_components(documents(spark, texts), length, percent, group_size, 5000)
     assert values(found) == joined_plainly(texts, length, percent)
 
 
+def test_filled_in_templates_link_with_each_other_through_a_third_or_not_at_all(spark):
+    blanks = {1: 3, 2: 14, 3: 14}
+    texts = [
+        f"{prose(template, 60)} {prose(100 * template + no, size)}"
+        for template, size in blanks.items()
+        for no in range(5)
+    ]
+    texts.append(prose(2, 60))
+    found = values(jaccard_components(documents(spark, texts)))
+    assert found == joined_plainly(texts)
+    assert [row[2:] for row in found[4::5]] == [(0, 4), (5, 1), (14, 0)]
+
+
 def test_exactly_three_quarters_links_and_odd_ids_are_defined(spark):
     text = prose(1, 12).split()
     texts = [" ".join(part) for part in (text, text[:10], text[3:], text, ["x"], ["x"])]

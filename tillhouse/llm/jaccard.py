@@ -1,7 +1,8 @@
 """An exact Jaccard self-join on word shingles, through a token-group matrix.
 
 1. Shingles are counted over the corpus. A document with too many that no other has is done.
-2. Documents with equal sets become one class, which takes part once.
+2. Copies, and documents of one size that differ only in shingles that no other has, are equally
+   similar to everything. They become one class, which takes part once.
 3. Similar classes are partitioned into groups of bounded size. A group stores the union of its
    tokens (shingle fingerprints) and which member has which.
 4. The matrix, kept sparse as (token, group) rows, tells which groups can hold a link at all. Tokens
@@ -32,7 +33,10 @@ from tillhouse.operators.skew import salted_lookup
 
 _GROUP_TOKENS = 500_000
 
-_SETS = "doc_id long, n_shingles long, digest binary, family long, rivals long, tokens binary"
+_SETS = (
+    "doc_id long, digest binary, "
+    "n_shingles long, n_shared long, family long, rivals long, tokens binary"
+)
 _LINKS = "doc_id long, anchor long, n_links long"
 
 
@@ -59,7 +63,7 @@ def jaccard_components(
         raise ValueError("percent must be above 0 and at most 100")
     with Workspace(docs.sparkSession) as scratch:
         sets = _shingle_sets(docs, shingle_words, percent, block_bytes, scratch)
-        classes = scratch.stage(_classes(sets))
+        classes = scratch.stage(_classes(sets, percent))
         groups = scratch.stage(_groups(classes, percent, group_size))
         links = scratch.stage(_links(groups, scratch.stage(_group_pairs(groups)), percent))
         edges = links.where("anchor < doc_id").selectExpr("doc_id AS high", "anchor AS low")
@@ -108,8 +112,6 @@ def _describe(
     """
     tokens, text_no = _shingles(docs, length)
     sizes = np.bincount(text_no, minlength=len(docs))
-    digests = [sums(part, offsets_of(sizes), np.uint64) for part in (tokens, scramble(~tokens))]
-
     frequency = census.counts(tokens, shared)
     needed = -(-sizes * percent // 100)
     n_shared = sums(frequency > 1, offsets_of(sizes))
@@ -126,11 +128,14 @@ def _describe(
     family = np.full(len(docs), np.iinfo(np.int64).max)
     core = rest <= needed[text_no]
     np.minimum.at(family, text_no[core], scramble(tokens[core]).view(np.int64))
+    halves = (sums(part, offsets, np.uint64) for part in (tokens, scramble(~tokens)))
+    digests = np.column_stack([chain(half, sizes.astype(np.uint64)) for half in halves])
     return pa.table(
         {
             "doc_id": docs["doc_id"],
+            "digest": pack(digests.ravel(), 2 * np.arange(len(docs) + 1)),
             "n_shingles": sizes,
-            "digest": pack(np.column_stack(digests).ravel(), 2 * np.arange(len(docs) + 1)),
+            "n_shared": n_shared,
             "family": family,
             "rivals": rivals,
             "tokens": pack(tokens, offsets),
@@ -138,15 +143,23 @@ def _describe(
     )
 
 
-def _classes(sets: DataFrame) -> DataFrame:
-    """One row for each distinct set that may have links, named by its smallest id."""
-    alike = [F.first(name).alias(name) for name in ("n_shingles", "family", "rivals", "tokens")]
-    members = sets.where("rivals > 0").groupBy("digest")
-    return members.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *alike)
+def _classes(sets: DataFrame, percent: int) -> DataFrame:
+    """One row for each class that may have links, named by its smallest id.
+
+    It has `copies` members, and is `mutual` if they link with each other.
+    """
+    alike = [F.first(name).alias(name) for name in sets.columns[2:]]
+    mutual = f"100 * n_shared >= {percent} * (2 * n_shingles - n_shared) AS mutual"
+    return (
+        sets.where("rivals > 0")
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *alike)
+        .selectExpr("*", mutual)
+    )
 
 
 def _groups(classes: DataFrame, percent: int, group_size: int) -> DataFrame:
-    """Split each family into groups. A class whose rivals are all its own copies needs none."""
+    """Split each family into groups. A class whose rivals are all its own members needs none."""
     contested = classes.where(f"rivals > least(copies, {np.iinfo(np.uint32).max - 1})")
     needed = F.greatest(F.count("*") / group_size, F.sum("n_shingles") / _GROUP_TOKENS)
     large = contested.groupBy("family").agg(F.ceil(needed).alias("parts")).where("parts > 1")
@@ -173,8 +186,9 @@ def _links(groups: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     queries = stored.toDF("queries_id", "queries")
     across = pairs.join(queries, "queries_id").join(stored, "group_id").select("queries", "group")
     within = groups.where("n_members > 1").select(F.struct(*token_groups.STORED).alias("group"))
-    near = within.mapInArrow(partial(_open, token_groups.links_within, percent), _LINKS)
-    return near.union(across.mapInArrow(partial(_open, token_groups.links_between, percent), _LINKS))
+    inner = within.mapInArrow(partial(_open, token_groups.links_within, percent), _LINKS)
+    outer = across.mapInArrow(partial(_open, token_groups.links_between, percent), _LINKS)
+    return inner.union(outer)
 
 
 def _open(
@@ -188,10 +202,13 @@ def _open(
 def _per_document(
     sets: DataFrame, classes: DataFrame, links: DataFrame, roots: DataFrame
 ) -> DataFrame:
+    outside = links.groupBy("doc_id").agg(F.sum("n_links").alias("outside"))
     verdicts = (
-        classes.join(links.groupBy("doc_id").agg(F.sum("n_links").alias("near")), "doc_id", "left")
+        classes.join(outside, "doc_id", "left")
         .join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .selectExpr("digest", "coalesce(root, doc_id) AS root", "copies - 1 + nvl(near, 0) AS links")
+        .withColumn("links", F.expr("if(mutual, copies - 1, 0) + nvl(outside, 0)"))
+        .where("links > 0")
+        .selectExpr("digest", "coalesce(root, doc_id) AS root", "links")
     )
     rows = sets.select("doc_id", "n_shingles", "digest", "rivals")
     linked = salted_lookup(rows.where("rivals > 0"), verdicts, "digest", spread_by="doc_id")
