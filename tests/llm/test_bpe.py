@@ -29,7 +29,7 @@ def test_ids_are_tiktokens_and_decode_to_the_text(spark, vocabulary, texts):
     code_points = [*range(0x500), *range(0x2000, 0x2070), 0x1F642]
     noise = "".join(map(chr, random.Random(0).choices(code_points, k=20_000)))
     texts = [*texts, noise, "it's <|endoftext|>  \n\n'll", "漢字" * 200, " " * 999]
-    rows = by_id(bpe.decode(bpe.encode(documents(spark, texts), vocabulary), vocabulary))
+    rows = by_id(bpe.round_trip(documents(spark, texts), vocabulary))
     expected = library(vocabulary).encode_ordinary_batch([text or "" for text in texts])
     for no, text in enumerate(texts):
         assert (rows[no].ids, rows[no].decoded) == (expected[no], (text or "").encode())

@@ -10,6 +10,7 @@ import base64
 import itertools
 import os
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -31,6 +32,11 @@ _NO_TOKEN = -1
 _NO_RANK = (1 << 30) - 1
 _POSITION = (1 << 32) - 1
 
+_ENCODED = "doc_id long, ids array<int>"
+_DECODED = f"{_ENCODED}, decoded binary"
+
+Batches = Iterator[pa.RecordBatch]
+
 
 class Vocabulary:
     """Tokens by rank, which is also their id, and the pairs of tokens that make another token."""
@@ -62,16 +68,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has no ids. Texts and pieces of any length are encoded whole. Ids of
     documents are only carried along, so they may be null or repeated. No rows give no rows.
     """
-
-    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                ids = encoder.encode(filled(batch["text"][part]))
-                yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ids})
-
-    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    return rows.mapInArrow(encode_batches, "doc_id long, ids array<int>")
+    return _texts(docs).mapInArrow(partial(_encode_batches, vocabulary), _ENCODED)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -80,19 +77,39 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     They stay bytes because a run of ids may end inside a character. Null ids decode to null; an id
     beyond the vocabulary is an error.
     """
-    tokens = vocabulary.tokens
+    rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "CAST(ids AS array<int>) AS ids")
+    return rows.mapInArrow(partial(_decode_batches, vocabulary), _DECODED)
 
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()
-            for part in slices(counts, BATCH_BYTES // 2):
-                ids = batch["ids"][part]
-                parts = lists(tokens.take(ids.flatten()), offsets_of(counts[part]))
-                decoded = pc.if_else(ids.is_valid(), pc.binary_join(parts, b""), None)
-                yield batch[part].append_column("decoded", decoded)
 
-    rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "CAST(ids AS array<int>) AS ids")
-    return rows.mapInArrow(decode_batches, "doc_id long, ids array<int>, decoded binary")
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`decode(encode(docs))`, in one Python worker per task instead of two."""
+
+    def both(batches: Batches) -> Batches:
+        return _decode_batches(vocabulary, _encode_batches(vocabulary, batches))
+
+    return _texts(docs).mapInArrow(both, _DECODED)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+
+
+def _encode_batches(vocabulary: Vocabulary, batches: Batches) -> Batches:
+    encoder = Encoder(vocabulary)
+    for batch in batches:
+        for part in text_slices(batch["text"]):
+            ids = encoder.encode(filled(batch["text"][part]))
+            yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ids})
+
+
+def _decode_batches(vocabulary: Vocabulary, batches: Batches) -> Batches:
+    for batch in batches:
+        counts = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()
+        for part in slices(counts, BATCH_BYTES // 2):
+            ids = batch["ids"][part]
+            tokens = lists(vocabulary.tokens.take(ids.flatten()), offsets_of(counts[part]))
+            decoded = pc.if_else(ids.is_valid(), pc.binary_join(tokens, b""), None)
+            yield batch[part].append_column("decoded", decoded)
 
 
 class Encoder:

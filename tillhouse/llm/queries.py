@@ -79,8 +79,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that they decode to."""
     vocabulary = bpe.Vocabulary.from_file(tokenizer_path(ENCODING_RANKS, tokenizer_dir))
-    encoded = bpe.encode(table(spark, folder, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).selectExpr(
+    return bpe.round_trip(table(spark, folder, "documents"), vocabulary).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
