@@ -5,6 +5,8 @@ last return the columns that they were given, whatever those are called. An empt
 through every stage, and texts of any length are read whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tillhouse.llm import bpe, contamination, jaccard, quality
 from tillhouse.llm.frames import Workspace
 from tillhouse.llm.pii import detector, examples
 from tillhouse.llm.queries import ENCODING_RANKS, table, tokenizer_path
+from tillhouse.session import get_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +52,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text is encoded as the empty one.
     """
     vocabulary = bpe.Vocabulary.from_file(tokenizer_path(ENCODING_RANKS))
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).selectExpr(
+    return bpe.round_trip(docs, vocabulary).selectExpr(
         "doc_id", "bigint(size(ids)) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256"
     )
 
@@ -70,3 +73,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch.stage(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    folders = parser.parse_args()
+    run(get_session(), folders.corpus).write.parquet(folders.output)
+
+
+if __name__ == "__main__":
+    main()
