@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import Workspace, terms
+from tillhouse.operators.skew import salted_lookup
 
 # 8-byte hashes of this many shingles are broadcast; those of a larger benchmark join by shuffle.
 BROADCAST_SHINGLES = 5_000_000
@@ -78,7 +79,7 @@ def _slices(words: str, length: str | int) -> Column:
 
 
 def _windows(benchmark: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
-    """The distinct windows: `window_no`, `item_ids`, their `shingles` and the `length` of those."""
+    """The distinct windows: `words`, `item_ids`, `window_no`, `shingles` and their `length`."""
     items = benchmark.select("item_id", terms("text").alias("words")).where("size(words) > 0")
     windows = items.select("item_id", F.explode(_slices("words", window_words)).alias("words"))
     return (
@@ -86,7 +87,7 @@ def _windows(benchmark: DataFrame, window_words: int, shingle_words: int) -> Dat
         .agg(F.collect_set("item_id").alias("item_ids"))
         .withColumn("length", F.least(F.size("words"), F.lit(shingle_words)))
         .withColumn("window_no", F.monotonically_increasing_id())
-        .select("window_no", "item_ids", "length", _slices("words", "length").alias("shingles"))
+        .withColumn("shingles", _slices("words", "length"))
     )
 
 
@@ -112,14 +113,17 @@ def _scan(docs: DataFrame, known: DataFrame, lengths: list[int]) -> DataFrame:
 
 
 def _prefixes(windows: DataFrame, matches: DataFrame) -> DataFrame:
-    """The windows whose shingles all occur, each with its rarest `shingle` at `offset`."""
+    """Per `shingle`, the `windows` in which it is the rarest, of those whose shingles all occur."""
     rarity = matches.groupBy("shingle").count()
     members = windows.select("window_no", F.posexplode("shingles").alias("offset", "shingle"))
     ranked = members.join(rarity, "shingle", "left").fillna({"count": 0})
     rarest = ranked.groupBy("window_no").agg(F.min(F.struct("count", "offset")).alias("rarest"))
     possible = rarest.where("rarest.count > 0").select("window_no", "rarest.offset")
-    return windows.join(possible, "window_no").selectExpr(
-        "shingles[offset] AS shingle", "offset", "shingles", "item_ids"
+    window = F.struct("offset", F.size("shingles").alias("size"), "words", "item_ids")
+    return (
+        windows.join(possible, "window_no")
+        .groupBy(F.expr("shingles[offset] AS shingle"))
+        .agg(F.collect_list(window).alias("windows"))
     )
 
 
@@ -128,22 +132,21 @@ def _occurrences(matches: DataFrame, prefixes: DataFrame, window_words: int) ->
     in_text = Window.partitionBy("row_no", "length").orderBy("at")
     in_run = Window.partitionBy("row_no", "length", "run").orderBy("at")
     nearby = F.collect_list("shingle").over(in_run.rowsBetween(1 - window_words, window_words - 1))
-    places = (
-        matches.withColumn("run", F.col("at") - F.row_number().over(in_text))
+    candidates = (
+        salted_lookup(matches, prefixes, "shingle", spread_by="row_no")
+        .withColumn("run", F.col("at") - F.row_number().over(in_text))
         .withColumn("before", F.least(F.row_number().over(in_run), F.lit(window_words)) - 1)
         .withColumn("nearby", nearby)
+        .select("row_no", "at", "before", "nearby", F.inline("windows"))
     )
+    # The document's words there: all of the first shingle, and the last word of each further one.
+    stretch = "slice(nearby, greatest(before - offset, 0) + 1, size)"
+    its_words = f"flatten(transform({stretch}, (one, no) -> if(no = 0, one, slice(one, -1, 1))))"
     return (
-        places.join(prefixes, "shingle")
-        .where("size(nearby) >= size(shingles)")
-        .where("before >= offset AND size(nearby) - before >= size(shingles) - offset")
-        .where("slice(nearby, greatest(before - offset, 0) + 1, size(shingles)) = shingles")
-        .selectExpr(
-            "row_no",
-            "at - offset AS start",
-            "at - offset + size(shingles) + length - 1 AS end",
-            "item_ids",
-        )
+        candidates.where("size(nearby) >= size")
+        .where("before >= offset AND size(nearby) - before >= size - offset")
+        .where(f"{its_words} = words")
+        .selectExpr("row_no", "at - offset AS start", "start + size(words) AS end", "item_ids")
     )
 
 
