@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import Scratch
 
-# In a lower-cased text: a run of anything but ASCII punctuation, white space and controls.
-TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# In a lower-cased text: a run of anything but ASCII punctuation, white space and controls. With the
+# letters first, one comparison settles most characters.
+TERM = "[a-z0-9\x80-\U0010ffff]+"
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
