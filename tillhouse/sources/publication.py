@@ -51,7 +51,7 @@ def publish(
     root, edition = files.qualified(spark, folder), uuid.uuid4().hex[:12]
     current, draft = f"{root}/current", f"{root}/_draft-{edition}"
     replacing = files.exists(*files.locate(current))
-    if replacing and not files.exists(*files.locate(f"{current}/{_MARK}")):
+    if replacing and not is_published(spark, folder):
         raise FileExistsError(f"{current} exists and is not an earlier publication")
 
     rows.write.save(draft, file_format, partitionBy=partition_by, **options)
@@ -71,6 +71,10 @@ def publish_all(results: Mapping[str, DataFrame], folder: str) -> dict[str, Publ
     return dict(zip(results, together(spark, writes), strict=True))
 
 
+def is_published(spark: SparkSession, folder: str) -> bool:
+    return files.exists(*files.locate(f"{files.qualified(spark, folder)}/current/{_MARK}"))
+
+
 def published(spark: SparkSession, folder: str) -> Publication:
     """Open what was last published in the folder; `FileNotFoundError` if nothing was."""
     current = f"{files.qualified(spark, folder)}/current"

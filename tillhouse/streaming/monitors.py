@@ -9,7 +9,8 @@ from tillhouse.jobs.totals import RunningTotals
 from tillhouse.operators.cleaning import valid_rows
 from tillhouse.operators.members import Members, with_names
 from tillhouse.quality.load_log import fold_events
-from tillhouse.sources.publication import publish
+from tillhouse.sources.publication import is_published, publish
+from tillhouse.sources.rows import no_rows
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.table import Store, Table
 from tillhouse.streaming.runner import start
@@ -33,6 +34,8 @@ def stream_counts(
         .groupBy("field_name", "category")
         .agg(F.count("*").alias("sale_count"), F.max("landed_at").alias("last_landed_at"))
     )
+    if not is_published(feed.sparkSession, folder):
+        publish(no_rows(feed.sparkSession, dict(counts.dtypes)), folder)
     return start(counts, lambda rows, _: publish(rows, folder), checkpoint, every, "complete")
 
 
