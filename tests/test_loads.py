@@ -1,5 +1,6 @@
 """Ingest and transfer: what they write, however they are stopped, replayed or batched."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
@@ -179,6 +180,21 @@ def test_a_run_is_open_while_it_works_and_stays_so_if_killed(warehouse):
     ]
 
 
+def test_jobs_log_and_compact_side_by_side(spark, warehouse):
+    def log_runs(stage):
+        own = Warehouse(spark, warehouse.store.uri)
+        for _ in range(5):
+            with own.run(stage):
+                pass
+
+    with warehouse.run("fetch"), ThreadPoolExecutor(2) as pool:
+        list(pool.map(log_runs, ["ingest", "transfer"]))
+        assert "load_history" in Warehouse(spark, warehouse.store.uri).compact(most_small_writes=2)
+    history = values(warehouse["load_history"].read(), "load_id", "status")
+    assert history == [(load_id, "success") for load_id in range(1, 12)]
+    assert values(warehouse["load_status"].read(), "load_status_id") == list(range(1, 23))
+
+
 def test_a_night_that_stops_after_every_step_is_reported_like_an_undisturbed_one(
     spark, warehouse, expected
 ):

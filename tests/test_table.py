@@ -110,6 +110,15 @@ def test_compacting_keeps_rows_in_their_partitions_and_leaves_large_writes(
     assert values(table.read().where("done IS NOT NULL")) == [(1, False), (2, True), (3, False)]
 
 
+def test_compacting_does_not_disturb_an_append_under_way(spark, table):
+    for number in (1, 2):
+        table.append(items(spark, number))
+    under_way = table.prepare(items(spark, 3))
+    assert as_another_job_sees(table).compact(most_small_writes=1)
+    table.store.commit(under_way)
+    assert values(table.read(), "item_id") == [1, 2, 3]
+
+
 def test_borrowed_rows_are_read_in_place_and_never_changed_or_copied(spark, table, tmp_path):
     outside = str(tmp_path / "outside")
     items(spark, 1, 2).union(items(spark, 7, done="NULL")).write.parquet(outside)

@@ -54,7 +54,7 @@ def fetch(deliveries: DataFrame, landing_folder: str, warehouse: Warehouse) -> F
             first_failure="min(nvl2(error_message, delivery_id, NULL))",
         )
         outcomes = ledger.read_folders(write.folders)
-        with warehouse.audit.requests(outcomes):
+        with warehouse.audit.requests(outcomes, run):
             land(deliveries, landing_folder)
             warehouse.store.commit(write)
         run.row_count = write.measured["records"]

@@ -1,5 +1,6 @@
 """Set up, repair, compact and rebuild a warehouse."""
 
+import logging
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -16,18 +17,22 @@ from tillhouse.sources.snapshot import Snapshot
 from tillhouse.warehouse import Warehouse, schemas
 from tillhouse.warehouse.layout import as_stored, without_lineage
 
+log = logging.getLogger(__name__)
+
 
 def take_over(snapshot: Snapshot, warehouse: Warehouse) -> None:
     """Create the missing tables and copy a snapshot's rows into them, ids included.
 
-    A table takes over a snapshot only while it is empty, so a rerun only finishes what was left.
+    Each layer is copied in one step and only while it is empty, so a rerun finishes what was left.
     """
     warehouse.create_tables()
-    for layer in schemas.LAYERS.values():
-        empty = [warehouse[name] for name in layer if not warehouse[name].locations()]
-        copies = (partial(t.prepare, without_lineage(snapshot.stored(t.name))) for t in empty)
-        if empty:
-            empty[0].store.commit(*together(warehouse.spark, copies))
+    for layer, names in schemas.LAYERS.items():
+        tables = [warehouse[name] for name in names]
+        if any(table.locations() for table in tables):
+            log.warning("the %s tables hold rows already and take nothing over", layer)
+            continue
+        copies = (partial(t.prepare, without_lineage(snapshot.stored(t.name))) for t in tables)
+        tables[0].store.commit(*together(warehouse.spark, copies))
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:

@@ -24,6 +24,7 @@ from tillhouse.sources import files
 from tillhouse.sources.rows import arrow_rows, ddl, no_rows
 
 _SMALL_BYTES = 64 * 1024 * 1024
+_PROVISIONAL = "-provisional"
 
 
 class WriteConflict(RuntimeError):
@@ -32,8 +33,13 @@ class WriteConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class State:
-    """What a table consists of. `borrowed` is the SQL condition on its borrowed rows, if any."""
+    """What a table consists of.
 
+    `revision` counts the commits that changed its rows. `borrowed` is the SQL condition on its
+    borrowed rows, if it has any.
+    """
+
+    revision: int = 0
     folders: list[str] = field(default_factory=list)
     highest_ids: dict[str, int] = field(default_factory=dict)
     borrowed: str | None = None
@@ -45,7 +51,7 @@ class Write:
 
     folders: list[str]
     measured: dict
-    changes: dict[str, tuple[State | None, State]]
+    changes: dict[str, tuple[State, State]]
 
 
 class Store:
@@ -76,20 +82,36 @@ class Store:
             with self._lock:
                 self._pins -= 1
 
-    def commit(self, *writes: Write) -> None:
-        """Make the writes visible in one step, unless one of their tables has changed meanwhile."""
-        changes = {name: pair for write in writes for name, pair in write.changes.items()}
-        changed = {name: after for name, (before, after) in changes.items() if after != before}
+    def commit(self, *writes: Write, same_rows: bool = False) -> None:
+        """Make the writes visible in one step, unless their tables' rows have changed meanwhile.
+
+        Writes that only lay the `same_rows` out anew neither mind appends nor disturb them.
+        """
+        changes = {
+            name: (before, after)
+            for write in writes
+            for name, (before, after) in write.changes.items()
+            if after != before or not before.revision
+        }
         with self._lock:
-            while changed:
+            while changes:
                 newest = self._catch_up()
-                if overtaken := [name for name in changes if newest.get(name) != changes[name][0]]:
-                    raise WriteConflict(f"another job has changed {overtaken} in {self.uri}")
+                changed = {name: self._applied(name, *changes[name], same_rows) for name in changes}
                 content = json.dumps(newest | changed, default=vars).encode()
                 if files.create_new(self.spark, self._file(self._number + 1), content):
                     self._pinned = self._pinned | changed
                     return
 
+    def _applied(self, name: str, before: State, after: State, same_rows: bool) -> State:
+        now = self._newest.get(name, State())
+        removed = set(before.folders) - set(after.folders)
+        if not removed <= set(now.folders) or not (same_rows or now.revision == before.revision):
+            raise WriteConflict(f"another job has changed {self.uri}/{name}")
+        folders = sorted(set(now.folders) - removed | set(after.folders) - set(before.folders))
+        if same_rows:
+            return replace(now, folders=folders, borrowed=after.borrowed)
+        return replace(after, folders=folders, revision=now.revision + 1)
+
     def _catch_up(self) -> dict[str, State]:
         """Find the last commit by probing ahead in growing steps; the folder is never listed."""
         number, step = self._number, 1
@@ -118,7 +140,7 @@ class Table:
         self._borrowed: DataFrame | None = None
 
     def exists(self) -> bool:
-        return self.name in self.store.states()
+        return self.state().revision > 0
 
     def state(self) -> State:
         return self.store.states().get(self.name, State())
@@ -165,17 +187,27 @@ class Table:
 
     def compact(self, most_small_writes: int) -> bool:
         """Merge the small writes into one if there are more than so many. Large ones stay."""
-        folders = self.state().folders
+        folders = [folder for folder in self.state().folders if not folder.endswith(_PROVISIONAL)]
         if len(folders) > most_small_writes:
             folders = [f for f in folders if files.folder_size(f"{self.uri}/{f}") < _SMALL_BYTES]
         if len(folders) <= most_small_writes:
             return False
-        self.store.commit(self.prepare(self.read_folders(folders).hint("rebalance"), folders))
+        merged = self.prepare(self.read_folders(folders).hint("rebalance"), folders)
+        self.store.commit(merged, same_rows=True)
         return True
 
-    def prepare(self, rows: DataFrame, replaces: Collection[str] = (), **aggregates: str) -> Write:
-        """Write rows in place of some folders, evaluating any SQL aggregates on the way."""
-        before, folder, seen = self.store.states().get(self.name), _new_folder(), Observation()
+    def prepare(
+        self,
+        rows: DataFrame,
+        replaces: Collection[str] = (),
+        provisional: bool = False,
+        **aggregates: str,
+    ) -> Write:
+        """Write rows in place of some folders, evaluating any SQL aggregates on the way.
+
+        Compaction leaves a `provisional` write alone, so that its writer can still replace it.
+        """
+        before, folder, seen = self.state(), _new_folder(provisional), Observation()
         aggregates |= {"size": "count(*)"} | {name: f"max({name})" for name in self.ids}
         metrics = (F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())
         observed = self._conform(rows).observe(seen, *metrics)
@@ -204,37 +236,38 @@ class Table:
             write.changes[self.name] = before, replace(after, borrowed=left)
         return write
 
-    def prepare_row(self, replaces: Collection[str] = (), **values) -> Write:
+    def prepare_row(
+        self, replaces: Collection[str] = (), provisional: bool = False, **values
+    ) -> Write:
         """Write one row without a Spark job, which works even when the cluster doesn't."""
-        before, folder, content = self.store.states().get(self.name), _new_folder(), io.BytesIO()
+        before, folder, content = self.state(), _new_folder(provisional), io.BytesIO()
         pq.write_table(arrow_rows([values], ddl(self.columns)), content)
         files.write_bytes(*files.locate(f"{self.uri}/{folder}/row.parquet"), content.getvalue())
         return self._write(before, [folder], values, replaces)
 
     def prepare_nothing(self, replaces: Collection[str] = ()) -> Write:
         """A write without rows: it creates the table, or takes folders out of it."""
-        return self._write(self.store.states().get(self.name), [], {}, replaces)
+        return self._write(self.state(), [], {}, replaces)
 
     def prepare_borrowing(self, rows: DataFrame, highest_ids: Mapping[str, int | None]) -> Write:
         """Start a throwaway table from rows that stay where they are and are never changed."""
         self._borrowed = self._conform(rows)
         highest = {name: max(highest_ids.get(name) or 0, 0) for name in self.ids}
-        return Write([], {}, {self.name: (None, State([], highest, "true"))})
+        return Write([], {}, {self.name: (State(), State(0, [], highest, "true"))})
 
     def _write(
-        self, before: State | None, folders: list[str], measured: dict, replaces: Collection[str]
+        self, before: State, folders: list[str], measured: dict, replaces: Collection[str]
     ) -> Write:
-        old = before or State()
-        if not set(replaces) <= set(old.folders):
-            raise WriteConflict(f"another job has replaced rows of {self.uri}")
-        kept = [folder for folder in old.folders if folder not in replaces]
-        highest = {n: max(old.highest_ids.get(n, 0), measured.get(n) or 0) for n in self.ids}
-        after = State(kept + folders, highest, old.borrowed)
+        if not set(replaces) <= set(before.folders):
+            raise WriteConflict(f"another job has changed {self.uri}")
+        kept = [folder for folder in before.folders if folder not in replaces]
+        highest = {n: max(before.highest_ids.get(n, 0), measured.get(n) or 0) for n in self.ids}
+        after = replace(before, folders=kept + folders, highest_ids=highest)
         return Write(folders, measured, {self.name: (before, after)})
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST(`{n}` AS {t}) AS `{n}`" for n, t in self.columns.items()))
 
 
-def _new_folder() -> str:
-    return f"write={uuid.uuid4().hex[:12]}"
+def _new_folder(provisional: bool) -> str:
+    return f"write={uuid.uuid4().hex[:12]}{_PROVISIONAL if provisional else ''}"

@@ -1,7 +1,7 @@
 """Record every attempt at a load: one row in `load_history`, and its events in `load_status`."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import together
-from tillhouse.sources.table import Table, Write
+from tillhouse.sources.table import Table, Write, WriteConflict
 
 log = logging.getLogger(__name__)
 
@@ -47,19 +47,22 @@ class AuditLog:
 
         A process that is killed leaves its run 'in_progress'.
         """
-        with self._store.pinned():
-            run = Run(self.last_load_id() + 1)
-            row = {"load_id": run.load_id, "dag_id": f"{stage}.{self._feed}", "task_id": task}
-            row["start_time"] = utc_now()
-            opened = self._history.prepare_row(**row, status="in_progress")
-            self._store.commit(opened, self._event(run, first_event, f"{stage} began"))
+        run = Run(0)
+        row = {"dag_id": f"{stage}.{self._feed}", "task_id": task, "start_time": utc_now()}
+
+        def entry(event: str, message: str, **state) -> list[Write]:
+            history = self._history.prepare_row(load_id=run.load_id, **row, **state)
+            return [history, self._event(run, event, message)]
+
+        def opening() -> list[Write]:
+            run.load_id = self.last_load_id() + 1
+            return entry(first_event, f"{stage} began", status="in_progress", provisional=True)
 
         def close(event: str, message: str, **outcome) -> None:
-            with self._store.pinned():
-                outcome |= row | {"end_time": utc_now()}
-                closed = self._history.prepare_row(opened.folders, **outcome)
-                self._store.commit(closed, self._event(run, event, message))
+            outcome |= {"end_time": utc_now(), "replaces": opened.folders}
+            self._record(partial(entry, event, message, **outcome))
 
+        opened = self._record(opening)
         try:
             yield run
         except Exception as error:
@@ -69,10 +72,10 @@ class AuditLog:
         close("completed", done, status="success", row_count=run.row_count)
 
     @contextmanager
-    def requests(self, outcomes: DataFrame) -> Iterator[None]:
+    def requests(self, outcomes: DataFrame, parent: Run) -> Iterator[None]:
         """Record one fetch run per row, all at once, around the block that saves the answers.
 
-        `outcomes` has each run's unused `load_id`, and the `status`, `row_count` and
+        `outcomes` has each run's `load_id`, above the parent's, and the `status`, `row_count` and
         `error_message` to close it with. If the block raises, every run fails.
         """
         runs = outcomes.withColumns(
@@ -80,11 +83,16 @@ class AuditLog:
                 "dag_id": F.lit(f"fetch.{self._feed}"),
                 "task_id": F.lit("download"),
                 "start_time": _now_column(),
-                "run_no": F.col("load_id") - self.last_load_id(),
+                "run_no": F.col("load_id") - parent.load_id,
             }
         )
         unknown = dict.fromkeys(("end_time", "row_count", "error_message"), F.lit(None))
-        opened = self._write_runs(runs.withColumns({"status": F.lit("in_progress"), **unknown}))
+        with self._store.pinned():
+            if self.last_load_id() > parent.load_id:
+                raise WriteConflict("another job has taken the ids meant for the requests")
+            begun = runs.withColumns({"status": F.lit("in_progress"), **unknown})
+            opened, events = self._runs(begun)
+            self._store.commit(opened, events)
         try:
             yield
         except Exception as error:
@@ -94,9 +102,20 @@ class AuditLog:
                 "row_count": F.lit(None),
                 "error_message": F.coalesce("error_message", F.lit(describe(error))),
             }
-            self._write_runs(runs.withColumns(failure), opened)
+            self._record(partial(self._runs, runs.withColumns(failure), opened))
             raise
-        self._write_runs(runs.withColumn("end_time", _now_column()), opened)
+        self._record(partial(self._runs, runs.withColumn("end_time", _now_column()), opened))
+
+    def _record(self, prepare: Callable[[], list[Write]], attempts: int = 20) -> Write:
+        """Commit runs and their events, anew if another job logged first. Returns the runs."""
+        try:
+            with self._store.pinned():
+                self._store.commit(*(writes := prepare()))
+        except WriteConflict:
+            if attempts == 1:
+                raise
+            return self._record(prepare, attempts - 1)
+        return writes[0]
 
     def _event(self, run: Run, status: str, message: str) -> Write:
         log.info("run %d %s: %s", run.load_id, status, message)
@@ -108,8 +127,8 @@ class AuditLog:
             message=message,
         )
 
-    def _write_runs(self, runs: DataFrame, earlier: Write | None = None) -> Write:
-        """Store the state of many runs in place of an earlier one, with an event for each."""
+    def _runs(self, runs: DataFrame, earlier: Write | None = None) -> list[Write]:
+        """Prepare the state of many runs in place of an earlier one, with an event for each."""
         events = runs.selectExpr(
             f"run_no + {self._events.highest_id('load_status_id')}L AS load_status_id",
             "load_id",
@@ -118,10 +137,9 @@ class AuditLog:
                 ELSE 'failed' END AS status""",
             "error_message AS message",
         )
-        history = partial(self._history.prepare, runs, earlier.folders if earlier else ())
-        writes = together(runs.sparkSession, [history, partial(self._events.prepare, events)])
-        self._store.commit(*writes)
-        return writes[0]
+        replaced = earlier.folders if earlier else ()
+        history = partial(self._history.prepare, runs, replaced, provisional=not earlier)
+        return together(runs.sparkSession, [history, partial(self._events.prepare, events)])
 
 
 def _now_column():

@@ -65,7 +65,8 @@ class FlaggedSales(Table):
             stored = super().read()
             if stored.where("NOT is_transferred").count() > 2 * self.ledger.read().count():
                 return False
-            self.store.commit(self.prepare_replacement(self._with_ledger(stored), ["false"]))
+            folded = self.prepare_replacement(self._with_ledger(stored), ["false"])
+            self.store.commit(folded, same_rows=True)
         return True
 
     def _with_ledger(self, stored: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The tables of a warehouse under one folder."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from tillhouse.model import DATE, DIMENSIONS, LOOKUPS, TIME, Dimension
 from tillhouse.operators.keys import first_per_key, with_fresh_ids
 from tillhouse.operators.members import Members, merge_members, unstack, with_names
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.table import Store, Table
+from tillhouse.sources.table import Store, Table, WriteConflict
 from tillhouse.warehouse import schemas
 from tillhouse.warehouse.audit import AuditLog, Run
 from tillhouse.warehouse.flags import FlaggedSales
@@ -59,9 +59,13 @@ class Warehouse:
     def compact(self, most_small_writes: int = 64) -> list[str]:
         """Merge the small writes of tables that have gathered many, and name those tables.
 
-        Call it between runs, not inside one.
+        It gives way if another job is replacing the same rows.
         """
-        return [name for name, table in self._tables.items() if table.compact(most_small_writes)]
+        compacted = []
+        for name, table in self._tables.items():
+            with suppress(WriteConflict):
+                compacted += [name] if table.compact(most_small_writes) else []
+        return compacted
 
     def read_all(self) -> dict[str, DataFrame]:
         """Every table as of one moment."""
