@@ -53,6 +53,12 @@ def test_small_groups_and_blocks_lose_no_link(spark, length, percent, group_size
     assert values(found) == joined_plainly(texts, length, percent)
 
 
+def test_chaining_large_families_first_gives_the_same_components(spark):
+    texts = families(1)
+    found = jaccard_components(documents(spark, texts), group_size=4, count_links=False)
+    assert values(found) == [row[:3] for row in joined_plainly(texts)]
+
+
 def test_filled_in_templates_link_with_each_other_through_a_third_or_not_at_all(spark):
     blanks = {1: 3, 2: 14, 3: 14}
     texts = [

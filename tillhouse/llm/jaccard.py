@@ -11,7 +11,9 @@
    overlap with every member, and the group is opened only for the queries that qualify.
 
 Links are counted where they are found, and only a forest that spans them leaves the task, so a
-large family of near copies never becomes a table of pairs.
+large family of near copies never becomes a table of pairs. Counting all links of such a family
+still takes quadratic time. Where only components are wanted, its groups are chained together first,
+and groups that are known to be connected are never compared.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import token_groups
@@ -30,6 +32,7 @@ from tillhouse.llm.blocks import TALLY, Blocks, Census
 from tillhouse.llm.components import smallest_reachable
 from tillhouse.llm.frames import Workspace
 from tillhouse.operators.skew import salted_lookup
+from tillhouse.sources.rows import no_rows
 
 _GROUP_TOKENS = 500_000
 
@@ -46,13 +49,14 @@ def jaccard_components(
     percent: int = 75,
     group_size: int = 512,
     block_bytes: int = BATCH_BYTES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of `percent` or more.
 
     Words are separated by ASCII white space, with A to Z lower-cased; a text of fewer words than a
     shingle is one shingle. Shingles compare by 64-bit fingerprint. Each row gives `doc_id`,
-    `n_shingles`, `component_id` (the smallest id that links lead to) and `n_links`. `group_size`
-    and `block_bytes` size the tasks and don't change the result.
+    `n_shingles`, `component_id` (the smallest id that links lead to) and, with `count_links`,
+    `n_links`. `group_size` and `block_bytes` size the tasks and don't change the result.
 
     A null or blank text has an empty set and no links. Texts of any length are read whole. A
     similarity of exactly `percent` links. Rows that share an id are one node of the graph, and a
@@ -64,11 +68,19 @@ def jaccard_components(
     with Workspace(docs.sparkSession) as scratch:
         sets = _shingle_sets(docs, shingle_words, percent, block_bytes, scratch)
         classes = scratch.stage(_classes(sets, percent))
-        groups = scratch.stage(_groups(classes, percent, group_size))
+        known = no_rows(docs.sparkSession, {"node": "long", "root": "long"})
+        groups, seen = scratch.stage_measured(
+            _groups(classes, known, percent, group_size), split="count(parts)"
+        )
+        if seen["split"] and not count_links:
+            split = groups.where("parts > 1")
+            chained = _links(split, scratch.stage(_neighbours(split)), percent)
+            known = smallest_reachable(_edges(chained), scratch)
+            groups = scratch.stage(_groups(classes, known, percent, group_size))
         links = scratch.stage(_links(groups, scratch.stage(_group_pairs(groups)), percent))
-        edges = links.where("anchor < doc_id").selectExpr("doc_id AS high", "anchor AS low")
-        result = _per_document(sets, classes, links, smallest_reachable(edges, scratch))
-        return Workspace(docs.sparkSession).stage(result)
+        roots = smallest_reachable(_edges(links).union(known), scratch)
+        result = _per_document(sets, classes, links, roots)
+        return Workspace(docs.sparkSession).stage(result if count_links else result.drop("n_links"))
 
 
 def keep_one_per_component(docs: DataFrame, **settings: int) -> DataFrame:
@@ -76,7 +88,8 @@ def keep_one_per_component(docs: DataFrame, **settings: int) -> DataFrame:
 
     Rows that are equal in id and text stay once. A row without an id is never a near copy.
     """
-    copies = jaccard_components(docs, **settings).where("component_id < doc_id").select("doc_id")
+    components = jaccard_components(docs, count_links=False, **settings)
+    copies = components.where("component_id < doc_id").select("doc_id")
     firsts = docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
     return firsts.dropDuplicates(["doc_id", "text"])
 
@@ -158,34 +171,75 @@ def _classes(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _groups(classes: DataFrame, percent: int, group_size: int) -> DataFrame:
-    """Split each family into groups. A class whose rivals are all its own members needs none."""
-    contested = classes.where(f"rivals > least(copies, {np.iinfo(np.uint32).max - 1})")
+def _groups(classes: DataFrame, known: DataFrame, percent: int, group_size: int) -> DataFrame:
+    """Cut each `known` component, and each family of other classes, into groups.
+
+    A class whose rivals are all its own members needs none. `parts` is null for an only group.
+    """
+    contested = (
+        classes.where(f"rivals > least(copies, {np.iinfo(np.uint32).max - 1})")
+        .join(_membership(known), "doc_id", "left")
+        .withColumn("family", F.expr("struct(component IS NULL, coalesce(component, family))"))
+    )
     needed = F.greatest(F.count("*") / group_size, F.sum("n_shingles") / _GROUP_TOKENS)
     large = contested.groupBy("family").agg(F.ceil(needed).alias("parts")).where("parts > 1")
     members = salted_lookup(contested, large, "family", spread_by="digest")
-    members = members.withColumn("part", F.expr("pmod(hash(digest), coalesce(parts, 1))"))
-    groups = members.groupBy("family", "part").applyInArrow(
-        lambda rows: token_groups.build(rows, percent), token_groups.GROUP
-    )
+    members = members.withColumn("part", F.expr("pmod(xxhash64(0, digest), coalesce(parts, 1))"))
+
+    def build(rows: pa.Table) -> pa.Table:
+        group = token_groups.build(rows, percent)
+        return pa.table({name: rows[name][:1] for name in ("component", "parts")} | group)
+
+    schema = f"component long, parts long, {token_groups.GROUP}"
+    groups = members.groupBy("family", "part").applyInArrow(build, schema)
     return groups.withColumn("group_id", F.monotonically_increasing_id())
 
 
+def _neighbours(groups: DataFrame) -> DataFrame:
+    """One promising pair for each group: the one that precedes it on most of its prefix tokens."""
+    previous = F.lag("group_id").over(Window.partitionBy("token").orderBy("group_id"))
+    matrix = groups.select("group_id", F.inline("prefix")).withColumn("previous", previous)
+    return matrix.groupBy("group_id").agg(F.mode("previous").alias("queries_id")).dropna()
+
+
 def _group_pairs(groups: DataFrame) -> DataFrame:
-    """The pairs of groups that share a token which could be the first one that a link shares."""
-    matrix = groups.select("group_id", F.inline("prefix"))
-    fits = """
-        a.token = b.token AND a.group_id < b.group_id AND a.size <= b.reach AND b.size <= a.reach
+    """The pairs of groups that share a token which could be the first one that a link shares.
+
+    The groups of a known component make one column of the matrix, so they don't meet each other.
     """
+    column = F.expr("struct(component IS NULL, coalesce(component, group_id)) AS column")
+    matrix = (
+        groups.select(column, F.inline("prefix"))
+        .groupBy("token", "column")
+        .agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
+    )
+    fits = "a.token = b.token AND a.column < b.column AND a.size <= b.reach AND b.size <= a.reach"
     pairs = matrix.alias("a").join(matrix.alias("b"), F.expr(fits))
-    return pairs.selectExpr("a.group_id AS queries_id", "b.group_id AS group_id").distinct()
+    ids = groups.select(column, "group_id")
+    return (
+        pairs.selectExpr("a.column AS queries", "b.column")
+        .distinct()
+        .join(ids.toDF("queries", "queries_id"), "queries")
+        .join(ids, "column")
+        .select("queries_id", "group_id")
+    )
+
+
+def _edges(links: DataFrame) -> DataFrame:
+    return links.where("anchor < doc_id").selectExpr("doc_id AS high", "anchor AS low")
+
+
+def _membership(roots: DataFrame) -> DataFrame:
+    """`doc_id` and `component` of every linked node, the roots included."""
+    return roots.selectExpr("explode(array(node, root)) AS doc_id", "root AS component").distinct()
 
 
 def _links(groups: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    stored = groups.select("group_id", F.struct(*token_groups.STORED).alias("group"))
+    group = F.struct(*token_groups.STORED).alias("group")
+    stored = groups.select("group_id", group)
     queries = stored.toDF("queries_id", "queries")
     across = pairs.join(queries, "queries_id").join(stored, "group_id").select("queries", "group")
-    within = groups.where("n_members > 1").select(F.struct(*token_groups.STORED).alias("group"))
+    within = groups.where("n_members > 1 AND component IS NULL").select(group)
     inner = within.mapInArrow(partial(_open, token_groups.links_within, percent), _LINKS)
     outer = across.mapInArrow(partial(_open, token_groups.links_between, percent), _LINKS)
     return inner.union(outer)
@@ -205,10 +259,10 @@ def _per_document(
     outside = links.groupBy("doc_id").agg(F.sum("n_links").alias("outside"))
     verdicts = (
         classes.join(outside, "doc_id", "left")
-        .join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .join(_membership(roots), "doc_id", "left")
         .withColumn("links", F.expr("if(mutual, copies - 1, 0) + nvl(outside, 0)"))
-        .where("links > 0")
-        .selectExpr("digest", "coalesce(root, doc_id) AS root", "links")
+        .where("links > 0 OR component IS NOT NULL")
+        .selectExpr("digest", "coalesce(component, doc_id) AS root", "links")
     )
     rows = sets.select("doc_id", "n_shingles", "digest", "rivals")
     linked = salted_lookup(rows.where("rivals > 0"), verdicts, "digest", spread_by="doc_id")

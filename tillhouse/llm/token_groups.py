@@ -17,8 +17,8 @@ _MEMBER = np.dtype([("doc_id", "i8"), ("n_shingles", "i8"), ("copies", "i8")])
 _TOKENS_AT_ONCE = 4096
 
 
-def build(sets: pa.Table, percent: int) -> pa.Table:
-    """The `GROUP` row of some sets: their sorted token union, and a bit per token and member.
+def build(sets: pa.Table, percent: int) -> dict:
+    """The `GROUP` columns of some sets: their sorted token union, and a bit per token and member.
 
     `prefix` lists the tokens that could be the rarest one that a member shares with a linked set:
     `size` is the smallest member with it, and `reach` the largest set that could link that way.
@@ -39,8 +39,7 @@ def build(sets: pa.Table, percent: int) -> pa.Table:
     prefix = pa.StructArray.from_arrays([union, smallest, reach], ["token", "size", "reach"])
     prefix = prefix.filter(reach > 0)
     stored = {name: [part.tobytes()] for name, part in zip(STORED, (members, union, bits))}
-    row = {"n_members": [len(members)], **stored, "prefix": lists(prefix, [0, len(prefix)])}
-    return pa.table(row)
+    return {"n_members": [len(members)], **stored, "prefix": lists(prefix, [0, len(prefix)])}
 
 
 def links_within(group: dict, percent: int) -> np.ndarray:
