@@ -1,3 +1,6 @@
+import random
+
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -24,6 +27,14 @@ def test_counts_are_the_librarys(spark, tmp_path, texts, name):
     assert values(counts) == [*zip(range(len(texts)), sizes, counted_by_library(path, filled))]
 
 
+def test_counting_by_words_changes_no_count():
+    path, rng = tokenizer_path(COUNTING_TOKENIZER), random.Random(0)
+    parts = [*"   \n\t\u00a0\u0085'.1é漢", "the", "'s", "ll", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(20_000)]
+    counts = TokenizerFile(path).counter()(pa.array(texts))
+    assert counts.tolist() == counted_by_library(path, texts)
+
+
 def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     tokenizer, cache = TokenizerFile(tokenizer_path(COUNTING_TOKENIZER)), str(tmp_path)
     first = documents(spark, ["a b", "a b", "a b", None, ""], ids=[1, 1, None, None, 2])

@@ -7,16 +7,19 @@ digest of the vocabulary file and the version of its library. It only ever grows
 import hashlib
 import os
 from collections.abc import Callable, Iterator
+from functools import partial
 from importlib.metadata import version
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tillhouse.llm.batches import text_slices
+from tillhouse.llm.batches import pack, sums, text_slices, unpack
 from tillhouse.llm.frames import Workspace, or_empty
 from tillhouse.operators.skew import salted_lookup
 from tillhouse.sources import files
@@ -25,7 +28,10 @@ _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _ENTRY = "content_digest binary, n_tokens long"
 
 # The libraries hold about a hundred bytes for each token of a call.
-_CALL_BYTES = 64 << 10
+_CALL_BYTES = 16 << 10
+_WORDS_AT_ONCE_BYTES = 32 << 20
+
+Counter = Callable[[pa.Array], np.ndarray]
 
 
 class TokenizerFile:
@@ -39,17 +45,18 @@ class TokenizerFile:
         release = f"{self._library} {version(self._library)}\n".encode()
         self.digest = hashlib.sha256(release + self._content).hexdigest()
 
-    def counter(self) -> Callable[[list[str]], list[int]]:
+    def counter(self) -> Counter:
         """A function that counts the tokens of texts, without added tokens, cuts or padding."""
         if self._library == "sentencepiece":
             model = SentencePieceProcessor(model_proto=self._content)
-            return lambda texts: [*map(len, model.encode(texts, num_threads=1))]
+            return partial(_count_whole, partial(model.encode, num_threads=1))
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         model = Tokenizer.from_buffer(self._content)
         model.no_truncation()
         model.no_padding()
-        return lambda texts: [*map(len, model.encode_batch_fast(texts, add_special_tokens=False))]
+        count = partial(_count_whole, partial(model.encode_batch_fast, add_special_tokens=False))
+        return partial(_count_by_words, count) if _ends_tokens_at_spaces(model) else count
 
 
 def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_folder: str) -> DataFrame:
@@ -91,8 +98,36 @@ def _count(texts: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = tokenizer.counter()
         for batch in batches:
-            calls = (batch["text"][part] for part in text_slices(batch["text"], _CALL_BYTES))
-            counts = pa.array([n for call in calls for n in count(call.to_pylist())], pa.int64())
-            yield pa.record_batch({"content_digest": batch["content_digest"], "n_tokens": counts})
+            for part in text_slices(batch["text"], _WORDS_AT_ONCE_BYTES):
+                digests, counts = batch["content_digest"][part], count(batch["text"][part])
+                yield pa.record_batch({"content_digest": digests, "n_tokens": counts})
 
     return texts.select("content_digest", "text").mapInArrow(count_batches, _ENTRY)
+
+
+def _count_whole(encode: Callable[[list[str]], list], texts: pa.Array) -> np.ndarray:
+    calls = (encode(texts[part].to_pylist()) for part in text_slices(texts, _CALL_BYTES))
+    return np.fromiter((len(tokens) for call in calls for tokens in call), np.int64)
+
+
+def _count_by_words(count: Counter, texts: pa.Array) -> np.ndarray:
+    """Cut the texts where a space follows a visible ASCII character; count each part only once."""
+    content, starts = unpack(texts.cast(pa.binary()), np.uint8)
+    visible = (content > ord(" ")) & (content <= ord("~"))
+    spaces = np.flatnonzero(visible[:-1] & (content[1:] == ord(" "))) + 1
+    cuts = np.insert(spaces, np.searchsorted(spaces, starts), starts)
+    parts = pack(content, cuts).dictionary_encode()
+    counts = count(parts.dictionary.cast(pa.string()))[parts.indices.to_numpy()]
+    return sums(counts, np.searchsorted(cuts, starts))
+
+
+def _ends_tokens_at_spaces(model: Tokenizer) -> bool:
+    """Whether those cuts change no token, as with the usual byte-level split pattern."""
+    splitter, added = model.pre_tokenizer, model.get_added_tokens_decoder().values()
+    return (
+        model.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and not any(token.rstrip or " " in token.content for token in added)
+    )
