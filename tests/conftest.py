@@ -16,7 +16,6 @@ def spark():
     """A session whose zone has daylight saving, to show that no result depends on the zone."""
     settings = {
         "spark.driver.memory": "4g",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.ui.retainedExecutions": "20",

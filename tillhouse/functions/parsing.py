@@ -101,9 +101,10 @@ def _day(date: str) -> str:
 def to_time(time: str) -> str:
     """Rewrite a time of day in one of the accepted spellings as HH:mm:ss."""
     clock_hour = f"try_cast(substring_index({time}, ':', 1) AS int)"
-    hour = f"""CASE substring(upper(rtrim({time})), -2)
-        WHEN 'AM' THEN {clock_hour} % 12
-        WHEN 'PM' THEN {clock_hour} % 12 + 12
+    half = f"substring(rtrim({time}), -2, 1)"
+    hour = f"""CASE
+        WHEN {half} IN ('A', 'a') THEN {clock_hour} % 12
+        WHEN {half} IN ('P', 'p') THEN {clock_hour} % 12 + 12
         ELSE {clock_hour} END"""
     colon = f"instr({time}, ':')"
     rest = f"""if(substring({time}, {colon} + 3, 1) = ':',

@@ -82,15 +82,25 @@ def with_reasons(rejected: DataFrame) -> DataFrame:
 
 def _with_identity(rows: DataFrame, is_valid: str) -> DataFrame:
     """Add a 128-bit digest of what a copy shares with its original, to be shuffled in its place."""
-    values = {
-        f"{name}_value": f"if({is_valid} OR {parsing.is_number(name)}, double({name}), NULL)"
-        for name in MEASURES
-    }
-    rests = {f"{name}_rest": parsing.beyond_double(name, f"{name}_value") for name in MEASURES}
-    for added in (values, rests):
-        rows = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in added.items()))
-    shared = ", ".join([*(f for f in FIELDS if f not in MEASURES), *values, *rests])
-    return rows.selectExpr("*", *(f"xxhash64('{name}', {shared}) AS {name}" for name in _IDENTITY))
+
+    def value(text: str) -> str:
+        return f"if({is_valid} OR {parsing.is_number(text)}, double({text}), NULL)"
+
+    # Doubles tell nearly all rows apart. One lambda for the few others keeps the generated code
+    # short enough for the JVM to compile.
+    measures = ", ".join(MEASURES)
+    longest = f"greatest({', '.join(f'octet_length({name})' for name in MEASURES)})"
+    exponent = " OR ".join(f"contains(concat({measures}), '{letter}')" for letter in "eE")
+    plain = f"{is_valid} AND {longest} <= 15 AND NOT ({exponent})"
+    rests = f"transform(array({measures}), text -> {parsing.beyond_double('text', value('text'))})"
+    with_values = rows.selectExpr(
+        "*",
+        f"array({', '.join(map(value, MEASURES))}) AS doubles",
+        f"if({plain}, array_repeat('', {len(MEASURES)}), {rests}) AS rests",
+    )
+    shared = ", ".join([*(field for field in FIELDS if field not in MEASURES), "doubles", "rests"])
+    digests = (f"xxhash64('{name}', {shared}) AS {name}" for name in _IDENTITY)
+    return with_values.selectExpr("*", *digests)
 
 
 def _any_fault(fields: Iterable[str]) -> str:

@@ -3,8 +3,9 @@
 from pyspark.sql import SparkSession
 
 # No result depends on these. They keep large runs balanced, compiled code around from one batch
-# to the next, and streaming state off the heap.
+# to the next, streaming state off the heap, and the building of plans cheap.
 SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
