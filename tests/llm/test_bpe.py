@@ -1,7 +1,10 @@
 import random
+import sys
+from itertools import batched
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -35,6 +38,15 @@ def test_ids_are_tiktokens_and_decode_to_the_text(spark, vocabulary, texts):
         assert (rows[no].ids, rows[no].decoded) == (expected[no], (text or "").encode())
 
 
+def test_every_assigned_character_splits_as_in_tiktoken(vocabulary):
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    assigned = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", everything)
+    # The apostrophe starts a piece after a letter or digit, and joins any other character.
+    texts = ["'s".join(characters) + "'s" for characters in batched(assigned, 500)]
+    ids = bpe.Encoder(vocabulary).encode(pa.array(texts)).to_pylist()
+    assert ids == library(vocabulary).encode_ordinary_batch(texts)
+
+
 @settings(deadline=None, max_examples=150)
 @given(
     tokens=st.lists(st.text("ab", min_size=2, max_size=5), unique=True, min_size=1, max_size=20),

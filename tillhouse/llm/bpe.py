@@ -17,12 +17,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
 from tillhouse.llm.batches import BATCH_BYTES, filled, lists, offsets_of, slices, text_slices
-
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+from tillhouse.llm.pieces import SPLIT_PATTERN, Splitter
 
 # Shorter pieces are many, and their trees advance side by side in NumPy. Longer ones are too rare
 # to share a step, and each gets a tree of its own.
@@ -42,7 +40,7 @@ class Vocabulary:
     """Tokens by rank, which is also their id, and the pairs of tokens that make another token."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.pattern = pattern
+        self.splitter = Splitter(pattern)
         self.byte_ids = np.array([ranks[bytes([value])] for value in range(256)])
         by_rank = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
@@ -117,13 +115,12 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._split = regex.compile(vocabulary.pattern).findall
         self._pairs = pd.Index(vocabulary.pairs)
         self._pair_ranks = np.append(vocabulary.pair_ranks, _NO_RANK)
         self._rank_of_pair = dict(zip(vocabulary.pairs.tolist(), vocabulary.pair_ranks.tolist()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        split = [pa.array(self._split(text), pa.binary()) for text in texts.to_pylist()]
+        split = self._vocabulary.splitter.split(texts)
         pieces = pa.concat_arrays(split).dictionary_encode()
         ids = self._encode_pieces(pieces.dictionary).take(pieces.indices)
         return lists(ids.values, ids.offsets.to_numpy()[offsets_of(list(map(len, split)))])
