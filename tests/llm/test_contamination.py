@@ -63,7 +63,21 @@ def test_one_word_in_twenty_is_enough_and_odd_ids_are_defined(spark):
         (4, 13, 13, [3], True),
     ]
     kept = drop_contaminated(docs, items)
-    assert (kept.columns, values(kept, "doc_id")) == (docs.columns, [2])
+    assert (kept.columns, values(kept, "doc_id")) == (docs.columns, [2, 4])
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_a_clean_row_stays_whatever_its_id_is(spark, broadcast_bytes):
+    item = prose(1, 13)
+    docs = documents(spark, [item, item, "clean", None] * 2, ids=[1] * 4 + [None] * 4)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        kept = drop_contaminated(docs, benchmark(spark, [(1, item)]))
+        assert values(kept, "doc_id", "text") == [
+            (None, None),
+            (None, "clean"),
+            (1, None),
+            (1, "clean"),
+        ]
 
 
 def test_empty_tables(spark):

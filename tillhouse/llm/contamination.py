@@ -65,11 +65,14 @@ def find_contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
     """The rows that are not contaminated, with all their columns.
 
-    Rows that share an id, or lack one, all go if one of them is contaminated.
+    Each row is judged by its own text, so a clean one stays even if it shares its id, or the lack
+    of one, with a contaminated row.
     """
-    found = find_contamination(docs, benchmark, **settings).where("contaminated").select("doc_id")
-    found = Workspace(docs.sparkSession).stage(found)
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")
+    identity = F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("digest"))
+    texts = docs.select(identity.alias("doc_id"), "text")
+    found = find_contamination(texts, benchmark, **settings).where("contaminated").select("doc_id")
+    found = Workspace(docs.sparkSession).stage(found.distinct())
+    return docs.join(found, identity == found["doc_id"], "left_anti")
 
 
 def _slices(words: str, length: str | int) -> Column:
