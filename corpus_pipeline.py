@@ -31,9 +31,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth is benchmark text, and rows that share their id.
+    """Drop documents of which a twentieth is benchmark text.
 
-    Null and empty texts are clean; null ids count as one id.
+    Null and empty texts are clean. Each row is judged by itself, so ids may be null or repeated.
     """
     return contamination.drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
