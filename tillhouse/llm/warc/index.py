@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm.batches import lists
-from tillhouse.llm.frames import Workspace, literal_table
+from tillhouse.llm.frames import Workspace
 from tillhouse.llm.warc import records
 from tillhouse.operators.skew import salted_lookup
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources import files
+from tillhouse.sources.rows import arrow_rows
 
 _SAMPLES_PER_RANGE = 16
 
@@ -66,7 +67,7 @@ def capture_histories(archives: DataFrame, run_length: int = 100_000) -> DataFra
     splitters = _splitters(runs, seen["captures"], n_ranges)
     stretches = runs.mapInArrow(lambda batches: _cut(batches, splitters), runs.schema)
     merged = stretches.groupBy("range").applyInArrow(_merge, from_arrow_schema(_MERGED))
-    return _numbered_throughout(scratch.stage(merged))
+    return _numbered_throughout(scratch.stage(merged), scratch)
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
@@ -167,7 +168,7 @@ def _merge(stretches: pa.Table) -> pa.Table:
     return pa.table([*captures.take([no for _, no in merged]).flatten(), *numbers], schema=_MERGED)
 
 
-def _numbered_throughout(merged: DataFrame) -> DataFrame:
+def _numbered_throughout(merged: DataFrame, scratch: Workspace) -> DataFrame:
     """Carry positions, and the visits of a URL that spans ranges, from each range to the next."""
     ends = merged.groupBy("range").agg(
         F.count("*"), F.max("url_key"), F.max_by("visit", "position")
@@ -178,8 +179,8 @@ def _numbered_throughout(merged: DataFrame) -> DataFrame:
         visits = last_visit + (visits if last_key == url_key else 0)
         position, url_key = position + size, last_key
     schema = "range long, before long, open string, visits long"
-    carried = merged.join(F.broadcast(literal_table(merged.sparkSession, carries, schema)), "range")
-    return carried.selectExpr(
+    table = merged.sparkSession.createDataFrame(arrow_rows(carries, schema), schema)
+    return merged.join(scratch.stage(table), "range").selectExpr(
         "position + before AS position",
         "visit + IF(url_key = open, visits, 0) AS visit",
         *_CAPTURE.names,
