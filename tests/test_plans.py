@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from tests.support import configured, executed_plan, task_metrics, values
+from tests.support import configured, csv_text, executed_plan, sale, task_metrics, values
 from tillhouse.jobs.ingest import ingest_rows
 from tillhouse.jobs.transfer import pending_sales, transfer
 from tillhouse.model import ARRIVAL, CUSTOMER, FIELD_TYPES
@@ -15,6 +15,7 @@ from tillhouse.operators.members import with_names
 from tillhouse.plans import all_queries
 from tillhouse.plans.sandbox import NDS, sandbox
 from tillhouse.quality.feed import ignored_corrections
+from tillhouse.sources.feed_csv import FeedFiles
 from tillhouse.sources.rows import no_rows
 from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.synthetic import generate_feed
@@ -103,6 +104,18 @@ def test_a_whole_ingest_shuffles_its_rows_at_full_width_once(
     assert widest > 80 and sum(others) < 35
 
 
+def test_the_lines_of_half_a_million_files_are_not_shuffled(spark, scratch):
+    header, record = csv_text([sale()]).splitlines()
+    lines = spark.range(500_000).selectExpr(
+        "format_string('sales_%08d.csv', id) AS file_name",
+        "0L AS block",
+        f"explode(array('{header}', '{record}')) AS line",
+    )
+    waiting = FeedFiles.from_lines(lines, no_rows(spark, {"file_name": "string"}), scratch)
+    assert "Exchange hashpartitioning" not in executed_plan(waiting.records())
+    assert values(waiting.records().groupBy("line_no", "shape").count()) == [(1, "ok", 500_000)]
+
+
 def test_cleaning_aggregates_by_hash(placeholder_feed):
     assert "Sort" not in executed_plan(clean(placeholder_feed))
 

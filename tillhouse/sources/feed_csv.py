@@ -1,10 +1,12 @@
 """Read feed files, each by its own header, and write sales in the feed's layout."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import together
 from tillhouse.functions import parsing
 from tillhouse.functions.calendar import feed_date, feed_time
 from tillhouse.functions.csv_text import GARBLED_MARK, split_fields
@@ -32,43 +34,45 @@ class FeedFiles:
     """The headers and records of the files in `names`.
 
     The files are read once. Lines are numbered within the block that a task read, and a summary
-    of one row per block turns that into line numbers and hands each block its file's header. So
-    no line is sorted, and a file of any size is spread over many tasks.
+    of one row per block turns that into line numbers and names the layout of the block's file. So
+    no line is sorted, and a file of any size is spread over many tasks. Each distinct header is
+    kept once, which leaves the summary narrow enough to broadcast for very many files.
     """
 
     names: DataFrame
     _lines: DataFrame
     _blocks: DataFrame
+    _layouts: DataFrame
 
     @classmethod
     def waiting_in(cls, landing: LandingFolder, scratch: Scratch) -> "FeedFiles":
         """The loadable files that are in the folder now; any that land meanwhile are left out."""
         listed = landing.loadable(scratch)
-        names = listed.names
         lines = scratch.stage(_with_positions(landing.lines(listed)))
-        return cls(names, lines, scratch.stage(_summarize_blocks(lines).join(names, "file_name")))
+        summary = _summarize_blocks(lines).join(listed.names, "file_name")
+        return cls(listed.names, lines, *_blocks_and_layouts(summary, scratch))
 
     @classmethod
     def from_lines(cls, lines: DataFrame, other_names: DataFrame, scratch: Scratch) -> "FeedFiles":
         """The files that the lines come from, and other files that may have no lines."""
         lines = scratch.stage(_with_positions(lines))
-        blocks = scratch.stage(_summarize_blocks(lines))
-        return cls(blocks.select("file_name").union(other_names).distinct(), lines, blocks)
+        blocks, layouts = _blocks_and_layouts(_summarize_blocks(lines), scratch)
+        return cls(blocks.select("file_name").union(other_names).distinct(), lines, blocks, layouts)
 
     def headers(self) -> DataFrame:
         """Each file's `header` names, the `places` of the feed's 17 in it, and its `extra_places`.
 
         Places count from 1, and are 0 for an absent header. A file without a header has no row.
         """
-        return self._blocks.where("holds_header").select(
-            "file_name", "header", "places", "extra_places"
-        )
+        headed = self._blocks.where("holds_header").join(self._layouts, "layout")
+        return headed.select("file_name", "header", "places", "extra_places")
 
     def records(self) -> DataFrame:
         """Every record as a feed row, with its `shape` ('short', 'ok' or 'long')."""
         split = (
             self._lines.join(self._blocks, ["file_name", "block"])
             .where("position + shift > 0")
+            .join(self._layouts, "layout")
             .selectExpr(
                 "file_name",
                 "position + shift AS line_no",
@@ -105,7 +109,6 @@ def _summarize_blocks(lines: DataFrame) -> DataFrame:
     # A garbled mark on a line of its own is not the header.
     more_than_a_mark = f"rtrim(line) NOT IN ('', '{GARBLED_MARK}')"
     so_far = "OVER (PARTITION BY file_name ORDER BY block)"
-    header_text = f"regexp_replace(header_line, '^{GARBLED_MARK}', '')"
     return (
         lines.groupBy("file_name", "block")
         .agg(
@@ -122,7 +125,23 @@ def _summarize_blocks(lines: DataFrame) -> DataFrame:
             f"first(head) IGNORE NULLS {so_far} AS header_line",
             f"head IS NOT NULL AND count(head) {so_far} = 1 AS holds_header",
         )
-        .selectExpr("* EXCEPT (header_line)", f"{split_fields(header_text)} AS header")
+        .selectExpr("*", "unhex(sha2(header_line, 256)) AS layout")
+    )
+
+
+def _blocks_and_layouts(summary: DataFrame, scratch: Scratch) -> list[DataFrame]:
+    summary = scratch.stage(summary)
+    parts = summary.drop("header_line"), _distinct_layouts(summary)
+    return together(summary.sparkSession, [partial(scratch.stage, part) for part in parts])
+
+
+def _distinct_layouts(summary: DataFrame) -> DataFrame:
+    header_text = f"regexp_replace(header_line, '^{GARBLED_MARK}', '')"
+    return (
+        summary.where("holds_header")
+        .select("layout", "header_line")
+        .distinct()
+        .selectExpr("layout", f"{split_fields(header_text)} AS header")
         .selectExpr(
             "*", f"transform({KNOWN_HEADERS}, name -> int(array_position(header, name))) AS places"
         )
