@@ -1,3 +1,6 @@
+from itertools import product
+
+import numpy as np
 import pytest
 
 from tests.llm.support import by_id, pages
@@ -51,9 +54,22 @@ def test_hosts_borrow_from_their_domain_until_they_have_evidence(spark):
     assert judged[1].bad_share == pytest.approx(0.95, abs=0.05)
 
 
+def test_the_bound_is_close_to_the_quantile_of_drawn_shares(spark):
+    shapes = [
+        (pages * share, pages * (1 - share))
+        for pages, share in product([2, 3, 8, 50, 1e9], [1e-6, 0.02, 0.3, 0.6, 0.8, 0.95, 0.9999])
+    ]
+    rows = spark.createDataFrame(shapes, "alpha double, beta double")
+    rng = np.random.default_rng(0)
+    for a, b, bound in hosts.with_lower_bound(rows, 0.95).collect():
+        assert bound == pytest.approx(np.quantile(rng.beta(a, b, 1_000_000), 0.05), abs=0.005)
+
+
 def test_registered_domains_and_suffixes(spark):
     parents = {
         "a.b.example.co.uk": ("example.co.uk", "co.uk"),
+        "shop.example.com.sg": ("example.com.sg", "com.sg"),
+        "www.example.github.io": ("example.github.io", "github.io"),
         "me@www.example.org.:8080": ("example.org", "org"),
         "192.0.2.7": ("192.0.2.7", ""),
         "localhost": ("localhost", "localhost"),

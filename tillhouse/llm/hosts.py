@@ -8,7 +8,6 @@ many by itself, and it is blocked only if even the lower bound of its posterior
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +15,10 @@ from pyspark.sql import functions as F
 from tillhouse.llm.frames import Workspace, ascii_lower, or_empty
 from tillhouse.operators.skew import salted_lookup
 
-# The most used public suffixes of two labels; any other host ends in a suffix of one.
-COMPOUND_SUFFIXES = (
-    "ac.uk blogspot.com co.in co.jp co.kr co.nz co.uk co.za com.ar com.au com.br com.cn com.mx "
-    "com.tr github.io gov.uk net.au org.au org.uk wordpress.com"
-).split()
+# Public suffixes of two labels: a sector under a country code, such as co.uk, or a large hosting
+# service. Any other host ends in a suffix of one.
+SECTORS = "ac co com edu gob gov mil net org".split()
+HOSTING_SUFFIXES = "blogspot.com github.io netlify.app pages.dev wordpress.com".split()
 
 # Words of gambling and pharmacy spam.
 SPAM_WORDS = "bets betting casino cialis jackpot pills poker viagra".split()
@@ -32,6 +30,9 @@ _VOICE = 50.0
 # A prior is worth between so many pages.
 _WEAKEST, _STRONGEST = 2.0, 200.0
 
+# A posterior is summed over so many steps of this width on either side of its peak.
+_GRID_REACH, _GRID_STEP = 160, 1 / 16
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -82,8 +83,8 @@ def judge_urls(
 def host_reputation(outcomes: DataFrame, confidence: float = 0.95) -> DataFrame:
     """One row per host: `domain`, `suffix`, `n_labelled`, `n_bad`, and its posterior.
 
-    `bad_share` is the posterior mean and `lower_bound` its one-sided bound, by the normal
-    approximation to the beta distribution.
+    `bad_share` is the posterior mean, and `lower_bound` the share that the true one exceeds with
+    the given `confidence`.
     """
     scratch = Workspace(outcomes.sparkSession)
     counted = outcomes.groupBy(_host().alias("host")).agg(
@@ -99,9 +100,7 @@ def host_reputation(outcomes: DataFrame, confidence: float = 0.95) -> DataFrame:
         priors = level.select(parent, F.col("bad_share").alias("prior"))
         level = _shrunk(salted_lookup(children, priors, parent, spread_by=name), scratch)
 
-    margin = NormalDist().inv_cdf(confidence) * F.col("deviation")
-    lower_bound = F.greatest(F.col("bad_share") - margin, F.lit(0.0))
-    return level.withColumn("lower_bound", lower_bound).selectExpr(
+    return with_lower_bound(level, confidence).selectExpr(
         "host",
         "domain",
         "suffix",
@@ -112,6 +111,44 @@ def host_reputation(outcomes: DataFrame, confidence: float = 0.95) -> DataFrame:
     )
 
 
+def with_lower_bound(posteriors: DataFrame, confidence: float) -> DataFrame:
+    """Add `lower_bound`, which a beta variable of `alpha` and `beta` exceeds with that confidence.
+
+    A host with few pages has a posterior too skewed for a normal curve. So the density of the
+    log-odds is summed over a grid that is fine at its peak and widens towards the long tails.
+    """
+    if not 0 < confidence < 1:
+        raise ValueError("confidence must lie between 0 and 1")
+    alpha, beta = (F.greatest(name, F.lit(1e-12)) for name in ("alpha", "beta"))
+
+    def log_odds(step: Column) -> Column:
+        return F.col("peak") + F.col("spread") * F.sinh(step * _GRID_STEP)
+
+    def log_density(at: Column) -> Column:
+        slope = F.when(at < 0, alpha).otherwise(-beta)
+        return slope * at - (alpha + beta) * F.log1p(F.exp(-F.abs(at)))
+
+    def mass(step: Column) -> Column:
+        return F.exp(log_density(log_odds(step)) - F.col("top")) * F.cosh(step * _GRID_STEP)
+
+    def advance(walk: Column, cell: Column) -> Column:
+        whole, used = walk["left"] > cell, F.least(walk["left"], cell)
+        gained = F.when(whole, 1.0).when(used > 0, used / cell).otherwise(0.0)
+        return F.struct((walk["left"] - used).alias("left"), (walk["step"] + gained).alias("step"))
+
+    steps = F.sequence(F.lit(-_GRID_REACH), F.lit(_GRID_REACH))
+    below = (1 - confidence) * F.aggregate("masses", F.lit(0.0), lambda total, cell: total + cell)
+    start = F.struct(below.alias("left"), F.lit(-_GRID_REACH - 0.5).alias("step"))
+    quantile = log_odds(F.aggregate("masses", start, advance)["step"])
+    return (
+        posteriors.withColumn("peak", F.log(alpha / beta))
+        .withColumn("spread", F.least(F.sqrt(1 / alpha + 1 / beta), F.lit(1.0)))
+        .withColumn("top", log_density(F.col("peak")))
+        .withColumn("masses", F.transform(steps, mass))
+        .select(*posteriors.columns, ((1 + F.tanh(quantile / 2)) / 2).alias("lower_bound"))
+    )
+
+
 def weak_outcomes(pages: DataFrame) -> DataFrame:
     """Labels for a crawl that has none: `url` and `bad`, which is null for a page without HTML.
 
@@ -148,7 +185,9 @@ def _longest_fit(rules: Sequence[Rule]) -> Column:
 def _with_parents(hosts: DataFrame) -> DataFrame:
     """Add `domain` and `suffix`. A numeric address is its own domain, under the empty suffix."""
     name = F.regexp_replace("host", r"(?s)^.*@|\.?(:\d*)?\z", "")
-    compound = F.substring_index(name, ".", -2).isin(COMPOUND_SUFFIXES)
+    ending = F.substring_index(name, ".", -2)
+    national = ending.rlike(rf"^({'|'.join(SECTORS)})\.[a-z]{{2}}\z")
+    compound = national | ending.isin(HOSTING_SUFFIXES)
 
     def last_labels(of: Column, count: int, if_numeric: Column) -> Column:
         longer, plain = (F.substring_index(of, ".", -n) for n in (count + 1, count))
@@ -167,7 +206,7 @@ def _pooled(children: DataFrame, *parent: str) -> DataFrame:
 
 
 def _shrunk(level: DataFrame, scratch: Workspace) -> DataFrame:
-    """Add the posterior `bad_share` and `deviation` to rows of `n`, `bad` and their `prior` mean.
+    """Add the posterior's `alpha`, `beta` and mean `bad_share` to rows of `n`, `bad` and `prior`.
 
     The prior's strength comes from the method of moments: the variance of `bad` is the binomial one
     times 1 + (n - 1) / (strength + 1).
@@ -179,7 +218,6 @@ def _shrunk(level: DataFrame, scratch: Workspace) -> DataFrame:
     # With no two labels in one place, nothing says that neighbours are alike.
     correlation = 1.0 if seen["correlation"] is None else seen["correlation"]
     strength = max(_WEAKEST, 1 / max(correlation, 1 / (_STRONGEST + 1)) - 1)
-    evidence = F.col("n") + strength
-    share = (F.col("bad") + strength * F.col("prior")) / evidence
-    deviation = F.sqrt(share * (1 - share) / (evidence + 1))
-    return level.withColumns({"bad_share": share, "deviation": deviation})
+    evidence, alpha = F.col("n") + strength, F.col("bad") + strength * F.col("prior")
+    posterior = {"alpha": alpha, "beta": evidence - alpha, "bad_share": alpha / evidence}
+    return level.withColumns(posterior)
