@@ -4,7 +4,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm.support import documents, lowered, prose, words
-from tests.support import values
+from tests.support import executed_plan, values
 from tillhouse.llm.components import smallest_reachable
 from tillhouse.llm.jaccard import jaccard_components, keep_one_per_component
 
@@ -88,6 +88,17 @@ def test_exactly_three_quarters_links_and_odd_ids_are_defined(spark):
     assert (kept.columns, values(kept, "doc_id")) == (docs.columns, [None, 5, 7, 9])
 
 
+def test_texts_are_compared_only_where_ids_repeat(spark, scratch):
+    texts = [prose(1, 30), prose(1, 30), prose(2, 30), prose(3, 30), prose(3, 30), None]
+    kept = keep_one_per_component(scratch.stage(documents(spark, texts)))
+    assert values(kept, "doc_id") == [0, 2, 3, 5]
+    assert "hashpartitioning" not in executed_plan(kept)
+    for same in (7, None):
+        kept = keep_one_per_component(documents(spark, texts, ids=[0, 1, *[same] * 4]))
+        assert len(rows := values(kept, "doc_id", "text")) == 4
+        assert set(rows) == {(0, texts[0]), (same, texts[2]), (same, texts[3]), (same, None)}
+
+
 def test_no_documents(spark):
     assert jaccard_components(documents(spark, [])).count() == 0
 

@@ -89,9 +89,19 @@ def keep_one_per_component(docs: DataFrame, **settings: int) -> DataFrame:
     Rows that are equal in id and text stay once. A row without an id is never a near copy.
     """
     components = jaccard_components(docs, count_links=False, **settings)
-    copies = components.where("component_id < doc_id").select("doc_id")
-    firsts = docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
-    return firsts.dropDuplicates(["doc_id", "text"])
+    per_id = components.groupBy("doc_id").agg(
+        F.expr("count(*) AS n_rows"), F.expr("count_if(component_id < doc_id) = 0 AS stays")
+    )
+    marked, seen = Workspace(docs.sparkSession).stage_measured(
+        per_id.where("n_rows > 1 OR NOT stays").drop("n_rows"), repeated="count_if(stays)"
+    )
+    same_id = docs["doc_id"].eqNullSafe(marked["doc_id"])
+    unique = docs.join(marked, same_id, "left_anti")
+    if not seen["repeated"]:
+        return unique
+    # Only the texts of ids that repeat have to meet each other.
+    repeated = docs.join(marked.where("stays"), same_id, "left_semi")
+    return unique.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def _shingle_sets(
