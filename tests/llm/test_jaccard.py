@@ -4,7 +4,8 @@ from itertools import combinations
 import pytest
 
 from tests.llm.support import documents, lowered, prose, words
-from tests.support import executed_plan, values
+from tests.support import configured, executed_plan, values
+from tillhouse.llm import jaccard
 from tillhouse.llm.components import smallest_reachable
 from tillhouse.llm.jaccard import jaccard_components, keep_one_per_component
 
@@ -72,6 +73,32 @@ def test_filled_in_templates_link_with_each_other_through_a_third_or_not_at_all(
     assert [row[2:] for row in found[4::5]] == [(0, 4), (5, 1), (14, 0)]
 
 
+@pytest.mark.parametrize("own_words", [91, 43])
+def test_a_common_footer_does_not_make_unrelated_groups_meet(spark, monkeypatch, own_words):
+    footer, compared, group_pairs = prose(-1, 60), [], jaccard._group_pairs
+    # At these lengths both texts of a pair need the same overlap, so they belong in one group.
+    texts = [
+        f"{lead}{prose(no, own_words)} {footer}" for no in range(150) for lead in ("", f"x{no} ")
+    ]
+
+    def counted(groups):
+        compared.append(group_pairs(groups).count())
+        return group_pairs(groups)
+
+    monkeypatch.setattr(jaccard, "_group_pairs", counted)
+    found = jaccard_components(documents(spark, texts), group_size=16)
+    assert values(found) == joined_plainly(texts)
+    assert compared == [0]
+
+
+def test_few_dropped_ids_never_make_the_texts_shuffle(spark, scratch):
+    docs = scratch.stage(documents(spark, [prose(1, 30), prose(1, 30), prose(2, 30)]))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
+        kept = keep_one_per_component(docs)
+        assert "hashpartitioning" not in executed_plan(kept)
+        assert values(kept, "doc_id") == [0, 2]
+
+
 def test_exactly_three_quarters_links_and_odd_ids_are_defined(spark):
     text = prose(1, 12).split()
     texts = [" ".join(part) for part in (text, text[:10], text[3:], text, ["x"], ["x"])]

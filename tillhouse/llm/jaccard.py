@@ -4,7 +4,8 @@
 2. Copies, and documents of one size that differ only in shingles that no other has, are equally
    similar to everything. They become one class, which takes part once.
 3. Similar classes are partitioned into groups of bounded size. A group stores the union of its
-   tokens (shingle fingerprints) and which member has which.
+   tokens (shingle fingerprints) and which member has which. A passage that unrelated texts have in
+   common never decides their group, since groups that mix them would all have to meet each other.
 4. The matrix, kept sparse as (token, group) rows, tells which groups can hold a link at all. Tokens
    are ordered by rarity and only a set's first ones are needed, so common passages join nothing.
 5. Each member of one such group is a query against the other: its overlap with the union bounds its
@@ -35,10 +36,11 @@ from tillhouse.operators.skew import salted_lookup
 from tillhouse.sources.rows import no_rows
 
 _GROUP_TOKENS = 500_000
+_MOST_BROADCAST_IDS = 1_000_000
 
 _SETS = (
     "doc_id long, digest binary, "
-    "n_shingles long, n_shared long, family long, rivals long, tokens binary"
+    "n_shingles long, n_shared long, family long, kin long, rivals long, tokens binary"
 )
 _LINKS = "doc_id long, anchor long, n_links long"
 
@@ -93,8 +95,12 @@ def keep_one_per_component(docs: DataFrame, **settings: int) -> DataFrame:
         F.expr("count(*) AS n_rows"), F.expr("count_if(component_id < doc_id) = 0 AS stays")
     )
     marked, seen = Workspace(docs.sparkSession).stage_measured(
-        per_id.where("n_rows > 1 OR NOT stays").drop("n_rows"), repeated="count_if(stays)"
+        per_id.where("n_rows > 1 OR NOT stays").drop("n_rows"),
+        size="count(*)",
+        repeated="count_if(stays)",
     )
+    if seen["size"] <= _MOST_BROADCAST_IDS:
+        marked = F.broadcast(marked)
     same_id = docs["doc_id"].eqNullSafe(marked["doc_id"])
     unique = docs.join(marked, same_id, "left_anti")
     if not seen["repeated"]:
@@ -121,7 +127,7 @@ def _shingles(docs: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
     words = Words(pc.ascii_lower(docs["text"]))
     whole = words.remaining >= np.minimum(words.counts, length)[words.text_no]
     tokens, text_no = words.windows(length)[whole], words.text_no[whole]
-    first = ~pd.Index(chain(tokens, text_no.astype(np.uint64))).duplicated()
+    first = ~pd.Series(chain(tokens, text_no.astype(np.uint64))).duplicated().to_numpy()
     return tokens[first], text_no[first]
 
 
@@ -132,6 +138,9 @@ def _describe(
 
     `tokens` are those that other documents have too, rarest first. Every link shares a token of the
     set's prefix, and `rivals` is the number of documents with the most common token there.
+
+    `family` and `kin` are min-hashes. The first leaves out tokens that are far more common than the
+    set's typical one, the second all that more than twice `rivals` documents have.
     """
     tokens, text_no = _shingles(docs, length)
     sizes = np.bincount(text_no, minlength=len(docs))
@@ -140,17 +149,21 @@ def _describe(
     n_shared = sums(frequency > 1, offsets_of(sizes))
     n_shared[(n_shared < needed) | np.asarray(docs["doc_id"].is_null())] = 0
     useful = np.flatnonzero((frequency > 1) & (n_shared > 0)[text_no])
-    useful = useful[np.lexsort((tokens[useful], frequency[useful], text_no[useful]))]
+    useful = useful[np.argsort(tokens[useful])]
+    useful = useful[np.argsort(text_no[useful] << 32 | frequency[useful], kind="stable")]
     tokens, frequency, text_no = tokens[useful], frequency[useful], text_no[useful]
 
     offsets = offsets_of(n_shared)
     rest = offsets[1:][text_no] - np.arange(len(tokens))
-    rivals = np.zeros(len(docs), np.int64)
+    rivals, typical = np.zeros((2, len(docs)), np.int64)
     rivals[n_shared > 0] = frequency[rest == needed[text_no]]
+    typical[n_shared > 0] = frequency[rest == (needed - needed // 3)[text_no]]
     # Near copies differ in their rare tokens, so a min-hash of the others brings them together.
-    family = np.full(len(docs), np.iinfo(np.int64).max)
-    core = rest <= needed[text_no]
-    np.minimum.at(family, text_no[core], scramble(tokens[core]).view(np.int64))
+    family, kin = np.full((2, len(docs)), np.iinfo(np.int64).max)
+    core, hashes = rest <= needed[text_no], scramble(tokens).view(np.int64)
+    for least, usual in ((family, typical), (kin, rivals)):
+        telling = core & (frequency <= 2 * usual[text_no])
+        np.minimum.at(least, text_no[telling], hashes[telling])
     halves = (sums(part, offsets, np.uint64) for part in (tokens, scramble(~tokens)))
     digests = np.column_stack([chain(half, sizes.astype(np.uint64)) for half in halves])
     return pa.table(
@@ -160,6 +173,7 @@ def _describe(
             "n_shingles": sizes,
             "n_shared": n_shared,
             "family": family,
+            "kin": kin,
             "rivals": rivals,
             "tokens": pack(tokens, offsets),
         }
@@ -184,7 +198,8 @@ def _classes(sets: DataFrame, percent: int) -> DataFrame:
 def _groups(classes: DataFrame, known: DataFrame, percent: int, group_size: int) -> DataFrame:
     """Cut each `known` component, and each family of other classes, into groups.
 
-    A class whose rivals are all its own members needs none. `parts` is null for an only group.
+    A class whose rivals are all its own members needs none, and one with few rivals stays with its
+    kin. `parts` is null for an only group.
     """
     contested = (
         classes.where(f"rivals > least(copies, {np.iinfo(np.uint32).max - 1})")
@@ -194,7 +209,8 @@ def _groups(classes: DataFrame, known: DataFrame, percent: int, group_size: int)
     needed = F.greatest(F.count("*") / group_size, F.sum("n_shingles") / _GROUP_TOKENS)
     large = contested.groupBy("family").agg(F.ceil(needed).alias("parts")).where("parts > 1")
     members = salted_lookup(contested, large, "family", spread_by="digest")
-    members = members.withColumn("part", F.expr("pmod(xxhash64(0, digest), coalesce(parts, 1))"))
+    unit = f"if(2 * rivals <= {group_size}, xxhash64(0, kin), xxhash64(0, digest))"
+    members = members.withColumn("part", F.expr(f"pmod({unit}, coalesce(parts, 1))"))
 
     def build(rows: pa.Table) -> pa.Table:
         group = token_groups.build(rows, percent)

@@ -50,7 +50,7 @@ def links_within(group: dict, percent: int) -> np.ndarray:
     """
     members, _, bits = _load(group)
     ids, sizes, copies = (members[name] for name in _MEMBER.names)
-    overlaps = sum((part.T @ part).astype(np.int64) for part in _rows(bits, len(members)))
+    overlaps = _overlaps(bits, len(members))
     linked = _similar(overlaps, sizes[:, None], sizes, percent) | np.eye(len(members), dtype=bool)
     found = np.stack([ids, _anchors(linked, ids, ids)[0], linked @ copies - copies])
     return found[:, found[2] > 0]
@@ -94,6 +94,14 @@ def _rows(bits: np.ndarray, n_members: int) -> Iterator[np.ndarray]:
         yield np.unpackbits(part, axis=1, count=n_members).astype(np.float32)
 
 
+def _overlaps(bits: np.ndarray, n_members: int) -> np.ndarray:
+    """How many tokens any two members share. Tokens with the same members are multiplied once."""
+    patterns, counts = np.unique(bits.view(f"V{bits.shape[1]}"), return_counts=True)
+    parts = _rows(patterns.view(np.uint8).reshape(len(counts), -1), n_members)
+    weights = np.split(counts, range(_TOKENS_AT_ONCE, len(counts), _TOKENS_AT_ONCE))
+    return sum(((part.T * times) @ part).astype(np.int64) for part, times in zip(parts, weights))
+
+
 def _similar(overlap: np.ndarray, size: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
     return 100 * overlap >= percent * (size + other - overlap)
 
