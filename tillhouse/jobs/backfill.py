@@ -28,7 +28,7 @@ def backfill(
     Every day is ingested, also when a stopped backfill is resumed, as that adds only what is new.
     """
     settled = _settled_nights(warehouse)
-    with Scratch(warehouse.spark) as scratch:
+    with Scratch(warehouse.spark, dense=True) as scratch:
         for day, rows in split_by_day(feed, "landed_at", scratch):
             task = f"{_TASK}{day}"
             ingested = ingest_rows(rows, warehouse, after_step=after_step, task=task)

@@ -15,6 +15,7 @@ from tillhouse.concurrency import together
 from tillhouse.jobs import StepListener, ignore_step
 from tillhouse.model import ARRIVAL, FIELDS
 from tillhouse.operators import cleaning
+from tillhouse.operators.keys import ROW_NUMBER
 from tillhouse.operators.members import with_keys
 from tillhouse.sources.feed_csv import FeedFiles
 from tillhouse.sources.landing import LandingFolder
@@ -56,7 +57,7 @@ def ingest_rows(
 
     A `strict` load has no quarantine: it raises `BadFeedFile` at the first file with a fault.
     """
-    with warehouse.run("ingest", task) as run, Scratch(warehouse.spark) as scratch:
+    with warehouse.run("ingest", task) as run, Scratch(warehouse.spark, dense=True) as scratch:
         after_step("opened")
         batch = Batch(feed, scratch, strict=strict)
         result = batch.load(warehouse, run, after_step)
@@ -73,7 +74,7 @@ def ingest_folder(
 ) -> IngestResult:
     """Load the files that wait in the landing folder, and then move them to the archive."""
     landing = LandingFolder(warehouse.spark, landing_folder)
-    with warehouse.run("ingest") as run, Scratch(warehouse.spark) as scratch:
+    with warehouse.run("ingest") as run, Scratch(warehouse.spark, dense=True) as scratch:
         after_step("opened")
         waiting = FeedFiles.waiting_in(landing, scratch)
         batch = Batch(waiting.records(), scratch, waiting.names, strict)
@@ -123,7 +124,7 @@ class Batch:
         needed = [c for c in (*ARRIVAL, *FIELDS, cleaning.LAYOUT_PROBLEM) if c in feed.columns]
         self._scratch = scratch
         self._rows, seen = scratch.stage_measured(
-            cleaning.with_verdict(feed.selectExpr(*needed)),
+            cleaning.with_verdict(feed.selectExpr(*needed)).selectExpr("*", ROW_NUMBER),
             size="count(*)",
             first_fault="min(if(verdict = 'faulty', struct(file_name, line_no), NULL))",
             last_faulty_file="max(if(verdict = 'faulty', file_name, NULL))",
@@ -163,10 +164,10 @@ class Batch:
 
     def _insert_sales(self, warehouse: Warehouse, run: Run, after_step: StepListener) -> int:
         nds = warehouse.nds
-        valid = self._rows.where("verdict = 'valid'").selectExpr(*ARRIVAL, *FIELDS)
+        valid = self._rows.where("verdict = 'valid'").selectExpr(*ARRIVAL, *FIELDS, "row_no")
         lookups = nds.add_members(valid, self._scratch)
         after_step("lookups")
-        unseen = nds.unseen_sales(valid, order=ARRIVAL)
+        unseen = nds.unseen_sales(valid, order=ARRIVAL, size=self._size)
         unflagged = "false AS is_transferred", "NULL AS transferred_by"
         sales = with_keys(cleaning.stored_form(unseen), lookups)
         inserted = nds.sales.append(sales.selectExpr("*", *unflagged, f"{run.load_id}L AS load_id"))
