@@ -12,7 +12,7 @@ from tillhouse.sources import files
 from tillhouse.sources.feed_csv import FeedFiles
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.scratch import Scratch
-from tillhouse.streaming.runner import start, ticks
+from tillhouse.streaming.runner import small_file_reader, start, ticks
 from tillhouse.warehouse import Warehouse
 
 
@@ -39,8 +39,8 @@ def stream_landing_folder(
         warehouse.compact()
 
     # Spark's file stream doesn't see empty and hidden files, so it wouldn't wake up for them.
-    scanned, clock = landing.scan(warehouse.spark.readStream), ticks(warehouse.spark)
-    return start(scanned.unionByName(clock, allowMissingColumns=True), load, checkpoint, every)
+    scanned, clock = landing.scan(small_file_reader(warehouse.spark)), ticks(warehouse.spark)
+    return start(clock.unionByName(scanned, allowMissingColumns=True), load, checkpoint, every)
 
 
 def drain_landing_folder(landing_folder: str, warehouse: Warehouse, checkpoint: str) -> None:

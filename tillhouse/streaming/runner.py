@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillhouse.sources import files
 from tillhouse.sources.rows import ddl
@@ -21,6 +21,24 @@ def ticks(spark: SparkSession) -> DataFrame:
     return clock.where("value < 0").select()
 
 
+def small_file_reader(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that looks up and reads many files in each task.
+
+    Spark would otherwise spend a task on every new file just to learn its size, and count each as
+    4 MB when it packs them for reading. A source follows the settings of the session that made it,
+    so this one gets a session of its own and the caller's stays as it is.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = spark.conf.getAll | {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * cores),
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+    own = spark.newSession()
+    for name, value in settings.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    return own.readStream
+
+
 def start(
     stream: DataFrame,
     write_batch: Callable[[DataFrame, int], object],
