@@ -13,6 +13,8 @@ from tillhouse.operators.keys import keep_numbered
 from tillhouse.plans.sandbox import DDS, NDS, sandbox
 from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.synthetic import generate_feed
+from tillhouse.streaming.loads import stream_feed
+from tillhouse.streaming.runner import watch_parquet
 
 LARGE = 120_000
 
@@ -55,3 +57,13 @@ def test_choosing_rows_in_place_loads_the_same_as_shuffling(spark, awkward_snaps
     monkeypatch.setattr("tillhouse.warehouse.layout.LARGE_BATCH", 1)
     monkeypatch.setattr("tillhouse.warehouse.flags._SHORT_LEDGER_BYTES", 0)
     assert loaded() == shuffled
+
+
+def test_a_stream_shuffles_no_whole_sales(spark, warehouse, tmp_path):
+    rows, inbox = generate_feed(spark, LARGE), str(tmp_path / "inbox")
+    rows.write.parquet(inbox)
+    with task_metrics(spark, tmp_path) as tasks:
+        arriving = watch_parquet(spark, inbox, dict(rows.dtypes))
+        stream_feed(arriving, warehouse, tmp_path / "checkpoint").awaitTermination()
+    assert warehouse.dds.sales.read().count() == rows.select("invoice_id").distinct().count()
+    assert widest_shuffle(tasks) < 40 * LARGE

@@ -40,7 +40,7 @@ def replay(waves: DataFrame, start: Callable[..., StreamingQuery], scratch: Scra
     wave is a restart from the checkpoint.
     """
     held, watched, checkpoint = map(scratch.folder, ("held", "watched", "checkpoint"))
-    waves.write.partitionBy("wave").parquet(held)
+    waves.write.partitionBy("wave").parquet(held, compression="zstd")
     store, watched_path = files.locate(watched)
     store.create_dir(watched_path)
     stream = watch_parquet(scratch.spark, watched, dict(waves.drop("wave").dtypes))
