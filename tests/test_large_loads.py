@@ -1,16 +1,17 @@
 """Loads of large batches: the same rows as small ones give, with far fewer bytes moved."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
 
 from tests.support import configured, feed, task_metrics, values
 from tests.test_loads import MONDAY, TUESDAY, content
 from tillhouse.jobs.backfill import backfill
-from tillhouse.jobs.ingest import ingest_rows
+from tillhouse.jobs.ingest import file_report, ingest_rows
 from tillhouse.jobs.transfer import transfer
 from tillhouse.operators.keys import keep_numbered
-from tillhouse.plans.sandbox import DDS, NDS, sandbox
+from tillhouse.plans.sandbox import DDS, NDS, sandbox, stop_after
 from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.synthetic import generate_feed
 from tillhouse.streaming.loads import stream_feed
@@ -67,3 +68,11 @@ def test_a_stream_shuffles_no_whole_sales(spark, warehouse, tmp_path):
         stream_feed(arriving, warehouse, tmp_path / "checkpoint").awaitTermination()
     assert warehouse.dds.sales.read().count() == rows.select("invoice_id").distinct().count()
     assert widest_shuffle(tasks) < 40 * LARGE
+
+
+def test_only_the_attempt_that_finishes_counts_the_files(spark, warehouse):
+    attempt = partial(ingest_rows, generate_feed(spark, LARGE), warehouse)
+    stop_after("sales", attempt)
+    assert warehouse["loaded_files"].unused_folders() == []
+    assert attempt().sales_inserted == 0
+    assert values(file_report(warehouse), "sum(record_count)") == [LARGE]

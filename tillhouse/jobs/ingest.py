@@ -23,6 +23,7 @@ from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.table import Write
 from tillhouse.warehouse import Warehouse
 from tillhouse.warehouse.audit import Run
+from tillhouse.warehouse.layout import LARGE_BATCH
 
 _FILE_COUNTS = ("record_count", "valid_count", "rows_offered")
 
@@ -143,16 +144,22 @@ class Batch:
     def load(
         self, warehouse: Warehouse, run: Run, after_step: StepListener = ignore_step
     ) -> IngestResult:
-        """Write the batch under an open run. Its files are recorded as done last."""
+        """Write the batch under an open run. Its files are recorded as done last.
+
+        A large batch keeps the cluster busy anyway, so its files are counted only once its sales
+        are stored, and an attempt that ends earlier doesn't pay for counts that it can't commit.
+        """
         warehouse.create_tables("nds")
-        inserted, file_counts, _ = together(
-            warehouse.spark,
-            [
-                partial(self._insert_sales, warehouse, run, after_step),
-                partial(self._count_per_file, warehouse, run),
-                partial(self._quarantine_faults, warehouse, run),
-            ],
-        )
+        count = partial(self._count_per_file, warehouse, run)
+        writes = [
+            partial(self._insert_sales, warehouse, run, after_step),
+            partial(self._quarantine_faults, warehouse, run),
+        ]
+        if self._size < LARGE_BATCH:
+            inserted, _, file_counts = together(warehouse.spark, [*writes, count])
+        else:
+            inserted, _ = together(warehouse.spark, writes)
+            file_counts = count()
         warehouse.store.commit(file_counts)
         after_step("files")
         run.row_count = file_counts.measured["offered"]
