@@ -14,7 +14,7 @@ from tillhouse.operators.keys import first_per_key
 from tillhouse.operators.members import with_names
 from tillhouse.plans import all_queries
 from tillhouse.plans.sandbox import NDS, sandbox
-from tillhouse.quality.feed import ignored_corrections
+from tillhouse.quality.feed import ignored_corrections, repeated_invoices
 from tillhouse.sources.feed_csv import FeedFiles
 from tillhouse.sources.rows import no_rows
 from tillhouse.sources.snapshot import Snapshot
@@ -129,6 +129,18 @@ def test_a_hot_invoice_is_split_when_its_versions_cannot_be_broadcast(
     assert "skew=true" in executed_plan(corrections)
 
 
+def test_tasks_that_compare_invoices_hold_a_bounded_number_of_rows(
+    spark, scratch, placeholder_feed, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("tillhouse.quality.feed._ROWS_PER_TASK", 500, raising=False)
+    rows = scratch.stage(placeholder_feed)
+    with task_metrics(spark, tmp_path) as tasks:
+        report = values(repeated_invoices(rows), "invoice_id", "row_count", "file_count")
+    assert report[-1] == ("same", 12 * 333, 12)
+    # A row travels once for its file and once for its version; no task may get twice its share.
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for _, task in tasks) < 2 * 1000
+
+
 def test_a_hot_key_is_split_when_its_lookup_cannot_be_broadcast(spark):
     sales = spark.range(0, 60_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 1, id) AS customer_id")
     customers = spark.range(60_000).selectExpr("id AS customer_id", "string(id) AS gender")

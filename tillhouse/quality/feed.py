@@ -30,6 +30,7 @@ SPECIFICATION = {
 }
 
 _VERSION = f"struct({', '.join(FIELDS)})"
+_ROWS_PER_TASK = 250_000
 
 
 def rejected_rows(feed: DataFrame) -> DataFrame:
@@ -111,23 +112,40 @@ def file_row_counts(feed: DataFrame, stored_sales: DataFrame, scratch: Scratch)
 
 
 def repeated_invoices(feed: DataFrame) -> DataFrame:
-    """Invoices with several valid rows: in how many files and versions, and where they began."""
+    """Invoices with several valid rows: in how many files and versions, and where they began.
+
+    Most invoices come once, so a task that aggregates holds nearly every row that it reads. The
+    rows are therefore first dealt out, to as many tasks as their number calls for. A `share` of
+    its files and versions keeps a placeholder invoice from filling one of them.
+    """
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, feed.count() // _ROWS_PER_TASK + 1)
     first = "struct(file_name AS first_file, line_no AS first_line)"
+    counts = ("row_count", "file_count", "version_count")
     return (
         stored_form(valid_rows(feed))
         .selectExpr(*ARRIVAL, "invoice_id", f"{_VERSION} AS version")
-        .groupingSets(
-            [("invoice_id", "file_name"), ("invoice_id", "version")],
-            *("invoice_id", "file_name", "version"),
+        .selectExpr("*", "explode(array(true, false)) AS per_file")
+        .selectExpr(
+            "invoice_id",
+            "if(per_file, file_name, NULL) AS file_name",
+            "if(per_file, line_no, NULL) AS line_no",
+            "if(per_file, NULL, version) AS version",
         )
+        .selectExpr("*", f"pmod(xxhash64(file_name, version), {4 * tasks}) AS share")
+        .repartition(tasks, "invoice_id", "share")
+        .groupBy("invoice_id", "share", "file_name", "version")
         .agg(F.count("*").alias("size"), F.min("line_no").alias("line_no"))
-        .groupBy("invoice_id")
+        .groupBy("invoice_id", "share")
         .agg(
             F.expr("sum(size) FILTER (WHERE file_name IS NOT NULL) AS row_count"),
             F.expr("count(file_name) AS file_count"),
             F.expr("count_if(file_name IS NULL) AS version_count"),
             F.expr(f"min({first}) FILTER (WHERE file_name IS NOT NULL) AS first"),
         )
+        .repartition(tasks, "invoice_id")
+        .groupBy("invoice_id")
+        .agg(*(F.sum(name).alias(name) for name in counts), F.min("first").alias("first"))
         .where("row_count > 1")
         .selectExpr("* EXCEPT (first)", "first.*")
     )
