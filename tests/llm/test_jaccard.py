@@ -75,7 +75,7 @@ def test_filled_in_templates_link_with_each_other_through_a_third_or_not_at_all(
 
 @pytest.mark.parametrize("own_words", [91, 43])
 def test_a_common_footer_does_not_make_unrelated_groups_meet(spark, monkeypatch, own_words):
-    footer, compared, group_pairs = prose(-1, 60), [], jaccard._group_pairs
+    footer, compared, group_pairs = prose(1000, 60), [], jaccard._group_pairs
     # At these lengths both texts of a pair need the same overlap, so they belong in one group.
     texts = [
         f"{lead}{prose(no, own_words)} {footer}" for no in range(150) for lead in ("", f"x{no} ")
