Stop rereading settled sales in backfill_nightly_loads

Symptom: Every night's transfer read all earlier sales twice and all their flags, so the work grew with nights times history.
Evidence: On 1.8 million feed rows the query read 88,011,574 rows; the last transfer read 6.2 million to find its 221,704 sales, the report joined sales and flags twice, and listing the days rescanned the feed.
Fix: Only the first transfer searches the backlog and later ones get the sales written since; the report counts in one pass, and the days are listed while their rows are written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3318 -> 2996 s, shuffle 3.23 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 11.14 -> 6.69 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 12653 -> 11377 s, shuffle 19.77 -> 14.88 GB, spill 16.69 -> 11.84 GB, read 65.70 -> 39.68 GB, longest task 44 -> 45 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 3373 -> 2956 s, shuffle 3.23 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 11.14 -> 6.70 GB, longest task 19 -> 25 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -26,15 +26,21 @@ def backfill(
     """Run one ingest and one transfer per day of `landed_at`, and return the `night_report`.
 
     Every day is ingested, also when a stopped backfill is resumed, as that adds only what is new.
+    The first transfer clears the store's backlog. What it leaves has a null or unknown key, which
+    no ingest supplies, so each later one looks only at the sales written since the one before.
     """
     settled = _settled_nights(warehouse)
+    sales, searched = warehouse.nds.sales, None
     with Scratch(warehouse.spark, dense=True) as scratch:
         for day, rows in split_by_day(feed, "landed_at", scratch):
             task = f"{_TASK}{day}"
             ingested = ingest_rows(rows, warehouse, after_step=after_step, task=task)
             # A transfer for a settled night would take the sales of a later one that was cut short.
             if ingested.sales_inserted or day not in settled:
-                transfer(warehouse, after_step=after_step, task=task)
+                state = sales.state()
+                recent = sales.written_since(searched) if searched else None
+                transfer(warehouse, recent, after_step=after_step, task=task)
+                searched = state
     return night_report(warehouse)
 
 
@@ -54,13 +60,20 @@ def night_report(warehouse: Warehouse) -> DataFrame:
             "coalesce(sum(total) OVER (ORDER BY load_id), 0) AS fact_total",
         )
     )
-    inserted = sales.groupBy("load_id").count().toDF("load_id", "sales_inserted")
-    flagged = sales.groupBy("transferred_by").count().toDF("load_id", "rows_transferred")
+    # One pass counts each sale for the run that inserted it and for the one that flagged it.
+    handled = (
+        sales.where("load_id IS NOT NULL OR transferred_by IS NOT NULL")
+        .selectExpr("stack(2, load_id, false, transferred_by, true) AS (load_id, is_flag)")
+        .groupBy("load_id")
+        .agg(
+            F.expr("count_if(NOT is_flag) AS sales_inserted"),
+            F.expr("count_if(is_flag) AS rows_transferred"),
+        )
+    )
     added = ("sales_inserted", "rows_transferred", "facts_inserted")
     last_transfer = "if(is_transfer, load_id, NULL)"
     nights = (
-        runs.join(inserted, "load_id", "left")
-        .join(flagged, "load_id", "left")
+        runs.join(handled, "load_id", "left")
         .join(star, "load_id", "left")
         .groupBy("run_date")
         .agg(
@@ -88,8 +101,12 @@ def split_by_day(
 
     The rows are laid out by day once, so that a day's job doesn't scan the others.
     """
-    by_day = scratch.stage(rows.selectExpr("*", f"date({timestamp}) AS day"), partition_by="day")
-    for (day,) in sorted(by_day.select("day").distinct().collect()):
+    by_day, seen = scratch.stage_measured(
+        rows.selectExpr("*", f"date({timestamp}) AS day"),
+        partition_by="day",
+        days="collect_set(struct(day))",
+    )
+    for (day,) in sorted(seen["days"]):
         yield day, by_day.where(F.col("day") == day).drop("day")
 
 

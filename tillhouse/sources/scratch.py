@@ -52,11 +52,13 @@ class Scratch:
         writer.parquet(folder, partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(files.verbatim(folder))
 
-    def stage_measured(self, rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    def stage_measured(
+        self, rows: DataFrame, partition_by: str | None = None, **aggregates: str
+    ) -> tuple[DataFrame, dict]:
         """Stage the rows and evaluate SQL aggregates over them in the same pass."""
         seen = Observation()
         metrics = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
-        staged = self.stage(rows.observe(seen, *metrics))
+        staged = self.stage(rows.observe(seen, *metrics), partition_by)
         return staged, seen.get
 
     def stage_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:

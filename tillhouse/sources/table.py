@@ -172,6 +172,10 @@ class Table:
         """One column whose values never change, straight from the rows as they were written."""
         return Table.read(self).select(column)
 
+    def written_since(self, earlier: State) -> DataFrame:
+        """The rows that were added or rewritten after an earlier state, as they were written."""
+        return self.read_folders(sorted(set(self.state().folders) - set(earlier.folders)))
+
     def read_folders(self, folders: Collection[str]) -> DataFrame:
         """The rows in some of the table's own folders, committed or not."""
         if not folders:

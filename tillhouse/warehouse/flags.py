@@ -54,6 +54,8 @@ class FlaggedSales(Table):
             sales = (super().read() if among is None else among).where("NOT is_transferred")
             is_old = F.col("sale_id") <= self.ledger.highest_id("sale_id")
             old = sales.where(is_old)
+            if old.isEmpty():
+                return sales
             left, size = scratch.stage_counted(self.unflagged(old).select("sale_id"))
         new = sales.where(~is_old | F.isnull("sale_id"))
         if not size:
