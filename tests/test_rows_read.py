@@ -4,10 +4,14 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import feed, file_rows, sale, task_metrics, values
+from tests.support import configured, feed, file_rows, sale, task_metrics, values
 from tillhouse.jobs.backfill import backfill, night_report, split_by_day
 from tillhouse.jobs.ingest import ingest_rows
 from tillhouse.jobs.transfer import transfer
+from tillhouse.sources.snapshot import FEED_ROWS
+from tillhouse.streaming.loads import stream_feed
+from tillhouse.streaming.runner import watch_parquet
+from tillhouse.warehouse import Warehouse
 
 MANY = 3000
 
@@ -78,3 +82,54 @@ def test_days_are_listed_while_their_rows_are_laid_out(spark, scratch, rows_read
     assert days(feed(spark)) == []
     assert days(feed(spark, file_rows("a.csv", [sale()], landed_at=None))) == [None]
     assert rows_read(lambda: days(rows)) == MANY + 1
+
+
+def test_a_resumed_stream_reads_only_the_invoice_ids_of_earlier_batches(
+    spark, warehouse, rows_read, tmp_path
+):
+    inbox = str(tmp_path / "inbox")
+
+    def drain(rows):
+        feed(spark, rows).write.parquet(inbox, mode="append")
+        arriving = watch_parquet(spark, inbox, FEED_ROWS)
+        reopened = Warehouse(spark, warehouse.store.uri)
+        stream_feed(arriving, reopened, tmp_path / "checkpoint").awaitTermination()
+
+    drain(night(1, MANY))
+    assert rows_read(lambda: drain(night(2, 1))) < 2.5 * MANY
+    assert values(warehouse.nds.sales.read(), "count_if(is_transferred)") == [MANY + 1]
+    assert warehouse.dds.sales.read().count() == MANY + 1
+
+
+@pytest.mark.parametrize(("days", "passes"), [([1], 1), ([1, 2], 2)])
+def test_complete_flags_are_folded_in_uncounted_and_those_of_one_run_unjoined(
+    spark, warehouse, rows_read, days, passes
+):
+    sales = warehouse.nds.sales
+    for day in days:
+        ingest_rows(feed(spark, night(day, MANY // len(days))), warehouse)
+        transfer(warehouse)
+    before = values(sales.read())
+    with configured(spark, {"spark.sql.parquet.columnarReaderBatchSize": 16}):
+        assert rows_read(lambda: sales._fold(most_small_writes=0)) < (passes + 0.5) * MANY
+    assert (values(sales.read()), sales.ledger.locations()) == (before, [])
+
+
+def test_sales_that_a_transfer_left_behind_are_found_by_a_later_one(spark, warehouse):
+    sales, branches = warehouse.nds.sales, warehouse["nds_branch"]
+    ingest_rows(feed(spark, night(1, 2)), warehouse)
+    assert transfer(warehouse, sales.read().where("invoice_id = '1-0'")).rows_transferred == 1
+
+    # With a repeated lookup id, as many rows are pending as are unflagged.
+    store_like_the_first_sale(warehouse, sale_id="-1", invoice_id="'orphan'", branch_id="77")
+    branches.append(branches.read())
+    assert transfer(warehouse).rows_transferred == 2
+    assert values(sales.unflagged(), "invoice_id") == ["orphan"]
+
+    branches.append(spark.sql("SELECT 77 AS branch_id, 'Found' AS branch_name"))
+    assert transfer(warehouse).facts_inserted == 1
+    assert values(sales.unflagged(), "invoice_id") == []
+
+    store_like_the_first_sale(warehouse, sale_id="NULL", invoice_id="'no id'")
+    assert transfer(warehouse).facts_inserted == 1
+    assert values(sales.unflagged(), "invoice_id") == ["no id"]
