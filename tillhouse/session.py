@@ -1,5 +1,8 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # No result depends on these. They keep large runs balanced, compiled code around from one batch
@@ -36,3 +39,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle starts with, before any are merged or split."""
     settings = "shuffle.partitions", "adaptive.coalescePartitions.initialPartitionNum"
     return max(int(spark.conf.get(f"spark.sql.{name}") or 1) for name in settings)
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession, folders: int) -> Iterator[None]:
+    """Inside the block, a task fills up to so many partition folders without sorting its rows."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    earlier = spark.conf.get(setting)
+    # Spark falls back on sorting as soon as a task has reached the limit.
+    spark.conf.set(setting, max(int(earlier), folders + 1))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, earlier)
